@@ -72,8 +72,9 @@ AGE_BANDS = [(18, 25, "18-25"), (26, 35, "26-35"), (36, 45, "36-45"), (46, 55, "
 
 
 def clamp_age(age: Column | str) -> Column:
+    """Age clamped to 18..75; null stays null (``greatest``/``least`` alone would skip it)."""
     a = col_(age)
-    return F.least(F.greatest(a, F.lit(AGE_MIN)), F.lit(AGE_MAX)).cast("int")
+    return F.when(a.isNotNull(), F.least(F.greatest(a, F.lit(AGE_MIN)), F.lit(AGE_MAX))).cast("int")
 
 
 def age_group(clamped_age: Column | str) -> Column:
