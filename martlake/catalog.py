@@ -21,6 +21,7 @@ from martlake.plans import quality as Q
 from martlake.plans import summaries as R
 from martlake.plans.star import load_star, source_fingerprint
 from martlake.sources.raw import read_feed
+from martlake.streaming import orders as S
 
 
 def _star(spark: SparkSession, source_dir: str):
@@ -32,8 +33,9 @@ def _feed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def _job_dir(spark: SparkSession, source_dir: str, job: str) -> str:
-    """A stable output folder per job and input, so reruns replace rather than add."""
-    return session.join(session.output_root(spark), job, source_fingerprint(spark, source_dir))
+    """A stable output folder per job, input and code version, so reruns replace rather than add."""
+    build = f"{source_fingerprint(spark, source_dir)}-{session.code_version()}"
+    return session.join(session.output_root(spark), job, build)
 
 
 # ---- ingest, ETL and loads ---------------------------------------------------------
@@ -96,6 +98,30 @@ def warehouse_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.warehouse_validation(_star(spark, source_dir).tables)
 
 
+def _stream_sales(spark: SparkSession, source_dir: str) -> str:
+    star = _star(spark, source_dir)
+    return S.ingest_sales_stream(
+        spark,
+        S.StreamSource(source_dir, "shop_orders.parquet"),
+        S.StreamSource(source_dir, "order_items.parquet"),
+        star.raw,
+        star.tables,
+        _job_dir(spark, source_dir, "order_stream"),
+    )
+
+
+def order_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ingest orders and lines as streams into the sales fact (exactly once, resumable)."""
+    return spark.read.parquet(_stream_sales(spark, source_dir))
+
+
+def streaming_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily orders, revenue and profit kept current from the sales-line stream."""
+    sink = _stream_sales(spark, source_dir)
+    daily = S.maintain_daily_revenue(spark, sink, _job_dir(spark, source_dir, "daily_revenue_stream"))
+    return S.daily_revenue_table(spark, daily, _star(spark, source_dir)["dim_date"])
+
+
 # ---- dimensions -------------------------------------------------------------------
 
 

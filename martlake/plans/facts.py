@@ -63,20 +63,26 @@ def seller_keys(dims: dict[str, DataFrame], sellers: DataFrame) -> DataFrame:
     )
 
 
-def sales_wide(raw: dict[str, DataFrame], dims: dict[str, DataFrame]) -> DataFrame:
-    """Every line of every existing order with money, dates and keys (all statuses)."""
-    lines = unique_lines(raw["order_items"])
-    orders = shifted_orders(raw["shop_orders"])
-    main_pay = order_main_payment(raw["order_payments"]).select("order_id", "payment_type")
+def order_payment_keys(payments: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """order_id → payment_sk of the order's main payment type."""
+    main_pay = order_main_payment(payments).select("order_id", "payment_type")
     pay_keys = dims["dim_payment"].select("payment_type", "payment_sk")
+    return main_pay.join(pay_keys, "payment_type", "left").select("order_id", "payment_sk")
+
+
+def enrich_lines(
+    joined: DataFrame, order_keys: DataFrame, sellers: DataFrame, dims: dict[str, DataFrame]
+) -> DataFrame:
+    """Key lookups and line economics for order lines already joined to their (shifted) orders.
+
+    Shared by the batch build and the streaming ingest, so both produce the
+    same rows.  ``order_keys`` maps order_id to the main payment's key.
+    """
     cust = dims["dim_customer"].select("customer_id", "customer_sk")
     prod = dims["dim_product"].select("product_id", "product_sk", "cost_price")
-    sell = seller_keys(dims, raw["sellers"])
-
+    sell = seller_keys(dims, sellers)
     j = (
-        lines.join(orders, "order_id", "inner")
-        .join(main_pay, "order_id", "left")
-        .join(pay_keys, "payment_type", "left")
+        joined.join(order_keys, "order_id", "left")
         .join(cust, "customer_id", "left")
         .join(prod, "product_id", "left")
         .join(sell, "seller_id", "left")
@@ -113,10 +119,16 @@ def sales_wide(raw: dict[str, DataFrame], dims: dict[str, DataFrame]) -> DataFra
         "carrier",
         "shipping_method",
     )
-    step2 = step1.withColumn("gross_sales", gross)
-    step3 = step2.withColumn("net_sales", net)
-    step4 = step3.withColumn("profit", profit)
-    return row_ids(step4.withColumn("margin", margin), "sales_sk")
+    return step1.withColumn("gross_sales", gross).withColumn("net_sales", net).withColumn(
+        "profit", profit
+    ).withColumn("margin", margin)
+
+
+def sales_wide(raw: dict[str, DataFrame], dims: dict[str, DataFrame]) -> DataFrame:
+    """Every line of every existing order with money, dates and keys (all statuses)."""
+    joined = unique_lines(raw["order_items"]).join(shifted_orders(raw["shop_orders"]), "order_id", "inner")
+    keys = order_payment_keys(raw["order_payments"], dims)
+    return row_ids(enrich_lines(joined, keys, raw["sellers"], dims), "sales_sk")
 
 
 SALES_COLUMNS = [

@@ -9,7 +9,10 @@ warehouse folder) for tables.  File-system calls go through Hadoop's
 
 from __future__ import annotations
 
+import functools
+import hashlib
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -121,3 +124,15 @@ def delete_own(spark: SparkSession, path: str) -> None:
     fs, hpath, _ = _fs(spark, path)
     if fs.exists(hpath):
         fs.delete(hpath, True)
+
+
+@functools.lru_cache(maxsize=1)
+def code_version() -> str:
+    """A short hash of this package's source, so outputs of different code never mix."""
+    root = Path(__file__).parent
+    h = hashlib.sha1()
+    for p in sorted(root.rglob("*")):
+        if p.suffix in (".py", ".sql") and p.is_file():
+            h.update(p.relative_to(root).as_posix().encode())
+            h.update(p.read_bytes())
+    return h.hexdigest()[:10]
