@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import hashlib
 import threading
+from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -47,22 +49,6 @@ def read_sources(spark: SparkSession, source_dir: str, fmt: str = "parquet") ->
     return raw
 
 
-def build_dimensions(spark: SparkSession, raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The ten dimension plans, in load order."""
-    return {
-        "dim_date": D.dim_date(spark),
-        "dim_geography": D.dim_geography(raw["geolocation_ordered"]),
-        "dim_category": D.dim_category(spark, raw["category_translation"]),
-        "dim_product": D.dim_product(raw["products"]),
-        "dim_customer": D.dim_customer(raw["customers"], raw["shop_orders"]),
-        "dim_seller": D.dim_seller(raw["sellers"]),
-        "dim_warehouse": D.dim_warehouse(raw["inventory_snapshots"]),
-        "dim_campaign": D.dim_campaign(raw["marketing_campaigns"]),
-        "dim_payment": D.dim_payment(raw["order_payments"]),
-        "dim_shipping": D.dim_shipping(raw["shop_orders"]),
-    }
-
-
 def conform(df: DataFrame, table: str) -> DataFrame:
     """Coerce a built table to its declared columns, order and types."""
     spec = STAR_TABLES[table]
@@ -78,29 +64,61 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
-def build_star(spark: SparkSession, source_dir: str, location: str, fmt: str = "parquet") -> Star:
-    """Build all seventeen tables from the feeds under ``source_dir`` into ``location``."""
+def _write_all(plans: dict[str, Callable[[], DataFrame]], location: str, workers: int) -> dict[str, DataFrame]:
+    """Build and write independent tables concurrently (each is its own Spark job chain)."""
+
+    def run(name: str) -> DataFrame:
+        return write_table(conform(plans[name](), name), session.join(location, name))
+
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = {name: pool.submit(run, name) for name in plans}
+        return {name: f.result() for name, f in futures.items()}
+
+
+def build_star(spark: SparkSession, source_dir: str, location: str, fmt: str = "parquet", workers: int = 10) -> Star:
+    """Build all seventeen tables from the feeds under ``source_dir`` into ``location``.
+
+    The ten dimensions are built and written first (concurrently: they do not
+    depend on each other), which fixes their keys; the facts are then built
+    from the written dimensions.  The wide sales frame feeding three facts is
+    computed once and kept for the duration of the build.
+    """
     raw = read_sources(spark, source_dir, fmt)
     star = Star(spark, source_dir, location, raw)
-    for name, plan in build_dimensions(spark, raw).items():
-        star.tables[name] = write_table(conform(plan, name), session.join(location, name))
+    dim_plans = {
+        "dim_date": lambda: D.dim_date(spark),
+        "dim_geography": lambda: D.dim_geography(raw["geolocation_ordered"]),
+        "dim_category": lambda: D.dim_category(spark, raw["category_translation"]),
+        "dim_product": lambda: D.dim_product(raw["products"]),
+        "dim_customer": lambda: D.dim_customer(raw["customers"], raw["shop_orders"]),
+        "dim_seller": lambda: D.dim_seller(raw["sellers"]),
+        "dim_warehouse": lambda: D.dim_warehouse(raw["inventory_snapshots"]),
+        "dim_campaign": lambda: D.dim_campaign(raw["marketing_campaigns"]),
+        "dim_payment": lambda: D.dim_payment(raw["order_payments"]),
+        "dim_shipping": lambda: D.dim_shipping(raw["shop_orders"]),
+    }
+    written = _write_all(dim_plans, location, workers)
+    star.tables.update({name: written[name] for name in DIMENSIONS})
     dims = star.tables
 
     wide = FT.sales_wide(raw, dims).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        star.tables["fact_sales"] = write_table(conform(FT.fact_sales(wide), "fact_sales"), session.join(location, "fact_sales"))
         fact_plans = {
-            "fact_sales": FT.fact_sales(wide),
-            "fact_inventory": FT.fact_inventory(raw, dims),
-            "fact_marketing": FT.fact_marketing(raw, dims),
-            "fact_returns": FT.fact_returns(wide),
-            "fact_reviews": FT.fact_reviews(raw, dims),
-            "fact_payments": FT.fact_payments(raw, dims),
-            "fact_shipping": FT.fact_shipping(wide),
+            "fact_inventory": lambda: FT.fact_inventory(raw, dims),
+            "fact_marketing": lambda: FT.fact_marketing(raw, dims),
+            "fact_returns": lambda: FT.fact_returns(wide),
+            "fact_reviews": lambda: FT.fact_reviews(raw, dims),
+            "fact_payments": lambda: FT.fact_payments(raw, dims),
+            "fact_shipping": lambda: FT.fact_shipping(wide),
         }
-        for name in FACTS:
-            star.tables[name] = write_table(conform(fact_plans[name], name), session.join(location, name))
+        written = _write_all(fact_plans, location, workers)
     finally:
         wide.unpersist()
+    for name in FACTS:
+        if name != "fact_sales":
+            star.tables[name] = written[name]
+    star.tables = {name: star.tables[name] for name in DIMENSIONS + FACTS}
     return star
 
 

@@ -9,8 +9,8 @@ restart resumes from saved progress and never writes a line twice.
 
 ``maintain_daily_revenue`` consumes that sales sink as a stream.  Each
 micro-batch is reduced to (day, order) partial sums, merged into a table of
-order-days partitioned by day, and the affected days of the daily table are
-recomputed and replaced.  Replaying a batch replaces its own rows, so a restart
+order-days partitioned by month, and the affected months of the daily table
+are recomputed and replaced.  Replaying a batch replaces its own rows, so a restart
 neither loses nor double-counts a line, and a line dated far in the past
 simply updates its own day.
 """
@@ -101,45 +101,59 @@ def ingest_sales_stream(
     return sink
 
 
+def _month(date_sk: str = "date_sk"):
+    k = F.col(date_sk)
+    return F.when(k == -1, F.lit(-1)).otherwise(F.floor(k / 100)).cast("int")
+
+
 def _merge_batch(spark: SparkSession, target: str):
     order_days_dir = session.join(target, "order_days")
     daily_dir = session.join(target, "daily")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        parts = batch.groupBy("date_sk", "order_id").agg(
-            F.sum("net_sales").alias("net_sales"), F.sum("profit").alias("profit")
-        ).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        # Days touched by this batch: at most one per calendar day, small enough to list.
-        days = [r["date_sk"] for r in parts.select("date_sk").distinct().collect()]
-        if not days:
+        parts = (
+            batch.groupBy("date_sk", "order_id")
+            .agg(F.sum("net_sales").alias("net_sales"), F.sum("profit").alias("profit"))
+            .withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .withColumn("month_key", _month())
+        )
+        # Months touched by this batch: at most one per calendar month, small enough to list.
+        months = [r["month_key"] for r in parts.select("month_key").distinct().collect()]
+        if not months:
             return
         if session.exists(spark, session.join(order_days_dir, "_SUCCESS")):
             existing = (
                 spark.read.parquet(order_days_dir)
-                .where(F.col("date_sk").isin(days) & (F.col("batch_id") != batch_id))
-                .select("date_sk", "order_id", "net_sales", "profit", "batch_id")
+                .where(F.col("month_key").isin(months) & (F.col("batch_id") != batch_id))
+                .select(*parts.columns)
             )
             merged = existing.unionByName(parts)
         else:
             merged = parts
+        # Cut the lineage to the folder about to be replaced.
         session.checkpoint_dir(spark)
         merged = merged.checkpoint(eager=True)
         (
-            merged.write.mode("overwrite")
+            merged.repartition("month_key", "order_id")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("date_sk")
+            .partitionBy("month_key")
             .parquet(order_days_dir)
         )
-        per_order = merged.groupBy("date_sk", "order_id").agg(
+        per_order = merged.groupBy("month_key", "date_sk", "order_id").agg(
             F.sum("net_sales").alias("net_sales"), F.sum("profit").alias("profit")
         )
-        daily = per_order.groupBy("date_sk").agg(
+        daily = per_order.groupBy("month_key", "date_sk").agg(
             F.count(F.lit(1)).alias("total_orders"),
             F.sum("net_sales").cast(T.DecimalType(38, 2)).alias("total_revenue"),
             F.sum("profit").cast(T.DecimalType(38, 2)).alias("total_profit"),
         )
-        daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date_sk").parquet(
-            daily_dir
+        (
+            daily.repartition("month_key")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("month_key")
+            .parquet(daily_dir)
         )
 
     return merge
@@ -161,7 +175,7 @@ def maintain_daily_revenue(spark: SparkSession, sales_sink: str, target: str) ->
 
 def daily_revenue_table(spark: SparkSession, daily_dir: str, calendar: DataFrame) -> DataFrame:
     """The maintained daily table for calendar days, shaped like the daily sales summary."""
-    daily = spark.read.parquet(daily_dir)
+    daily = spark.read.parquet(daily_dir).drop("month_key")
     cal = F.broadcast(calendar.select("date_sk", "full_date"))
     return daily.join(cal, "date_sk", "inner").select(
         "date_sk", "full_date", F.col("total_orders").cast("long"), "total_revenue", "total_profit"
