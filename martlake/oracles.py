@@ -25,3 +25,8 @@ def _compose(text: str) -> str:
 def oracle_queries() -> dict[str, str]:
     """Query name → complete DuckDB SQL."""
     return {p.stem: _compose(p.read_text()) for p in sorted(SQL_DIR.glob("*.sql")) if not p.stem.startswith("_")}
+
+
+def statement(name: str) -> str:
+    """A complete statement by file name, including the unexported ``_``-prefixed ones."""
+    return _compose((SQL_DIR / f"{name}.sql").read_text())

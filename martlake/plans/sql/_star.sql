@@ -61,6 +61,10 @@ lines AS (
            coalesce(CAST(strftime(o.purchase, '%Y%m%d') AS INTEGER), -1) AS date_sk,
            dc.customer_sk, ds.seller_sk, dp.product_sk, dpay.payment_sk, dg.geography_sk,
            1 AS quantity,
+           CAST(i.price * 20 AS DECIMAL(10,2)) AS unit_price,
+           CAST(0 AS DECIMAL(10,2)) AS discount,
+           dp.cost_price,
+           o.order_status = 'delivered' AS is_delivered,
            CAST(i.price * 20 AS DECIMAL(15,2)) AS gross_sales,
            CAST(i.price * 20 AS DECIMAL(15,2)) AS net_sales,
            CAST(i.price * 20 - dp.cost_price AS DECIMAL(15,2)) AS profit,
