@@ -178,8 +178,10 @@ def type_violations(star: dict[str, DataFrame]) -> DataFrame:
                 checks.append((col.name, "length", F.char_length(c) > rule[1]))
             elif rule and rule[0] == "DECIMAL":
                 _, p, s = rule
-                limit = F.lit(10 ** (p - s)).cast(T.DecimalType(38, 0))
-                checks.append((col.name, "range", F.abs(c.cast(T.DecimalType(38, 10))) >= limit))
+                # Both sides share one decimal type: mixed scales would round the value first.
+                wide = T.DecimalType(38, 10)
+                limit = F.lit(10 ** (p - s)).cast(wide)
+                checks.append((col.name, "range", F.abs(c.cast(wide)) >= limit))
         if not checks:
             continue
         agg = df.agg(*[F.count_if(cond).alias(f"_v{i}") for i, (_, _, cond) in enumerate(checks)])
