@@ -20,6 +20,7 @@ from martlake.plans import measures as M
 from martlake.plans import quality as Q
 from martlake.plans import summaries as R
 from martlake.plans.star import load_star, source_fingerprint
+from martlake.sources import sinks
 from martlake.sources.raw import read_feed
 from martlake.streaming import orders as S
 
@@ -186,8 +187,10 @@ def date_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_mapping(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each customer account mapped to the person behind it."""
-    return D.customer_mapping(_feed(spark, source_dir, "customers"))
+    """Each customer account mapped to the person behind it, written as its own table."""
+    mapping = D.customer_mapping(_feed(spark, source_dir, "customers"))
+    path = sinks.publish(mapping, _job_dir(spark, source_dir, "customer_mapping"))
+    return spark.read.parquet(path)
 
 
 def product_category_bridge(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -138,7 +138,7 @@ def dim_warehouse(inventory: DataFrame) -> DataFrame:
 
 def dim_campaign(campaigns: DataFrame) -> DataFrame:
     """One row per campaign id (rows sharing an id are copies)."""
-    base = campaigns.dropDuplicates(["campaign_id"]).select(
+    base = campaigns.distinct().select(
         "campaign_id", "campaign_name", "channel", "campaign_type", "start_date", "end_date"
     )
     return dense_keys(base, "campaign_sk", ["campaign_id"])

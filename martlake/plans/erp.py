@@ -20,7 +20,7 @@ def order_main_payment(payments: DataFrame) -> DataFrame:
 
     Runs as one grouped aggregation with partial aggregation on the map side.
     """
-    p = payments.dropDuplicates(["order_id", "payment_sequential"])
+    p = payments.distinct()
     best = F.max_by(
         F.struct("payment_type", "payment_sequential", "payment_value"),
         F.struct(F.col("payment_value"), -F.col("payment_sequential")),
@@ -79,7 +79,7 @@ def product_pricing(
     Unsold products take the fallback price.  Rounding is half-even in exact
     decimal arithmetic.
     """
-    lines = items.dropDuplicates(["order_id", "order_item_id"]).select("product_id", "price")
+    lines = items.distinct().select("product_id", "price")
     med = exact_median(lines, "product_id", "price")
     m = F.coalesce(F.col("median"), F.lit(fallback).cast(T.DecimalType(16, 3)))
     out = products.select("product_id").join(med, "product_id", "left")
@@ -98,7 +98,7 @@ def approx_median_price(items: DataFrame, accuracy: int = 10_000) -> DataFrame:
     The sketch has bounded size per group, so a very popular product costs no
     more memory than a rare one.  The rank error is at most n / accuracy.
     """
-    lines = items.dropDuplicates(["order_id", "order_item_id"])
+    lines = items.distinct()
     return lines.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("price", 0.5, accuracy).cast(T.DecimalType(15, 2)).alias("approx_median"),
@@ -108,7 +108,7 @@ def approx_median_price(items: DataFrame, accuracy: int = 10_000) -> DataFrame:
 def units_sold(products: DataFrame, items: DataFrame) -> DataFrame:
     """Order lines per catalog product (any status, any order), 0 when never sold."""
     counts = (
-        items.dropDuplicates(["order_id", "order_item_id"])
+        items.distinct()
         .groupBy("product_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -128,7 +128,7 @@ def rollforward_columns(
 
 def stock_rollforward(inventory: DataFrame) -> DataFrame:
     """A balanced ledger per snapshot row: opening + received - sold - damaged = closing."""
-    inv = inventory.dropDuplicates(["inventory_id"])
+    inv = inventory.distinct()
     opening, received = rollforward_columns(
         F.col("closing_stock"), F.col("sold_stock"), F.col("damaged_stock"), F.col("received_stock")
     )
@@ -148,7 +148,7 @@ def stock_value(closing: Column, cost: Column) -> Column:
 
 def inventory_valuation(inventory: DataFrame, products: DataFrame) -> DataFrame:
     """Stock value at product cost and a reorder flag at or below the reorder level."""
-    inv = inventory.dropDuplicates(["inventory_id"])
+    inv = inventory.distinct()
     cost = products.select("product_id", "cost_price")
     j = inv.join(cost, "product_id", "left")
     return j.select(
@@ -189,7 +189,7 @@ def _pct(n: Column, d: Column) -> Column:
 
 def campaign_measures(campaigns: DataFrame) -> DataFrame:
     """Length, total spend and the derived rates of each campaign (one row per id)."""
-    c = campaigns.dropDuplicates(["campaign_id"])
+    c = campaigns.distinct()
     days = F.datediff("end_date", "start_date")
     total = (F.col("daily_spend") * days).cast(T.DecimalType(18, 2))
     return c.select(

@@ -44,12 +44,13 @@ def shifted_orders(orders: DataFrame) -> DataFrame:
 
 
 def unique_lines(items: DataFrame) -> DataFrame:
-    """Order lines with delivered-twice copies removed, hash-partitioned by order.
+    """Order lines with exact repeated rows counted once, hash-partitioned by order.
 
-    Partitioning by ``order_id`` alone satisfies both the de-duplication on
-    (order_id, order_item_id) and the joins on order_id that follow.
+    Partitioning by ``order_id`` alone satisfies both the whole-row
+    de-duplication (a hash aggregation on all columns) and the joins on
+    order_id that follow, so the lines are shuffled once.
     """
-    return items.repartition("order_id").dropDuplicates(["order_id", "order_item_id"])
+    return items.repartition("order_id").distinct()
 
 
 def seller_keys(dims: dict[str, DataFrame], sellers: DataFrame) -> DataFrame:
@@ -189,7 +190,7 @@ def first_line_products(items: DataFrame) -> DataFrame:
 
 def fact_reviews(raw: dict[str, DataFrame], dims: dict[str, DataFrame]) -> DataFrame:
     """One row per (review, existing order), dated by the order's shifted purchase."""
-    reviews = raw["order_reviews"].dropDuplicates(["order_id", "review_id"])
+    reviews = raw["order_reviews"].distinct()
     orders = shifted_orders(raw["shop_orders"]).select("order_id", "customer_id", "order_purchase_timestamp")
     firsts = first_line_products(raw["order_items"])
     prod = dims["dim_product"].select("product_id", "product_sk")
@@ -218,7 +219,7 @@ def fact_reviews(raw: dict[str, DataFrame], dims: dict[str, DataFrame]) -> DataF
 
 def fact_payments(raw: dict[str, DataFrame], dims: dict[str, DataFrame]) -> DataFrame:
     """One row per payment of an existing order, converted to the reporting currency."""
-    pays = raw["order_payments"].dropDuplicates(["order_id", "payment_sequential"])
+    pays = raw["order_payments"].distinct()
     orders = shifted_orders(raw["shop_orders"]).select("order_id", "customer_id", "order_purchase_timestamp")
     cust = dims["dim_customer"].select("customer_id", "customer_sk")
     j = pays.join(orders, "order_id", "inner").join(cust, "customer_id", "left")
@@ -238,7 +239,7 @@ def fact_payments(raw: dict[str, DataFrame], dims: dict[str, DataFrame]) -> Data
 
 def fact_inventory(raw: dict[str, DataFrame], dims: dict[str, DataFrame]) -> DataFrame:
     """One row per snapshot row: keys, a balanced ledger and stock value at product cost."""
-    inv = raw["inventory_snapshots"].dropDuplicates(["inventory_id"])
+    inv = raw["inventory_snapshots"].distinct()
     wh = dims["dim_warehouse"].select("warehouse_id", "warehouse_sk")
     prod = dims["dim_product"].select("product_id", "product_sk")
     cost = raw["products"].select("product_id", "cost_price")

@@ -163,7 +163,7 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     """Per product, the change with the highest sequence number (copies counted once)."""
     cols = ["sku", "brand", "collection", "cost_price", "mrp", "product_status"]
     best = F.max_by(F.struct(*cols), F.col("change_seq"))
-    return changes.dropDuplicates(["change_seq"]).groupBy("product_id").agg(best.alias("c")).select(
+    return changes.distinct().groupBy("product_id").agg(best.alias("c")).select(
         "product_id", *[F.col(f"c.{c}").alias(c) for c in cols]
     )
 

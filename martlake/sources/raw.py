@@ -47,11 +47,15 @@ def read_feed(
     name: str,
     fmt: str = "parquet",
     keep_order: bool = False,
+    csv_null: str = "",
+    encoding: str = "UTF-8",
 ) -> DataFrame:
     """Read one raw feed with its declared schema.
 
     ``keep_order`` adds the file and row position of every row, for jobs whose
-    rule is "the first row in stored order".
+    rule is "the first row in stored order".  For CSV, ``csv_null`` is the
+    text that means null (by default an empty field) and ``encoding`` the
+    file's character set (for example ``windows-1252``).
     """
     feed: Feed = RAW_FEEDS[name]
     path = feed_path(root, name, fmt)
@@ -71,6 +75,10 @@ def read_feed(
             spark.read.option("header", True)
             .option("multiLine", True)
             .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .option("nullValue", csv_null)
+            .option("encoding", encoding)
             .schema(T.StructType([T.StructField(f.name, T.StringType()) for f in feed.schema.fields]))
             .csv(path)
         )
@@ -94,16 +102,3 @@ def read_feed(
 def read_raw(spark: SparkSession, root: str, fmt: str = "parquet") -> dict[str, DataFrame]:
     """All twelve raw feeds, keyed by name."""
     return {name: read_feed(spark, root, name, fmt) for name in RAW_FEEDS}
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """One copy of each distinct row, all columns compared and nulls equal."""
-    return df.distinct()
-
-
-def dedupe_copies(df: DataFrame, key: list[str]) -> DataFrame:
-    """Keep one row per key where rows sharing the key are known copies.
-
-    Cheaper than a whole-row distinct: the shuffle hashes only the key.
-    """
-    return df.dropDuplicates(key)

@@ -51,9 +51,27 @@ def publish(df: DataFrame, table_dir: str, partition_by: list[str] | None = None
     return path
 
 
-def export_csv(df: DataFrame, path: str) -> None:
-    """Headered CSV without an index column, replacing earlier output."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+CSV_NULL = "\\N"  # null marker of exported CSV, as bulk loaders read it
+
+
+def export_csv(df: DataFrame, path: str, null_value: str = CSV_NULL) -> None:
+    """Headered CSV without an index column, replacing earlier output.
+
+    Quotes inside values are doubled, blanks are kept, timestamps keep their
+    microseconds, null is written as ``null_value`` and empty text as ``""``,
+    so every value survives a round trip through :func:`read_feed`.
+    """
+    (
+        df.write.mode("overwrite")
+        .option("header", True)
+        .option("escape", '"')
+        .option("nullValue", null_value)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+        .csv(path)
+    )
 
 
 def write_json_document(df: DataFrame, folder: str) -> str:
