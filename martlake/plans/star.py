@@ -43,8 +43,18 @@ class Star:
         return self.raw["products"]
 
 
+# Feeds the star can be built without: their dimensions fall back to an empty
+# table (products) or the single 'general' category (category names).
+STAR_OPTIONAL = ("products", "category_translation")
+
+
 def read_sources(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> dict[str, DataFrame]:
-    raw = {name: read_feed(spark, source_dir, name, fmt) for name in RAW_FEEDS}
+    raw = {}
+    for name in RAW_FEEDS:
+        if name in STAR_OPTIONAL and not session.exists(spark, feed_path(source_dir, name, fmt)):
+            raw[name] = spark.createDataFrame([], RAW_FEEDS[name].schema)
+        else:
+            raw[name] = read_feed(spark, source_dir, name, fmt)
     raw["geolocation_ordered"] = read_feed(spark, source_dir, "geolocation", fmt, keep_order=True)
     return raw
 

@@ -39,3 +39,19 @@ def test_csv_reader_handles_quotes_newlines_and_blanks(spark):
     assert back["r1"]["review_comment_title"] == ""
     assert back["r2"]["review_comment_title"] is None
     assert back["r2"]["review_answer_timestamp"].microsecond == 123456
+
+
+def test_star_without_products_or_category_names(spark, odd):
+    import shutil
+
+    from martlake.plans.star import build_star
+
+    folder = tempfile.mkdtemp(prefix="feeds-")
+    for name in RAW_FEEDS:
+        if name not in ("products", "category_translation"):
+            shutil.copy(os.path.join(odd, f"{name}.parquet"), folder)
+    star = build_star(spark, folder, os.path.join(tempfile.mkdtemp(prefix="star-"), "star"))
+    assert star["dim_product"].count() == 0
+    assert [tuple(r) for r in star["dim_category"].collect()] == [(1, "general", "General")]
+    assert star["fact_sales"].where(F.col("product_sk").isNotNull()).count() == 0
+    assert star["fact_sales"].count() > 0
