@@ -14,7 +14,6 @@ from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,8 +89,8 @@ def build_star(spark: SparkSession, source_dir: str, location: str, fmt: str = "
 
     The ten dimensions are built and written first (concurrently: they do not
     depend on each other), which fixes their keys; the facts are then built
-    from the written dimensions.  The wide sales frame feeding three facts is
-    computed once and kept for the duration of the build.
+    from the written dimensions.  The wide sales lines feeding three facts are
+    computed once and written as an intermediate table.
     """
     raw = read_sources(spark, source_dir, fmt)
     star = Star(spark, source_dir, location, raw)
@@ -111,23 +110,19 @@ def build_star(spark: SparkSession, source_dir: str, location: str, fmt: str = "
     star.tables.update({name: written[name] for name in DIMENSIONS})
     dims = star.tables
 
-    wide = FT.sales_wide(raw, dims).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        star.tables["fact_sales"] = write_table(conform(FT.fact_sales(wide), "fact_sales"), session.join(location, "fact_sales"))
-        fact_plans = {
-            "fact_inventory": lambda: FT.fact_inventory(raw, dims),
-            "fact_marketing": lambda: FT.fact_marketing(raw, dims),
-            "fact_returns": lambda: FT.fact_returns(wide),
-            "fact_reviews": lambda: FT.fact_reviews(raw, dims),
-            "fact_payments": lambda: FT.fact_payments(raw, dims),
-            "fact_shipping": lambda: FT.fact_shipping(wide),
-        }
-        written = _write_all(fact_plans, location, workers)
-    finally:
-        wide.unpersist()
-    for name in FACTS:
-        if name != "fact_sales":
-            star.tables[name] = written[name]
+    # The wide sales lines feed three facts: write them once to shared storage
+    # (surviving executor loss, unlike a cache) and project the facts from there.
+    wide = write_table(FT.sales_wide(raw, dims), session.join(location, "_sales_lines"))
+    fact_plans = {
+        "fact_sales": lambda: FT.fact_sales(wide),
+        "fact_inventory": lambda: FT.fact_inventory(raw, dims),
+        "fact_marketing": lambda: FT.fact_marketing(raw, dims),
+        "fact_returns": lambda: FT.fact_returns(wide),
+        "fact_reviews": lambda: FT.fact_reviews(raw, dims),
+        "fact_payments": lambda: FT.fact_payments(raw, dims),
+        "fact_shipping": lambda: FT.fact_shipping(wide),
+    }
+    star.tables.update(_write_all(fact_plans, location, workers))
     star.tables = {name: star.tables[name] for name in DIMENSIONS + FACTS}
     return star
 
