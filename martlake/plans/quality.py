@@ -85,36 +85,37 @@ def profile_document(profile: DataFrame) -> DataFrame:
 
 
 def key_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """Null, duplicate and conflicting declared keys of the raw feeds (geolocation has none)."""
+    """Null, duplicate and conflicting declared keys of the raw feeds (geolocation has none).
+
+    One chain per table: identical rows are collapsed (their count kept), the
+    variants are grouped by key, and one final aggregation derives all four
+    figures, so each table is scanned once.
+    """
     frames = []
     for name, feed in RAW_FEEDS.items():
         if not feed.key or name not in tables:
             continue
         df = tables[name]
         key = list(feed.key)
-        any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
-        nulls = df.agg(F.count_if(any_null).alias("null_key_rows"))
-        keyed = df.where(~any_null)
-        # Collapse identical rows first: a key is conflicting when it has more than one variant.
-        variants = keyed.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        variants = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
         per_key = variants.groupBy(*key).agg(
             F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_variants")
-        ).where(F.col("_rows") > 1)
-        dup = per_key.agg(
-            F.count(F.lit(1)).alias("duplicate_keys"),
-            F.coalesce(F.sum(F.col("_rows") - 1), F.lit(0)).alias("extra_rows"),
-            F.count_if(F.col("_variants") > 1).alias("conflicting_keys"),
-            F.lit(1).alias("_k"),
         )
-        row = nulls.withColumn("_k", F.lit(1)).join(dup, "_k", "left")
+        null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
+        dup = ~null_key & (F.col("_rows") > 1)
         frames.append(
-            row.select(
+            per_key.agg(
+                F.sum(F.when(null_key, F.col("_rows")).otherwise(0)).alias("null_key_rows"),
+                F.count_if(dup).alias("duplicate_keys"),
+                F.sum(F.when(dup, F.col("_rows") - 1).otherwise(0)).alias("extra_rows"),
+                F.count_if(dup & (F.col("_variants") > 1)).alias("conflicting_keys"),
+            ).select(
                 F.lit(name).alias("table_name"),
                 F.lit(",".join(key)).alias("key_columns"),
-                F.col("null_key_rows").cast("long"),
-                F.coalesce("duplicate_keys", F.lit(0)).cast("long").alias("duplicate_keys"),
-                F.coalesce("extra_rows", F.lit(0)).cast("long").alias("extra_rows"),
-                F.coalesce("conflicting_keys", F.lit(0)).cast("long").alias("conflicting_keys"),
+                *[
+                    F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+                    for c in ("null_key_rows", "duplicate_keys", "extra_rows", "conflicting_keys")
+                ],
             )
         )
     return _stack(frames)
