@@ -18,6 +18,7 @@ from martlake.plans import erp as E
 from martlake.plans import jobs as J
 from martlake.plans import measures as M
 from martlake.plans import quality as Q
+from martlake.plans import scorecards as SC
 from martlake.plans import summaries as R
 from martlake.plans.star import load_star, source_fingerprint
 from martlake.sources import sinks
@@ -516,3 +517,21 @@ def type_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Star rows breaking declared NOT NULL, text length or decimal range rules."""
     return Q.type_violations(_star(spark, source_dir).tables)
 
+
+
+# ---- scorecards ------------------------------------------------------------------------------
+
+
+def seller_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines, orders, revenue and late deliveries per seller."""
+    return SC.seller_performance(_star(spark, source_dir))
+
+
+def payment_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments, orders, value and instalments per month and payment method."""
+    return SC.payment_mix(_star(spark, source_dir))
+
+
+def review_scores_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviews, mean score and low-score share per English category."""
+    return SC.review_scores_by_category(_star(spark, source_dir))
