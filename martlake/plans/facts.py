@@ -44,13 +44,14 @@ def shifted_orders(orders: DataFrame) -> DataFrame:
 
 
 def unique_lines(items: DataFrame) -> DataFrame:
-    """Order lines with exact repeated rows counted once, hash-partitioned by order.
+    """Order lines with exact repeated rows counted once.
 
-    Partitioning by ``order_id`` alone satisfies both the whole-row
-    de-duplication (a hash aggregation on all columns) and the joins on
-    order_id that follow, so the lines are shuffled once.
+    The whole-row distinct aggregates copies on the map side before any
+    shuffle, so even a line delivered a great many times costs one row in the
+    exchange; the join on order_id that follows re-partitions the survivors
+    (and adaptive execution splits an order with a very large share of lines).
     """
-    return items.repartition("order_id").distinct()
+    return items.distinct()
 
 
 def seller_keys(dims: dict[str, DataFrame], sellers: DataFrame) -> DataFrame:

@@ -18,6 +18,24 @@ from pyspark.sql import SparkSession
 
 OUTPUT_CONF = "spark.martlake.output.dir"
 
+# Session settings these jobs are designed for on a large cluster: adaptive
+# execution (runtime broadcast of small sides, skewed-partition splitting,
+# partition coalescing), input splits and shuffle partitions of a few hundred
+# megabytes, RocksDB for the unbounded streaming state, and clean-up of
+# checkpoint files once their DataFrames are gone.  Size
+# ``spark.sql.shuffle.partitions`` to the largest shuffle (about its bytes / 256 MB).
+SCALE_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, taken from ``spark.checkpoint.dir``.
