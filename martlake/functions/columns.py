@@ -92,15 +92,6 @@ def safe_divide(n: Column, d: Column, alt: Column | None = None) -> Column:
     return F.when(d.isNull() | (d == 0), alt).otherwise(F.try_divide(n, d))
 
 
-def as_decimal(c: Column, precision: int, scale: int) -> Column:
-    return c.cast(T.DecimalType(precision, scale))
-
-
-def exact_ratio(n: Column, d: Column) -> Column:
-    """Exact decimal ratio of two integer or decimal columns (no floating point)."""
-    return F.try_divide(n.cast(T.DecimalType(20, 2)), d.cast(T.DecimalType(20, 2)))
-
-
 def distinct_with_null(c: Column | str) -> Column:
     """Distinct count that counts a null value as one more value, as the model's measures do."""
     x = col_(c)

@@ -66,21 +66,13 @@ def headline_measures(star: Star) -> DataFrame:
         "total_orders",
         "total_units",
         "gross_profit",
-        F.when(orders > 0, F.col("net_revenue") / orders).otherwise(0).cast("double").alias("average_order_value"),
-        F.when(F.col("net_revenue") != 0, F.try_divide(F.col("gross_profit"), F.col("net_revenue")))
-        .otherwise(0)
-        .cast("double")
-        .alias("profit_margin"),
-        F.when(F.col("total_units") > 0, F.col("net_revenue") / F.col("total_units"))
-        .cast("double")
-        .alias("average_selling_price"),
+        C.safe_divide(F.col("net_revenue"), orders, F.lit(0)).cast("double").alias("average_order_value"),
+        C.safe_divide(F.col("gross_profit"), F.col("net_revenue"), F.lit(0)).cast("double").alias("profit_margin"),
+        C.safe_divide(F.col("net_revenue"), F.col("total_units")).cast("double").alias("average_selling_price"),
         "customers",
-        F.when(orders > 0, F.col("return_rows") / orders).cast("double").alias("return_rate"),
+        C.safe_divide(F.col("return_rows"), orders).cast("double").alias("return_rate"),
         F.coalesce("repeat_customers", F.lit(0)).cast("long").alias("repeat_customers"),
-        F.when(F.col("customers") > 0, orders / F.col("customers"))
-        .otherwise(0)
-        .cast("double")
-        .alias("purchase_frequency"),
+        C.safe_divide(orders, F.col("customers"), F.lit(0)).cast("double").alias("purchase_frequency"),
     )
 
 

@@ -93,13 +93,6 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
 
 
-def list_files(spark: SparkSession, path: str) -> list[str]:
-    fs, hpath, _ = _fs(spark, path)
-    if not fs.exists(hpath):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isFile())
-
-
 def file_fingerprint(spark: SparkSession, path: str) -> str:
     """Length and modification time of a file or folder tree, to detect changed input."""
     fs, hpath, _ = _fs(spark, path)
@@ -137,13 +130,6 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this run created itself (never an input or argument path)."""
-    fs, hpath, _ = _fs(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
-
-
 @functools.lru_cache(maxsize=1)
 def code_version() -> str:
     """A short hash of this package's source, so outputs of different code never mix."""
