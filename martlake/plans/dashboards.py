@@ -16,11 +16,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martlake.functions import columns as C
+from martlake.operators.reporting import keep_members, slice_range, slice_values, top_members, with_total
 from martlake.plans.lines import calendar, dated_lines, product_categories, with_category, with_customer
 from martlake.plans.measures import prior_year_revenue
 from martlake.plans.star import Star
@@ -48,7 +49,7 @@ def overview_calendar(star: Star) -> DataFrame:
 
 
 def overview_lines(star: Star) -> DataFrame:
-    return dated_lines(star).where(F.col("year") <= OVERVIEW_MAX_YEAR)
+    return slice_range(dated_lines(star), "year", hi=OVERVIEW_MAX_YEAR, hi_inclusive=True)
 
 
 def sales_calendar(star: Star) -> DataFrame:
@@ -58,33 +59,17 @@ def sales_calendar(star: Star) -> DataFrame:
 
 def sales_page_lines(star: Star) -> DataFrame:
     lo, hi = SALES_RANGE
-    return dated_lines(star).where((F.col("full_date") >= F.lit(lo)) & (F.col("full_date") < F.lit(hi)))
+    return slice_range(dated_lines(star), "full_date", lo, hi)
 
 
 def customer_page_lines(star: Star, cols: list[str]) -> DataFrame:
     """Lines of customers whose profile city is the saved city (all dates, undated too)."""
-    cust = star["dim_customer"].where(F.col("city") == CUSTOMER_CITY).select(
+    cust = slice_values(star["dim_customer"], "city", [CUSTOMER_CITY]).select(
         "customer_sk", *[c for c in cols if c != "customer_sk"]
     )
     return star["fact_sales"].join(cust, "customer_sk", "inner")
 
 
-def _with_total(df: DataFrame, keys: list[str], measures: list[Column]) -> DataFrame:
-    """Rows per key combination plus one total row recomputed over all rows (``is_total``)."""
-    g = df.groupingSets([keys, []], *keys).agg(*measures, F.grouping_id().alias("_gid"))
-    return g.select(*keys, (F.col("_gid") != 0).alias("is_total"), *[c for c in g.columns if c not in keys and c != "_gid"])
-
-
-def _top_ranked(totals: DataFrame, key: str, measure: str, n: int) -> DataFrame:
-    """Members whose rank by ``measure`` (descending, ties sharing a rank) is at most ``n``.
-
-    ``totals`` holds one row per member, so the ranking window sees only the
-    members, never the lines.
-    """
-    w = Window.orderBy(F.col(measure).desc_nulls_last())
-    return totals.select(key, measure, F.rank().over(w).alias("_rank")).where(F.col("_rank") <= n)
-
-
 # ---- overview page ------------------------------------------------------------------
 
 
@@ -135,7 +120,7 @@ def _category_totals(lines: DataFrame, star: Star, measure: str, alias: str) ->
 
 def overview_top_categories(star: Star, n: int = 5) -> DataFrame:
     totals = _category_totals(overview_lines(star), star, "gross_sales", "gross_revenue")
-    top = _top_ranked(totals, "category", "gross_revenue", n)
+    top = top_members(totals, "category", "gross_revenue", n)
     return top.select("category", F.col("gross_revenue").cast(D38_2).alias("gross_revenue"))
 
 
@@ -143,8 +128,8 @@ def overview_category_units(star: Star, n: int = 10) -> DataFrame:
     """Units per English category, for lines whose raw category name ranks in the top ``n`` by units."""
     lines = with_category(overview_lines(star), star)
     per_raw = lines.groupBy("category_name").agg(F.sum("quantity").alias("_units"))
-    top = _top_ranked(per_raw, "category_name", "_units", n).select("category_name")
-    kept = lines.join(top, lines["category_name"].eqNullSafe(top["category_name"]), "left_semi")
+    top = top_members(per_raw, "category_name", "_units", n).select("category_name")
+    kept = keep_members(lines, top, "category_name")
     return kept.groupBy(F.col("category_name_english").alias("category")).agg(
         F.sum("quantity").cast("long").alias("total_units")
     )
@@ -158,7 +143,7 @@ def overview_city_revenue(star: Star) -> DataFrame:
 def overview_category_table(star: Star) -> DataFrame:
     """Per English category, plus a recomputed total row: revenue, profit, orders, units, YTD."""
     lines = with_category(overview_lines(star), star).withColumnRenamed("category_name_english", "category")
-    return _with_total(
+    return with_total(
         lines,
         ["category"],
         [
@@ -207,14 +192,14 @@ def sales_category_income(star: Star, n: int = 10) -> DataFrame:
     lines = with_customer(with_category(sales_page_lines(star), star), star, ["income_segment"])
     lines = lines.withColumnRenamed("category_name_english", "category")
     totals = lines.groupBy("category").agg(F.sum("gross_sales").alias("_gross"))
-    top = _top_ranked(totals, "category", "_gross", n).select("category")
-    kept = lines.join(top, lines["category"].eqNullSafe(top["category"]), "left_semi")
+    top = top_members(totals, "category", "_gross", n).select("category")
+    kept = keep_members(lines, top, "category")
     return kept.groupBy("category", "income_segment").agg(F.sum("quantity").cast("long").alias("total_units"))
 
 
 def sales_segment_loyalty(star: Star) -> DataFrame:
     lines = with_customer(sales_page_lines(star), star, ["customer_segment", "loyalty_tier"])
-    return _with_total(
+    return with_total(
         lines,
         ["customer_segment", "loyalty_tier"],
         [
@@ -270,7 +255,7 @@ def customer_segment_counts(star: Star) -> DataFrame:
 
 def customer_segment_gender(star: Star) -> DataFrame:
     lines = customer_page_lines(star, ["customer_segment", "gender"])
-    return _with_total(
+    return with_total(
         lines,
         ["customer_segment", "gender"],
         [
