@@ -16,6 +16,7 @@ from martlake import session
 from martlake.sources.schemas import RAW_FEEDS, Feed
 
 ORDER_FILE = "_file"
+STANDARD_CHARSETS = {"utf-8", "us-ascii", "iso-8859-1", "utf-16", "utf-16be", "utf-16le", "utf-32"}
 ORDER_ROW = "_row"
 
 
@@ -71,6 +72,9 @@ def read_feed(
     if fmt == "parquet":
         raw = spark.read.parquet(path)
     elif fmt == "csv":
+        if encoding.lower().replace("_", "-") not in STANDARD_CHARSETS:
+            # Spark 4 accepts other Java charsets (such as windows-1252) only behind this switch.
+            spark.conf.set("spark.sql.legacy.javaCharsets", "true")
         raw = (
             spark.read.option("header", True)
             .option("multiLine", True)

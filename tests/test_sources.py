@@ -55,3 +55,11 @@ def test_star_without_products_or_category_names(spark, odd):
     assert [tuple(r) for r in star["dim_category"].collect()] == [(1, "general", "General")]
     assert star["fact_sales"].where(F.col("product_sk").isNotNull()).count() == 0
     assert star["fact_sales"].count() > 0
+
+
+def test_windows_1252_csv(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    with open(os.path.join(folder, "category_translation.csv"), "wb") as f:
+        f.write("product_category_name,product_category_name_english\ncama_mesa_banho,Bed bath – table\nbebês,Babies\n".encode("cp1252"))
+    rows = read_feed(spark, folder, "category_translation", fmt="csv", encoding="windows-1252").collect()
+    assert [tuple(r) for r in rows] == [("cama_mesa_banho", "Bed bath – table"), ("bebês", "Babies")]
