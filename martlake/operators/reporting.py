@@ -50,3 +50,8 @@ def with_total(df: DataFrame, keys: list[str], measures: list[Column]) -> DataFr
     g = df.groupingSets([keys, []], *keys).agg(*measures, F.grouping_id().alias("_gid"))
     rest = [c for c in g.columns if c not in keys and c != "_gid"]
     return g.select(*keys, (F.col("_gid") != 0).alias("is_total"), *rest)
+
+
+def sort_by(df: DataFrame, desc: list[str] = (), asc: list[str] = ()) -> DataFrame:
+    """The visual's order: measures descending (nulls last), then labels ascending as a tie-break."""
+    return df.orderBy(*[F.col(c).desc_nulls_last() for c in desc], *[F.col(c).asc_nulls_first() for c in asc])

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martlake.functions import columns as C
-from martlake.operators.reporting import keep_members, slice_range, slice_values, top_members, with_total
+from martlake.operators.reporting import keep_members, slice_range, slice_values, sort_by, top_members, with_total
 from martlake.plans.lines import calendar, dated_lines, product_categories, with_category, with_customer
 from martlake.plans.measures import prior_year_revenue
 from martlake.plans.star import Star
@@ -103,12 +103,20 @@ def overview_revenue_yoy(star: Star) -> DataFrame:
         .cast("double")
     )
     out = j.select("month", "gross_revenue", yoy.alias("revenue_yoy"))
-    return out.where(F.col("gross_revenue").isNotNull() | F.col("revenue_yoy").isNotNull())
+    return sort_by(
+        out.where(F.col("gross_revenue").isNotNull() | F.col("revenue_yoy").isNotNull()),
+        desc=["gross_revenue"],
+        asc=["month"],
+    )
 
 
 def overview_profit_customers(star: Star) -> DataFrame:
-    return overview_lines(star).groupBy("month").agg(
+    return sort_by(
+        overview_lines(star).groupBy("month").agg(
         _money("profit").alias("gross_profit"), C.distinct_with_null("customer_sk").alias("customers")
+    ),
+        desc=["gross_profit"],
+        asc=["month"],
     )
 
 
@@ -121,7 +129,11 @@ def _category_totals(lines: DataFrame, star: Star, measure: str, alias: str) ->
 def overview_top_categories(star: Star, n: int = 5) -> DataFrame:
     totals = _category_totals(overview_lines(star), star, "gross_sales", "gross_revenue")
     top = top_members(totals, "category", "gross_revenue", n)
-    return top.select("category", F.col("gross_revenue").cast(D38_2).alias("gross_revenue"))
+    return sort_by(
+        top.select("category", F.col("gross_revenue").cast(D38_2).alias("gross_revenue")),
+        desc=["gross_revenue"],
+        asc=["category"],
+    )
 
 
 def overview_category_units(star: Star, n: int = 10) -> DataFrame:
@@ -143,7 +155,8 @@ def overview_city_revenue(star: Star) -> DataFrame:
 def overview_category_table(star: Star) -> DataFrame:
     """Per English category, plus a recomputed total row: revenue, profit, orders, units, YTD."""
     lines = with_category(overview_lines(star), star).withColumnRenamed("category_name_english", "category")
-    return with_total(
+    return sort_by(
+        with_total(
         lines,
         ["category"],
         [
@@ -153,6 +166,9 @@ def overview_category_table(star: Star) -> DataFrame:
             F.sum("quantity").cast("long").alias("total_units"),
             F.sum(F.when(F.col("year") == OVERVIEW_MAX_YEAR, F.col("net_sales"))).cast(D38_2).alias("ytd_revenue"),
         ],
+    ),
+        desc=[],
+        asc=["is_total", "category"],
     )
 
 
@@ -173,8 +189,12 @@ def sales_kpis(star: Star) -> DataFrame:
 
 
 def sales_orders_customers(star: Star) -> DataFrame:
-    return sales_page_lines(star).groupBy("month").agg(
+    return sort_by(
+        sales_page_lines(star).groupBy("month").agg(
         _orders().alias("total_orders"), C.distinct_with_null("customer_sk").alias("customers")
+    ),
+        desc=["total_orders"],
+        asc=["month"],
     )
 
 
@@ -183,8 +203,12 @@ def sales_vs_last_year(star: Star) -> DataFrame:
     selected = sales_calendar(star).select("full_date", "month")
     ly = prior_year_revenue(star, selected, ["month"])
     j = cur.join(ly, "month", "full_outer")
-    return j.where(F.col("net_revenue").isNotNull() | F.col("revenue_ly").isNotNull()).select(
+    return sort_by(
+        j.where(F.col("net_revenue").isNotNull() | F.col("revenue_ly").isNotNull()).select(
         "month", "net_revenue", "revenue_ly"
+    ),
+        desc=["net_revenue"],
+        asc=["month"],
     )
 
 
@@ -194,7 +218,11 @@ def sales_category_income(star: Star, n: int = 10) -> DataFrame:
     totals = lines.groupBy("category").agg(F.sum("gross_sales").alias("_gross"))
     top = top_members(totals, "category", "_gross", n).select("category")
     kept = keep_members(lines, top, "category")
-    return kept.groupBy("category", "income_segment").agg(F.sum("quantity").cast("long").alias("total_units"))
+    return sort_by(
+        kept.groupBy("category", "income_segment").agg(F.sum("quantity").cast("long").alias("total_units")),
+        desc=["total_units"],
+        asc=["category", "income_segment"],
+    )
 
 
 def sales_segment_loyalty(star: Star) -> DataFrame:
@@ -235,22 +263,38 @@ def customer_kpis(star: Star) -> DataFrame:
 
 def customer_age_loyalty(star: Star) -> DataFrame:
     lines = customer_page_lines(star, ["age_group", "loyalty_tier"])
-    return lines.groupBy("age_group", "loyalty_tier").agg(F.count_distinct("customer_sk").alias("customers"))
+    return sort_by(
+        lines.groupBy("age_group", "loyalty_tier").agg(F.count_distinct("customer_sk").alias("customers")),
+        desc=["customers"],
+        asc=["age_group", "loyalty_tier"],
+    )
 
 
 def customer_channel_income(star: Star) -> DataFrame:
     lines = customer_page_lines(star, ["preferred_channel", "income_segment"])
-    return lines.groupBy("preferred_channel", "income_segment").agg(_orders().alias("total_orders"))
+    return sort_by(
+        lines.groupBy("preferred_channel", "income_segment").agg(_orders().alias("total_orders")),
+        desc=["total_orders"],
+        asc=["preferred_channel", "income_segment"],
+    )
 
 
 def customer_segment_revenue(star: Star) -> DataFrame:
     lines = customer_page_lines(star, ["customer_segment"])
-    return lines.groupBy("customer_segment").agg(_money("net_sales").alias("net_revenue"))
+    return sort_by(
+        lines.groupBy("customer_segment").agg(_money("net_sales").alias("net_revenue")),
+        desc=["net_revenue"],
+        asc=["customer_segment"],
+    )
 
 
 def customer_segment_counts(star: Star) -> DataFrame:
     lines = customer_page_lines(star, ["customer_segment"])
-    return lines.groupBy("customer_segment").agg(F.count_distinct("customer_sk").alias("customers"))
+    return sort_by(
+        lines.groupBy("customer_segment").agg(F.count_distinct("customer_sk").alias("customers")),
+        desc=["customers"],
+        asc=["customer_segment"],
+    )
 
 
 def customer_segment_gender(star: Star) -> DataFrame:
