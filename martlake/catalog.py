@@ -535,3 +535,13 @@ def payment_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 def review_scores_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reviews, mean score and low-score share per English category."""
     return SC.review_scores_by_category(_star(spark, source_dir))
+
+
+def category_margin_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net revenue, profit and margin per month and English category."""
+    return SC.category_margin_trend(_star(spark, source_dir))
+
+
+def delivery_promise_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered lines and the share delivered by the estimate per month, carrier and method."""
+    return SC.delivery_promise_accuracy(_star(spark, source_dir))

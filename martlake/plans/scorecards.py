@@ -75,3 +75,56 @@ def review_scores_by_category(star: Star) -> DataFrame:
         (F.col("_sum") / F.col("reviews")).cast("double").alias("avg_score"),
         (F.col("_low") / F.col("reviews")).cast("double").alias("low_score_share"),
     )
+
+
+def category_margin_trend(star: Star) -> DataFrame:
+    """Per calendar month and English category: net revenue, gross profit and margin (profit / revenue).
+
+    Lines are first summed per (month, product) and only those rows meet the
+    category bridge.
+    """
+    cal = calendar(star).select("date_sk", "year", "month")
+    per_product = (
+        star["fact_sales"]
+        .join(cal, "date_sk", "inner")
+        .groupBy("year", "month", "product_sk")
+        .agg(F.sum("net_sales").alias("_net"), F.sum("profit").alias("_profit"))
+    )
+    j = per_product.join(product_categories(star), "product_sk", "left")
+    g = j.groupBy("year", "month", F.col("category_name_english").alias("category")).agg(
+        F.sum("_net").cast(D38_2).alias("net_revenue"), F.sum("_profit").cast(D38_2).alias("gross_profit")
+    )
+    return g.select(
+        "year",
+        "month",
+        "category",
+        "net_revenue",
+        "gross_profit",
+        F.when(F.col("net_revenue") != 0, F.try_divide(F.col("gross_profit"), F.col("net_revenue")))
+        .cast("double")
+        .alias("margin"),
+    )
+
+
+def delivery_promise_accuracy(star: Star) -> DataFrame:
+    """Per calendar month, carrier and method: delivered lines and the share delivered by the estimate."""
+    cal = calendar(star).select("date_sk", "year", "month")
+    ship = star["fact_shipping"].join(cal, "date_sk", "inner")
+    delivered = F.col("actual_days").isNotNull() & F.col("estimated_days").isNotNull()
+    g = ship.groupBy("year", "month", "carrier", "shipping_method").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(delivered).alias("delivered_lines"),
+        F.count_if(delivered & (F.col("actual_days") <= F.col("estimated_days"))).alias("on_time_lines"),
+    )
+    return g.select(
+        "year",
+        "month",
+        "carrier",
+        "shipping_method",
+        "lines",
+        "delivered_lines",
+        "on_time_lines",
+        F.when(F.col("delivered_lines") > 0, F.col("on_time_lines") / F.col("delivered_lines"))
+        .cast("double")
+        .alias("on_time_share"),
+    )
