@@ -56,9 +56,11 @@ def data_quality_report(star: dict[str, DataFrame], folder: str) -> DataFrame:
     tables = {name: star[name] for name in STAR_TABLES}
     profile = quality.null_profile(tables).cache()
     try:
+        stamp = run_stamp()
         sinks.write_json_document(
-            quality.profile_document(profile).select(F.lit(run_stamp()).alias("generated_at"), "tables"),
-            session.join(folder, f"dwh_quality_report_{run_stamp()}"),
+            quality.profile_document(profile).select(F.lit(stamp).alias("generated_at"), "tables"),
+            folder,
+            f"dwh_quality_report_{stamp}",
         )
     except Exception:  # the report must never block the load
         log.exception("quality report could not be written")
@@ -69,9 +71,11 @@ def raw_null_profile(spark: SparkSession, source_dir: str, folder: str, fmt: str
     """Profile every raw feed as received (NaN counts as missing) and write a timestamped JSON report."""
     tables = {name: _read_unconverted(spark, source_dir, name, fmt) for name in RAW_FEEDS}
     profile = quality.null_profile(tables, nan_is_missing=True).cache()
+    stamp = run_stamp()
     sinks.write_json_document(
-        quality.profile_document(profile).select(F.lit(run_stamp()).alias("generated_at"), "tables"),
-        session.join(folder, f"data_quality_report_{run_stamp()}"),
+        quality.profile_document(profile).select(F.lit(stamp).alias("generated_at"), "tables"),
+        folder,
+        f"data_quality_report_{stamp}",
     )
     return profile
 
@@ -213,9 +217,7 @@ def product_upsert(dim_product: DataFrame, changes: DataFrame, target: str) -> D
     spark = dim_product.sparkSession
     current = sinks.read_current(spark, target)
     start = current if current is not None else dim_product
-    session.checkpoint_dir(spark)
-    updated = apply_product_changes(start, changes).checkpoint(eager=True)
-    path = sinks.publish(updated, target)
+    path = sinks.publish(apply_product_changes(start, changes), target)
     return spark.read.parquet(path)
 
 
@@ -225,24 +227,30 @@ def product_upsert(dim_product: DataFrame, changes: DataFrame, target: str) -> D
 def clean_and_reconcile(
     spark: SparkSession, source_dir: str, target: str, fill_category: str = "unknown", fmt: str = "parquet"
 ) -> DataFrame:
-    """Drop exact repeated rows of every feed, fill missing product categories, and reconcile counts."""
+    """Drop exact repeated rows of every feed, fill missing product categories, and reconcile counts.
+
+    Each feed's distinct rows are computed once and written; the counts are
+    then read from what was written, so no feed is de-duplicated twice.
+    """
     rows = []
     for name in RAW_FEEDS:
         raw = read_feed(spark, source_dir, name, fmt)
-        cleaned = raw.distinct()
-        filled = F.lit(0)
+        raw_rows = raw.count()
         if name == "products":
-            filled = F.count_if(F.col("product_category_name").isNull())
-            cleaned_out = cleaned.withColumn(
+            # Keep the unfilled distinct rows once, to count the cells the fill changes.
+            stage = session.join(target, "_distinct_products")
+            raw.distinct().write.mode("overwrite").parquet(stage)
+            distinct = spark.read.parquet(stage)
+            filled = distinct.where(F.col("product_category_name").isNull()).count()
+            cleaned = distinct.withColumn(
                 "product_category_name", F.coalesce(F.col("product_category_name"), F.lit(fill_category))
             )
         else:
-            cleaned_out = cleaned
-        path = sinks.publish(cleaned_out, session.join(target, name))
-        stats = cleaned.agg(F.count(F.lit(1)).alias("cleaned_rows"), filled.alias("filled_values"))
-        raw_rows = raw.count()
-        s = stats.collect()[0]
-        rows.append((name, raw_rows, s["cleaned_rows"], raw_rows - s["cleaned_rows"], s["filled_values"]))
+            filled = 0
+            cleaned = raw.distinct()
+        path = sinks.publish(cleaned, session.join(target, name))
+        cleaned_rows = spark.read.parquet(path).count()
+        rows.append((name, raw_rows, cleaned_rows, raw_rows - cleaned_rows, filled))
         log.info("cleaned %s into %s", name, path)
     schema = T.StructType(
         [T.StructField("table_name", T.StringType())]

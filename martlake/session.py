@@ -140,3 +140,23 @@ def code_version() -> str:
             h.update(p.relative_to(root).as_posix().encode())
             h.update(p.read_bytes())
     return h.hexdigest()[:10]
+
+
+def list_file_names(spark: SparkSession, path: str) -> list[str]:
+    fs, hpath, _ = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isFile())
+
+
+def rename(spark: SparkSession, src: str, dst: str) -> None:
+    fs, hsrc, jvm = _fs(spark, src)
+    if not fs.rename(hsrc, jvm.org.apache.hadoop.fs.Path(dst)):
+        raise OSError(f"could not move {src} to {dst}")
+
+
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder this run created itself (never an input or argument path)."""
+    fs, hpath, _ = _fs(spark, path)
+    if fs.exists(hpath):
+        fs.delete(hpath, True)

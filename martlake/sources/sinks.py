@@ -74,7 +74,17 @@ def export_csv(df: DataFrame, path: str, null_value: str = CSV_NULL) -> None:
     )
 
 
-def write_json_document(df: DataFrame, folder: str) -> str:
-    """Write a one-row document as JSON into ``folder`` (one file)."""
-    df.coalesce(1).write.mode("overwrite").json(folder)
-    return folder
+def write_json_document(df: DataFrame, folder: str, name: str) -> str:
+    """Write a one-row document as the single JSON file ``folder/name.json`` and return its path.
+
+    Spark writes the document into a scratch folder of this run; its one part
+    file is then moved to the final name and the scratch folder removed.
+    """
+    spark = df.sparkSession
+    scratch = session.join(folder, f"_{name}_{time.time_ns()}")
+    df.coalesce(1).write.mode("errorifexists").json(scratch)
+    [part] = [p for p in session.list_file_names(spark, scratch) if p.startswith("part-")]
+    target = session.join(folder, f"{name}.json")
+    session.rename(spark, session.join(scratch, part), target)
+    session.delete_own(spark, scratch)
+    return target

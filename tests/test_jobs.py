@@ -212,7 +212,7 @@ def test_raw_null_profile_counts_nulls_and_nan(spark, odd):
             r = prof[(name, f.name)]
             assert (r["row_count"], r["missing_count"]) == (n, missing)
             assert r["missing_percent"] == pytest.approx(100.0 * missing / n if n else 0.0)
-    written = [d for d in os.listdir(folder) if d.startswith("data_quality_report_")]
+    written = [d for d in os.listdir(folder) if d.startswith("data_quality_report_") and d.endswith(".json")]
     assert len(written) == 1
 
 
@@ -221,10 +221,9 @@ def test_data_quality_report_writes_json(spark, sf001):
     folder = os.path.join(_scratch(), "reports")
     prof = J.data_quality_report(star, folder).collect()
     assert {r["table_name"] for r in prof} == set(STAR_TABLES)
-    [report_dir] = os.listdir(folder)
-    assert report_dir.startswith("dwh_quality_report_")
-    [part] = [f for f in os.listdir(os.path.join(folder, report_dir)) if f.endswith(".json")]
-    doc = json.loads(open(os.path.join(folder, report_dir, part)).readline())
+    [report] = [f for f in os.listdir(folder) if not f.startswith(".")]
+    assert report.startswith("dwh_quality_report_") and report.endswith(".json")
+    doc = json.loads(open(os.path.join(folder, report)).readline())
     sales = doc["tables"]["fact_sales"]
     assert sales["rows"] == star["fact_sales"].count()
     assert sales["columns"] == len(STAR_TABLES["fact_sales"].columns)
