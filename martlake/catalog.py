@@ -503,7 +503,7 @@ def slicer_domains(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def foreign_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fact rows whose non-null key has no dimension row, per reference."""
+    """Fact rows whose non-null key has no dimension row, per foreign-key reference."""
     return Q.foreign_key_violations(_star(spark, source_dir).tables)
 
 
