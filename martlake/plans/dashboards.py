@@ -120,14 +120,21 @@ def overview_profit_customers(star: Star) -> DataFrame:
     )
 
 
-def _category_totals(lines: DataFrame, star: Star, measure: str, alias: str) -> DataFrame:
-    return with_category(lines, star).groupBy(F.col("category_name_english").alias("category")).agg(
-        F.sum(measure).alias(alias)
-    )
+def _per_product(lines: DataFrame, star: Star, measure: str) -> DataFrame:
+    """Sum ``measure`` per product first, then attach the product's raw and English category.
+
+    The fact is reduced to one row per product before it meets the category
+    bridge, so the join never shuffles the lines themselves.
+    """
+    per_product = lines.groupBy("product_sk").agg(F.sum(measure).alias("_v"))
+    return per_product.join(product_categories(star), "product_sk", "left")
 
 
 def overview_top_categories(star: Star, n: int = 5) -> DataFrame:
-    totals = _category_totals(overview_lines(star), star, "gross_sales", "gross_revenue")
+    per_product = _per_product(overview_lines(star), star, "gross_sales")
+    totals = per_product.groupBy(F.col("category_name_english").alias("category")).agg(
+        F.sum("_v").alias("gross_revenue")
+    )
     top = top_members(totals, "category", "gross_revenue", n)
     return sort_by(
         top.select("category", F.col("gross_revenue").cast(D38_2).alias("gross_revenue")),
@@ -138,12 +145,12 @@ def overview_top_categories(star: Star, n: int = 5) -> DataFrame:
 
 def overview_category_units(star: Star, n: int = 10) -> DataFrame:
     """Units per English category, for lines whose raw category name ranks in the top ``n`` by units."""
-    lines = with_category(overview_lines(star), star)
-    per_raw = lines.groupBy("category_name").agg(F.sum("quantity").alias("_units"))
+    per_product = _per_product(overview_lines(star), star, "quantity")
+    per_raw = per_product.groupBy("category_name").agg(F.sum("_v").alias("_units"))
     top = top_members(per_raw, "category_name", "_units", n).select("category_name")
-    kept = keep_members(lines, top, "category_name")
+    kept = keep_members(per_product, top, "category_name")
     return kept.groupBy(F.col("category_name_english").alias("category")).agg(
-        F.sum("quantity").cast("long").alias("total_units")
+        F.sum("_v").cast("long").alias("total_units")
     )
 
 
@@ -213,7 +220,11 @@ def sales_vs_last_year(star: Star) -> DataFrame:
 
 
 def sales_category_income(star: Star, n: int = 10) -> DataFrame:
-    lines = with_customer(with_category(sales_page_lines(star), star), star, ["income_segment"])
+    # Reduce the lines to (product, customer) sums before attaching categories and income segments.
+    pairs = sales_page_lines(star).groupBy("product_sk", "customer_sk").agg(
+        F.sum("gross_sales").alias("gross_sales"), F.sum("quantity").alias("quantity")
+    )
+    lines = with_customer(with_category(pairs, star), star, ["income_segment"])
     lines = lines.withColumnRenamed("category_name_english", "category")
     totals = lines.groupBy("category").agg(F.sum("gross_sales").alias("_gross"))
     top = top_members(totals, "category", "_gross", n).select("category")
