@@ -155,7 +155,8 @@ def overview_category_units(star: Star, n: int = 10) -> DataFrame:
 
 
 def overview_city_revenue(star: Star) -> DataFrame:
-    lines = with_customer(overview_lines(star), star, ["city"])
+    per_customer = overview_lines(star).groupBy("customer_sk").agg(F.sum("net_sales").alias("net_sales"))
+    lines = with_customer(per_customer, star, ["city"])
     return lines.groupBy("city").agg(_money("net_sales").alias("net_revenue"))
 
 
