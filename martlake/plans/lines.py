@@ -26,7 +26,12 @@ def dated_lines(star: Star, fact: str = "fact_sales") -> DataFrame:
 
 
 def product_categories(star: Star) -> DataFrame:
-    """product_sk → raw category name and English category name (null when unknown)."""
+    """product_sk → raw category name and English category name (null when unknown).
+
+    Written with the star when it is built; derived on the fly otherwise.
+    """
+    if "product_categories" in star.lookups:
+        return star.lookups["product_categories"]
     bridge = product_category_bridge(star.products, star.raw["category_translation"])
     return star["dim_product"].select("product_sk", "product_id").join(bridge, "product_id", "left").select(
         "product_sk", "category_name", "category_name_english"

@@ -33,6 +33,9 @@ class Star:
     location: str
     raw: dict[str, DataFrame]
     tables: dict[str, DataFrame] = field(default_factory=dict)
+    # Lookups derived from the star and written with it (for example the
+    # product -> category bridge), so reports do not rebuild them per query.
+    lookups: dict[str, DataFrame] = field(default_factory=dict)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
@@ -109,6 +112,12 @@ def build_star(spark: SparkSession, source_dir: str, location: str, fmt: str = "
     written = _write_all(dim_plans, location, workers)
     star.tables.update({name: written[name] for name in DIMENSIONS})
     dims = star.tables
+    bridge = D.product_category_bridge(raw["products"], raw["category_translation"])
+    categories = dims["dim_product"].select("product_sk", "product_id").join(bridge, "product_id", "left")
+    star.lookups["product_categories"] = write_table(
+        categories.select("product_sk", "category_name", "category_name_english"),
+        session.join(location, "_product_categories"),
+    )
 
     # The wide sales lines feed three facts: write them once to shared storage
     # (surviving executor loss, unlike a cache) and project the facts from there.
