@@ -142,14 +142,29 @@ KEY_DIMENSION = {
 
 
 def foreign_key_violations(star: dict[str, DataFrame]) -> DataFrame:
-    """Fact rows whose non-null key matches no dimension row, for each of the 22 references."""
+    """Fact rows whose non-null key matches no dimension row, for each of the 22 references.
+
+    Each fact is scanned once: its key columns are left-joined to the distinct
+    keys of their dimensions (each tagged with a marker) and one aggregation
+    counts, per key, the non-null values that found no marker.
+    """
     frames = []
-    for fact, key in FOREIGN_KEYS:
-        dim = star[KEY_DIMENSION[key]].select(key).distinct()
-        orphans = star[fact].select(key).where(F.col(key).isNotNull()).join(dim, key, "left_anti")
+    for fact in dict.fromkeys(f for f, _ in FOREIGN_KEYS):
+        keys = [k for f, k in FOREIGN_KEYS if f == fact]
+        rows = star[fact].select(*keys)
+        for key in keys:
+            known = star[KEY_DIMENSION[key]].select(key).distinct().withColumn(f"_in_{key}", F.lit(True))
+            rows = rows.join(known, key, "left")
+        counts = rows.agg(
+            *[F.count_if(F.col(k).isNotNull() & F.col(f"_in_{k}").isNull()).alias(k) for k in keys]
+        )
         frames.append(
-            orphans.agg(F.count(F.lit(1)).alias("violations")).select(
-                F.lit(fact).alias("fact_table"), F.lit(key).alias("key_column"), F.col("violations").cast("long")
+            counts.select(
+                F.explode(F.array(*[F.struct(F.lit(k).alias("key_column"), F.col(k).alias("violations")) for k in keys])).alias("v")
+            ).select(
+                F.lit(fact).alias("fact_table"),
+                F.col("v.key_column").alias("key_column"),
+                F.col("v.violations").cast("long").alias("violations"),
             )
         )
     return _stack(frames)
