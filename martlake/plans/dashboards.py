@@ -361,6 +361,3 @@ def slicer_domains(star: Star) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-__all__ = ["product_categories"]

@@ -212,10 +212,3 @@ def date_hierarchy(spark: SparkSession, columns: dict[str, DataFrame]) -> DataFr
 
 def empty_dimension(spark: SparkSession, table: str) -> DataFrame:
     return _empty(spark, table)
-
-
-__all__ = [
-    "dim_date", "dim_geography", "dim_category", "dim_product", "dim_customer", "dim_seller",
-    "dim_warehouse", "dim_campaign", "dim_payment", "dim_shipping", "customer_mapping",
-    "product_category_bridge", "date_hierarchy", "first_purchases", "empty_dimension",
-]

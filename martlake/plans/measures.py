@@ -149,9 +149,3 @@ def prior_year_revenue(star: Star, selected: DataFrame, groups: list[str]) -> Da
     return prior.join(daily, "prior_date", "inner").groupBy(*groups).agg(
         F.sum("_d").cast(D38_2).alias("revenue_ly")
     )
-
-
-__all__ = [
-    "headline_measures", "ytd_mtd_revenue", "revenue_vs_prior_year", "approx_monthly_buyers",
-    "prior_year_revenue", "combine_rows",
-]

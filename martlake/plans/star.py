@@ -159,6 +159,3 @@ def load_star(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> Sta
 
 def star_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return dict(load_star(spark, source_dir).tables)
-
-
-__all__ = ["Star", "build_star", "load_star", "star_tables", "conform", "write_table", "DIMENSIONS", "FACTS"]

@@ -309,5 +309,3 @@ SUMMARIES = {
     "return_analysis": return_analysis,
     "cohort_analysis": cohort_analysis,
 }
-
-__all__ = ["SUMMARIES", "calendar"]
