@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martlake.functions import columns as C
+from martlake.operators.timeintel import prior_year_dates
 from martlake.plans.facts import seller_keys
 from martlake.plans.lines import calendar, product_categories
 from martlake.plans.measures import combine_rows
@@ -62,7 +63,7 @@ DERIVED_MEASURES = {
     "purchase_frequency": (("total_orders", "customers"), lambda o, c: C.safe_divide(o, c, F.lit(0))),
 }
 
-MEASURES = [*BASE_MEASURES, *DERIVED_MEASURES, "repeat_customers"]
+MEASURES = [*BASE_MEASURES, *DERIVED_MEASURES, "repeat_customers", "ytd_revenue", "mtd_revenue", "revenue_ly", "revenue_yoy"]
 
 
 def _attribute_frame(star: Star, source: str) -> tuple[str, DataFrame]:
@@ -102,20 +103,101 @@ def _filter(attr: str, spec) -> Column:
     return c.isin(list(spec))
 
 
+DATE_ATTRIBUTES = ("full_date", "year", "quarter", "month")
+TIME_MEASURES = ("ytd_revenue", "mtd_revenue", "revenue_ly", "revenue_yoy")
+
+
+def _merge(left: DataFrame, right: DataFrame, by: list[str], how: str) -> DataFrame:
+    """Join two per-group results on the grouping attributes, null-safely (the null group is a group)."""
+    if not by:
+        return combine_rows([left, right], [*left.columns, *[c for c in right.columns if c not in left.columns]])
+    r = right.select(*[F.col(b).alias(f"_r_{b}") for b in by], *[c for c in right.columns if c not in by])
+    j = left.join(r, [F.col(b).eqNullSafe(F.col(f"_r_{b}")) for b in by], how)
+    keys = [F.coalesce(F.col(b), F.col(f"_r_{b}")).alias(b) for b in by]
+    return j.select(*keys, *[c for c in j.columns if c not in by and not c.startswith("_r_")])
+
+
+def _time_measures(
+    star: Star, wanted: list[str], by: list[str], filters: dict, lines: DataFrame
+) -> list[DataFrame]:
+    """Year-to-date, month-to-date and last-year revenue for each group.
+
+    The date filters and date attributes of the group select calendar days; a
+    small map from each group to its contributing days (the same days a year
+    earlier, or 1 January / the 1st of the month through the last selected
+    day) is joined to daily totals of the lines that pass the other filters.
+    The fact is therefore summed once per day and group, never windowed.
+    """
+    date_by = [b for b in by if b in DATE_ATTRIBUTES]
+    other_by = [b for b in by if b not in DATE_ATTRIBUTES]
+    cal = calendar(star).select("date_sk", *DATE_ATTRIBUTES)
+    selected = cal
+    for attr, spec in filters.items():
+        if attr in DATE_ATTRIBUTES:
+            selected = selected.where(_filter(attr, spec))
+    other = lines
+    for attr, spec in filters.items():
+        if attr not in DATE_ATTRIBUTES:
+            other = other.where(_filter(attr, spec))
+    daily = (
+        other.join(cal.select("date_sk", F.col("full_date").alias("_day")), "date_sk", "inner")
+        .groupBy(*other_by, "_day")
+        .agg(F.sum("net_sales").alias("_net"))
+    )
+    days = cal.select(F.col("full_date").alias("_day"))
+    maps = {}
+    if "revenue_ly" in wanted or "revenue_yoy" in wanted:
+        prior = prior_year_dates(selected.select("full_date", *date_by), cal, date_by)
+        maps["revenue_ly"] = prior.withColumnRenamed("prior_date", "_day")
+    last = selected.groupBy(*date_by).agg(F.max("full_date").alias("_last"))
+    if "ytd_revenue" in wanted:
+        maps["ytd_revenue"] = last.join(
+            days, (F.year("_day") == F.year("_last")) & (F.col("_day") <= F.col("_last")), "inner"
+        ).drop("_last")
+    if "mtd_revenue" in wanted:
+        maps["mtd_revenue"] = last.join(
+            days,
+            (F.year("_day") == F.year("_last")) & (F.month("_day") == F.month("_last")) & (F.col("_day") <= F.col("_last")),
+            "inner",
+        ).drop("_last")
+    results = []
+    for name, day_map in maps.items():
+        results.append(
+            day_map.join(daily, "_day", "inner")
+            .groupBy(*date_by, *other_by)
+            .agg(F.sum("_net").cast(D38_2).alias(name))
+            .select(*by, name)
+        )
+    return results
+
+
 def measures_by(
     star: Star, measures: list[str], by: list[str] = (), filters: dict | None = None
 ) -> DataFrame:
     """Named measures per combination of the ``by`` attributes, over lines passing ``filters``.
 
     ``filters`` maps an attribute to a list of allowed values or to a
-    ``(low, high)`` half-open range (either bound may be None).  Only groups
-    with lines appear; with no ``by`` the result is one row.
+    ``(low, high)`` half-open range (either bound may be None).  Groups appear
+    when they have lines or a non-null time measure; with no ``by`` the result
+    is one row.  ``ytd_revenue`` and ``mtd_revenue`` run to the last selected
+    calendar day (with no date filter that is the calendar's last day), and
+    ``revenue_ly`` covers the selected days a year earlier.
     """
     filters = dict(filters or {})
     unknown = [a for a in [*by, *filters] if a not in ATTRIBUTES] + [m for m in measures if m not in MEASURES]
     if unknown:
         raise ValueError(f"unknown attributes or measures: {unknown}")
     lines = star["fact_sales"]
+    time_wanted = [m for m in measures if m in TIME_MEASURES]
+    if time_wanted:
+        # Time measures replace the date filter with their own days, so they
+        # start from lines carrying only the non-date attributes.
+        plain = lines
+        for source in sorted({ATTRIBUTES[a][0] for a in [*by, *filters] if a not in DATE_ATTRIBUTES}):
+            key, frame = _attribute_frame(star, source)
+            attrs = [a for a in ATTRIBUTES if ATTRIBUTES[a][0] == source]
+            plain = plain.join(frame.select(key, *[F.col(ATTRIBUTES[a][1]).alias(a) for a in attrs]), key, "left")
+        timed = _time_measures(star, time_wanted, list(by), filters, plain)
     sources = {ATTRIBUTES[a][0] for a in [*by, *filters]}
     if "repeat_customers" in measures:
         sources.add("person")
@@ -131,6 +213,8 @@ def measures_by(
     for m in measures:
         if m in DERIVED_MEASURES:
             needed.update(DERIVED_MEASURES[m][0])
+    if "revenue_yoy" in measures:
+        needed.add("net_revenue")
     aggs = [BASE_MEASURES[m]().alias(m) for m in BASE_MEASURES if m in needed]
     if aggs:
         out = lines.groupBy(*by).agg(*aggs)
@@ -139,17 +223,21 @@ def measures_by(
     if "repeat_customers" in measures:
         per_person = lines.groupBy(*by, "person").agg(F.count_distinct("order_id").alias("_orders"))
         repeat = per_person.groupBy(*by).agg(F.count_if(F.col("_orders") > 1).alias("repeat_customers"))
-        if by:
-            # Null-safe join on the grouping attributes: the null group is a group like any other.
-            r = repeat.select(*[F.col(b).alias(f"_r_{b}") for b in by], "repeat_customers")
-            cond = [F.col(b).eqNullSafe(F.col(f"_r_{b}")) for b in by]
-            out = out.join(r, cond, "left").drop(*[f"_r_{b}" for b in by])
-        else:
-            out = combine_rows([out, repeat], out.columns + ["repeat_customers"])
+        out = _merge(out, repeat, list(by), "left")
+    if time_wanted:
+        for t in timed:
+            out = _merge(out, t, list(by), "full_outer")
     derived = {
         m: DERIVED_MEASURES[m][1](*[F.col(x) for x in DERIVED_MEASURES[m][0]]).cast("double")
         for m in measures
         if m in DERIVED_MEASURES
     }
+    if "revenue_yoy" in measures:
+        ly = F.col("revenue_ly")
+        derived["revenue_yoy"] = (
+            F.when(ly.isNull() | (ly == 0), F.lit(None))
+            .otherwise(F.try_divide(F.coalesce(F.col("net_revenue"), F.lit(0)) - ly, ly))
+            .cast("double")
+        )
     cols = [F.col(b) for b in by] + [derived[m].alias(m) if m in derived else F.col(m) for m in measures]
     return out.select(*cols)
