@@ -63,7 +63,15 @@ DERIVED_MEASURES = {
     "purchase_frequency": (("total_orders", "customers"), lambda o, c: C.safe_divide(o, c, F.lit(0))),
 }
 
-MEASURES = [*BASE_MEASURES, *DERIVED_MEASURES, "repeat_customers", "ytd_revenue", "mtd_revenue", "revenue_ly", "revenue_yoy"]
+MEASURES = [
+    *BASE_MEASURES, *DERIVED_MEASURES, "repeat_customers", "return_rate",
+    "ytd_revenue", "mtd_revenue", "revenue_ly", "revenue_yoy",
+]
+
+# The returns fact is filtered only through the calendar and the customer (its
+# product relationship is inactive), so product, category and seller
+# attributes reach only the orders in the denominator of the return rate.
+RETURN_SOURCES = ("date", "customer", "person")
 
 
 def _attribute_frame(star: Star, source: str) -> tuple[str, DataFrame]:
@@ -171,6 +179,21 @@ def _time_measures(
     return results
 
 
+def _return_rows(star: Star, by: list[str], filters: dict) -> tuple[DataFrame, list[str]]:
+    """Return rows per group of the attributes that filter the returns fact."""
+    rows = star["fact_returns"]
+    reach = [a for a in [*by, *filters] if ATTRIBUTES[a][0] in RETURN_SOURCES]
+    for source in sorted({ATTRIBUTES[a][0] for a in reach}):
+        key, frame = _attribute_frame(star, source)
+        attrs = [a for a in ATTRIBUTES if ATTRIBUTES[a][0] == source]
+        rows = rows.join(frame.select(key, *[F.col(ATTRIBUTES[a][1]).alias(a) for a in attrs]), key, "left")
+    for attr, spec in filters.items():
+        if ATTRIBUTES[attr][0] in RETURN_SOURCES:
+            rows = rows.where(_filter(attr, spec))
+    keys = [b for b in by if ATTRIBUTES[b][0] in RETURN_SOURCES]
+    return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_returns")), keys
+
+
 def measures_by(
     star: Star, measures: list[str], by: list[str] = (), filters: dict | None = None
 ) -> DataFrame:
@@ -215,6 +238,8 @@ def measures_by(
             needed.update(DERIVED_MEASURES[m][0])
     if "revenue_yoy" in measures:
         needed.add("net_revenue")
+    if "return_rate" in measures:
+        needed.add("total_orders")
     aggs = [BASE_MEASURES[m]().alias(m) for m in BASE_MEASURES if m in needed]
     if aggs:
         out = lines.groupBy(*by).agg(*aggs)
@@ -227,11 +252,21 @@ def measures_by(
     if time_wanted:
         for t in timed:
             out = _merge(out, t, list(by), "full_outer")
+    if "return_rate" in measures:
+        returns, keys = _return_rows(star, list(by), filters)
+        if keys:
+            out = _merge(out, returns, keys, "left")
+        else:
+            # Returns are not split by any requested attribute: every group shares the total.
+            total = returns.agg(F.sum("_returns").alias("_returns"), F.lit(1).alias("_k"))
+            out = out.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k", "left").drop("_k")
     derived = {
         m: DERIVED_MEASURES[m][1](*[F.col(x) for x in DERIVED_MEASURES[m][0]]).cast("double")
         for m in measures
         if m in DERIVED_MEASURES
     }
+    if "return_rate" in measures:
+        derived["return_rate"] = C.safe_divide(F.coalesce(F.col("_returns"), F.lit(0)), F.col("total_orders")).cast("double")
     if "revenue_yoy" in measures:
         ly = F.col("revenue_ly")
         derived["revenue_yoy"] = (
