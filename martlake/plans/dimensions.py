@@ -21,10 +21,6 @@ CALENDAR_START = dt.date(2022, 1, 1)
 CALENDAR_END = dt.date(2030, 12, 31)
 
 
-def _empty(spark: SparkSession, table: str) -> DataFrame:
-    return spark.createDataFrame([], STAR_TABLES[table].schema)
-
-
 def dim_date(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> DataFrame:
     """One row per calendar day, with the ``yyyymmdd`` key and calendar parts.
 
@@ -177,9 +173,6 @@ def product_category_bridge(products: DataFrame, translation: DataFrame) -> Data
     ).select("product_id", "category_name", "category_name_english")
 
 
-HIERARCHY_SOURCES = ["campaign_start", "campaign_end", "product_launch", "customer_signup"]
-
-
 def date_hierarchy(spark: SparkSession, columns: dict[str, DataFrame]) -> DataFrame:
     """Whole-year calendars spanning each date column, for year → quarter → month → day drill-down.
 
@@ -208,7 +201,3 @@ def date_hierarchy(spark: SparkSession, columns: dict[str, DataFrame]) -> DataFr
         F.dayofmonth("full_date").alias("day"),
         C.month_label("full_date").alias("month_year"),
     )
-
-
-def empty_dimension(spark: SparkSession, table: str) -> DataFrame:
-    return _empty(spark, table)

@@ -155,7 +155,3 @@ def load_star(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> Sta
             star = build_star(spark, source_dir, location, fmt)
             _CACHE[key] = star
         return star
-
-
-def star_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    return dict(load_star(spark, source_dir).tables)
