@@ -43,6 +43,12 @@ def date_key(c: Column | str) -> Column:
     )
 
 
+def month_key(date_sk: Column | str = "date_sk") -> Column:
+    """``yyyymm`` of a ``yyyymmdd`` key; the undated key -1 stays -1."""
+    k = col_(date_sk)
+    return F.when(k == -1, F.lit(-1)).otherwise(F.floor(k / 100)).cast("int")
+
+
 def elapsed_days(start: Column | str, end: Column | str) -> Column:
     """Whole 24-hour periods from ``start`` to ``end``, rounded down; null if either is null."""
     micros = F.timestamp_diff("MICROSECOND", col_(start), col_(end))

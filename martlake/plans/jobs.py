@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martlake import session
+from martlake.functions import columns as C
 from martlake.operators.keys import dense_keys
 from martlake.plans import quality
 from martlake.plans.dimensions import PRODUCT_ATTRS
@@ -271,12 +272,6 @@ FACT_SORT = {
 }
 
 
-def month_key(date_sk: str = "date_sk") -> F.Column:
-    """yyyymm of a yyyymmdd key; -1 stays -1."""
-    k = F.col(date_sk)
-    return F.when(k == -1, F.lit(-1)).otherwise(F.floor(k / 100)).cast("int")
-
-
 def _checksum(df: DataFrame) -> DataFrame:
     """Order-independent fingerprint of a table's rows: count and sum of row hashes."""
     h = F.xxhash64(*[F.col(c) for c in sorted(df.columns)])
@@ -293,7 +288,7 @@ def fact_layout(star: dict[str, DataFrame], target: str, partitions: int | None
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     reports = []
     for name in FACTS:
-        df = star[name].withColumn("month_key", month_key())
+        df = star[name].withColumn("month_key", C.month_key())
         order = ["month_key", *FACT_SORT[name]]
         laid = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
         path = session.join(target, name)

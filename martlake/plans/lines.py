@@ -20,9 +20,18 @@ def calendar(star: Star) -> DataFrame:
 
 
 def dated_lines(star: Star, fact: str = "fact_sales") -> DataFrame:
-    """Fact rows whose date_sk is a calendar day, with full_date, year and month."""
+    """Fact rows whose date_sk is a calendar day, with full_date, year and month.
+
+    When the fact is stored by month, the join also matches the month key, so
+    a filter on the calendar (a page's year or date range) prunes whole month
+    partitions of the fact through dynamic partition pruning.
+    """
     cal = calendar(star).select("date_sk", "full_date", "year", "month")
-    return star[fact].join(cal, "date_sk", "inner")
+    stored = star.partitioned.get(fact)
+    if stored is None:
+        return star[fact].join(cal, "date_sk", "inner")
+    cal_months = cal.withColumn("month_key", (F.col("year") * 100 + F.col("month")).cast("int"))
+    return stored.join(cal_months, ["date_sk", "month_key"], "inner").drop("month_key")
 
 
 def product_categories(star: Star) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlake import session
+from martlake.functions import columns as C
 from martlake.plans import dimensions as D
 from martlake.plans import facts as FT
 from martlake.sources.raw import RAW_FEEDS, feed_path, read_feed
@@ -36,6 +37,9 @@ class Star:
     # Lookups derived from the star and written with it (for example the
     # product -> category bridge), so reports do not rebuild them per query.
     lookups: dict[str, DataFrame] = field(default_factory=dict)
+    # The facts as written: partitioned by month, with the ``month_key`` column,
+    # for readers that join on it so that date filters prune whole months.
+    partitioned: dict[str, DataFrame] = field(default_factory=dict)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
@@ -77,10 +81,17 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 
 def _write_all(plans: dict[str, Callable[[], DataFrame]], location: str, workers: int) -> dict[str, DataFrame]:
-    """Build and write independent tables concurrently (each is its own Spark job chain)."""
+    """Build and write independent tables concurrently (each is its own Spark job chain).
+
+    Facts are written partitioned by month (``month_key`` = yyyymm of date_sk,
+    -1 for undated rows).
+    """
 
     def run(name: str) -> DataFrame:
-        return write_table(conform(plans[name](), name), session.join(location, name))
+        table = conform(plans[name](), name)
+        if STAR_TABLES[name].is_fact:
+            return write_table(table.withColumn("month_key", C.month_key()), session.join(location, name), ["month_key"])
+        return write_table(table, session.join(location, name))
 
     with ThreadPoolExecutor(max_workers=workers) as pool:
         futures = {name: pool.submit(run, name) for name in plans}
@@ -131,7 +142,9 @@ def build_star(spark: SparkSession, source_dir: str, location: str, fmt: str = "
         "fact_payments": lambda: FT.fact_payments(raw, dims),
         "fact_shipping": lambda: FT.fact_shipping(wide),
     }
-    star.tables.update(_write_all(fact_plans, location, workers))
+    star.partitioned.update(_write_all(fact_plans, location, workers))
+    for name in FACTS:
+        star.tables[name] = star.partitioned[name].select(*STAR_TABLES[name].names)
     star.tables = {name: star.tables[name] for name in DIMENSIONS + FACTS}
     return star
 

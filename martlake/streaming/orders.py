@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martlake import session
+from martlake.functions import columns as C
 from martlake.plans import facts as FT
 from martlake.sources.schemas import RAW_FEEDS
 
@@ -101,11 +102,6 @@ def ingest_sales_stream(
     return sink
 
 
-def _month(date_sk: str = "date_sk"):
-    k = F.col(date_sk)
-    return F.when(k == -1, F.lit(-1)).otherwise(F.floor(k / 100)).cast("int")
-
-
 def _merge_batch(spark: SparkSession, target: str):
     order_days_dir = session.join(target, "order_days")
     daily_dir = session.join(target, "daily")
@@ -115,7 +111,7 @@ def _merge_batch(spark: SparkSession, target: str):
             batch.groupBy("date_sk", "order_id")
             .agg(F.sum("net_sales").alias("net_sales"), F.sum("profit").alias("profit"))
             .withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .withColumn("month_key", _month())
+            .withColumn("month_key", C.month_key())
         )
         # Months touched by this batch: at most one per calendar month, small enough to list.
         months = [r["month_key"] for r in parts.select("month_key").distinct().collect()]
