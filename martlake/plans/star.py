@@ -90,7 +90,11 @@ def _write_all(plans: dict[str, Callable[[], DataFrame]], location: str, workers
     def run(name: str) -> DataFrame:
         table = conform(plans[name](), name)
         if STAR_TABLES[name].is_fact:
-            return write_table(table.withColumn("month_key", C.month_key()), session.join(location, name), ["month_key"])
+            # Rebalance by month before the partitioned write: each task then holds few
+            # months (not every task a file in every month), and adaptive execution
+            # splits a month too large for one task.
+            by_month = table.withColumn("month_key", C.month_key()).hint("rebalance", "month_key")
+            return write_table(by_month, session.join(location, name), ["month_key"])
         return write_table(table, session.join(location, name))
 
     with ThreadPoolExecutor(max_workers=workers) as pool:
