@@ -98,6 +98,15 @@ def _attribute_frame(star: Star, source: str) -> tuple[str, DataFrame]:
     raise ValueError(source)
 
 
+def _with_attributes(star: Star, rows: DataFrame, sources: set[str]) -> DataFrame:
+    """Left-join the named attribute sources to fact rows (misses fall into the null group)."""
+    for source in sorted(sources):
+        key, frame = _attribute_frame(star, source)
+        attrs = [a for a in ATTRIBUTES if ATTRIBUTES[a][0] == source]
+        rows = rows.join(frame.select(key, *[F.col(ATTRIBUTES[a][1]).alias(a) for a in attrs]), key, "left")
+    return rows
+
+
 def _filter(attr: str, spec) -> Column:
     c = F.col(attr)
     if isinstance(spec, tuple):
@@ -181,12 +190,8 @@ def _time_measures(
 
 def _return_rows(star: Star, by: list[str], filters: dict) -> tuple[DataFrame, list[str]]:
     """Return rows per group of the attributes that filter the returns fact."""
-    rows = star["fact_returns"]
-    reach = [a for a in [*by, *filters] if ATTRIBUTES[a][0] in RETURN_SOURCES]
-    for source in sorted({ATTRIBUTES[a][0] for a in reach}):
-        key, frame = _attribute_frame(star, source)
-        attrs = [a for a in ATTRIBUTES if ATTRIBUTES[a][0] == source]
-        rows = rows.join(frame.select(key, *[F.col(ATTRIBUTES[a][1]).alias(a) for a in attrs]), key, "left")
+    reach = {ATTRIBUTES[a][0] for a in [*by, *filters] if ATTRIBUTES[a][0] in RETURN_SOURCES}
+    rows = _with_attributes(star, star["fact_returns"], reach)
     for attr, spec in filters.items():
         if ATTRIBUTES[attr][0] in RETURN_SOURCES:
             rows = rows.where(_filter(attr, spec))
@@ -215,20 +220,12 @@ def measures_by(
     if time_wanted:
         # Time measures replace the date filter with their own days, so they
         # start from lines carrying only the non-date attributes.
-        plain = lines
-        for source in sorted({ATTRIBUTES[a][0] for a in [*by, *filters] if a not in DATE_ATTRIBUTES}):
-            key, frame = _attribute_frame(star, source)
-            attrs = [a for a in ATTRIBUTES if ATTRIBUTES[a][0] == source]
-            plain = plain.join(frame.select(key, *[F.col(ATTRIBUTES[a][1]).alias(a) for a in attrs]), key, "left")
+        plain = _with_attributes(star, lines, {ATTRIBUTES[a][0] for a in [*by, *filters] if a not in DATE_ATTRIBUTES})
         timed = _time_measures(star, time_wanted, list(by), filters, plain)
     sources = {ATTRIBUTES[a][0] for a in [*by, *filters]}
     if "repeat_customers" in measures:
         sources.add("person")
-    for source in sorted(sources):
-        key, frame = _attribute_frame(star, source)
-        attrs = [a for a in ATTRIBUTES if ATTRIBUTES[a][0] == source]
-        renamed = frame.select(key, *[F.col(ATTRIBUTES[a][1]).alias(a) for a in attrs])
-        lines = lines.join(renamed, key, "left")
+    lines = _with_attributes(star, lines, sources)
     for attr, spec in filters.items():
         lines = lines.where(_filter(attr, spec))
 
