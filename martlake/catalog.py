@@ -20,7 +20,7 @@ from martlake.plans import measures as M
 from martlake.plans import quality as Q
 from martlake.plans import scorecards as SC
 from martlake.plans import summaries as R
-from martlake.plans.star import load_star, source_fingerprint
+from martlake.plans.star import etl_root, load_star, source_fingerprint
 from martlake.sources import sinks
 from martlake.sources.raw import read_feed
 from martlake.streaming import orders as S
@@ -50,7 +50,7 @@ def raw_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def star_schema_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the full ETL into its own folder and report the rows of each star table."""
-    return J.star_schema_build(spark, source_dir, _job_dir(spark, source_dir, "etl"))
+    return J.star_schema_build(spark, source_dir, etl_root(spark, source_dir))
 
 
 def warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:

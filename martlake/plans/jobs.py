@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,13 +101,16 @@ def _read_unconverted(spark: SparkSession, source_dir: str, name: str, fmt: str)
 def star_schema_build(spark: SparkSession, source_dir: str, target: str, fmt: str = "parquet") -> DataFrame:
     """The nightly ETL: feeds → ten dimensions (written first) → seven facts, plus report and CSV export.
 
-    Every table is overwritten in place under ``target``, so a rerun on the
-    same input reproduces the same tables.
+    Each run writes a new version folder under ``target`` and marks it
+    complete at the end; readers (reports in later applications) take the
+    newest complete version, so a rerun replaces the star as a whole and a
+    failed run is never read.  The same input gives the same tables.
     """
-    star = build_star(spark, source_dir, session.join(target, "tables"), fmt)
-    data_quality_report(star.tables, session.join(target, "reports"))
+    version = session.join(target, f"{sinks.VERSION_PREFIX}{time.time_ns():020d}")
+    star = build_star(spark, source_dir, session.join(version, "tables"), fmt)
+    data_quality_report(star.tables, session.join(version, "reports"))
     for name in STAR_TABLES:
-        sinks.export_csv(star[name], session.join(target, "csv", name))
+        sinks.export_csv(star[name], session.join(version, "csv", name))
     counts = [(name, star[name].count()) for name in STAR_TABLES]
     return _counts(spark, counts, "table_name")
 

@@ -150,9 +150,23 @@ def build_star(spark: SparkSession, source_dir: str, location: str, fmt: str = "
     for name in FACTS:
         star.tables[name] = star.partitioned[name].select(*STAR_TABLES[name].names)
     star.tables = {name: star.tables[name] for name in DIMENSIONS + FACTS}
+    session.write_text(spark, session.join(location, COMPLETE), source_fingerprint(spark, source_dir, fmt))
     return star
 
 
+def open_star(spark: SparkSession, source_dir: str, location: str, fmt: str = "parquet") -> Star:
+    """Open a star that a complete build wrote to ``location`` (nothing is rebuilt)."""
+    star = Star(spark, source_dir, location, read_sources(spark, source_dir, fmt))
+    for name in DIMENSIONS:
+        star.tables[name] = spark.read.parquet(session.join(location, name))
+    for name in FACTS:
+        star.partitioned[name] = spark.read.parquet(session.join(location, name))
+        star.tables[name] = star.partitioned[name].select(*STAR_TABLES[name].names)
+    star.lookups["product_categories"] = spark.read.parquet(session.join(location, "_product_categories"))
+    return star
+
+
+COMPLETE = "_STAR_COMPLETE"  # marker a build writes once every table is in place
 _CACHE: dict[tuple, Star] = {}
 _LOCK = threading.Lock()
 
@@ -162,13 +176,36 @@ def source_fingerprint(spark: SparkSession, source_dir: str, fmt: str = "parquet
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 
+def etl_root(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> str:
+    """Where the ETL job publishes star versions for these feeds and this code version."""
+    build = f"{source_fingerprint(spark, source_dir, fmt)}-{session.code_version()}"
+    return session.join(session.output_root(spark), "etl", build)
+
+
+def published_star(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> str | None:
+    """The newest complete star the ETL job published for these feeds, if any."""
+    root = etl_root(spark, source_dir, fmt)
+    for version in sorted(session.list_dirs(spark, root), reverse=True):
+        tables = session.join(root, version, "tables")
+        if session.exists(spark, session.join(tables, COMPLETE)):
+            return tables
+    return None
+
+
 def load_star(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> Star:
-    """The star for ``source_dir``: built once per application and unchanged feeds."""
+    """The star for ``source_dir``: the ETL's published star when there is one, else built once.
+
+    A built star is reused for the rest of the application while the feeds are
+    unchanged.
+    """
     key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), fmt, source_fingerprint(spark, source_dir, fmt))
     with _LOCK:
         star = _CACHE.get(key)
         if star is None:
-            location = session.fresh_dir(spark, "star")
-            star = build_star(spark, source_dir, location, fmt)
+            published = published_star(spark, source_dir, fmt)
+            if published is not None:
+                star = open_star(spark, source_dir, published, fmt)
+            else:
+                star = build_star(spark, source_dir, session.fresh_dir(spark, "star"), fmt)
             _CACHE[key] = star
         return star

@@ -228,3 +228,20 @@ def test_data_quality_report_writes_json(spark, sf001):
     assert sales["rows"] == star["fact_sales"].count()
     assert sales["columns"] == len(STAR_TABLES["fact_sales"].columns)
     assert sales["missing_values"]["customer_sk"] == star["fact_sales"].where(F.col("customer_sk").isNull()).count()
+
+
+def test_reports_reuse_the_published_etl_star(spark, odd, monkeypatch):
+    from martlake import catalog
+    from martlake.plans import star as S
+
+    report = {r["table_name"]: r["row_count"] for r in catalog.star_schema_build(spark, odd).collect()}
+    published = S.published_star(spark, odd)
+    assert published is not None and published.startswith(S.etl_root(spark, odd))
+    # A later application: nothing cached, so the published star is opened, not rebuilt.
+    monkeypatch.setattr(S, "_CACHE", {})
+    opened = S.load_star(spark, odd)
+    assert opened.location == published
+    for name, rows in report.items():
+        assert opened[name].count() == rows
+    assert opened["fact_sales"].columns == STAR_TABLES["fact_sales"].names
+    assert sorted(R.sales_monthly(opened).collect()) == sorted(R.sales_monthly(S.build_star(spark, odd, os.path.join(_scratch(), "s"))).collect())
