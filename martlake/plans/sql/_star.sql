@@ -68,8 +68,11 @@ lines AS (
            CAST(i.price * 20 AS DECIMAL(15,2)) AS gross_sales,
            CAST(i.price * 20 AS DECIMAL(15,2)) AS net_sales,
            CAST(i.price * 20 - dp.cost_price AS DECIMAL(15,2)) AS profit,
+           -- profit / net rounded half away from zero to 4 places, in exact integer cents
            CASE WHEN i.price = 0 OR dp.cost_price IS NULL THEN 0
-                ELSE round(CAST(i.price * 20 - dp.cost_price AS DOUBLE) / CAST(i.price * 20 AS DOUBLE), 4) END AS margin,
+                ELSE sign(i.price * 20 - dp.cost_price) * sign(i.price)
+                     * ((abs(CAST((i.price * 20 - dp.cost_price) * 100 AS HUGEINT)) * 20000 + abs(CAST(i.price * 2000 AS HUGEINT)))
+                        // (2 * abs(CAST(i.price * 2000 AS HUGEINT)))) / 10000.0 END AS margin,
            CAST(i.freight_value * 20 AS DECIMAL(10,2)) AS freight_cost,
            floor((epoch_us(o.delivered) - epoch_us(o.purchase)) / 86400000000) AS delivery_days,
            floor((epoch_us(o.estimated) - epoch_us(o.purchase)) / 86400000000) AS estimated_days,
