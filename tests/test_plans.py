@@ -34,3 +34,11 @@ def test_scan_prunes_columns(spark, sf001):
     for line in fact_scans:
         schema = line[line.index("ReadSchema"):]
         assert "profit" not in schema and "unit_price" not in schema
+
+
+def test_page_filter_prunes_fact_months(spark, sf001):
+    df = catalog.overview_kpis(spark, sf001)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "fact_sales" in line and "PartitionFilters" in line]
+    assert scans and all("dynamicpruningexpression(month_key" in line for line in scans), plan
