@@ -82,3 +82,13 @@ def test_total_row_is_recomputed(spark):
     rows = {(r["g"], r["is_total"]): r["orders"] for r in with_total(lines, ["g"], [F.count_distinct("order_id").alias("orders")]).collect()}
     # o1 spans two groups but counts once in the total; the null group stays a group of its own.
     assert rows == {("x", False): 1, ("y", False): 2, (None, False): 1, (None, True): 3}
+
+
+def test_slicers(spark):
+    from martlake.operators.reporting import slice_range, slice_values
+
+    df = spark.createDataFrame([("Delhi", 2024), ("delhi", 2025), (None, 2026), ("Delhi ", 2022)], "city string, year int")
+    assert [r["year"] for r in slice_values(df, "city", ["Delhi"]).collect()] == [2024]  # exact text, null never matches
+    assert sorted(r["year"] for r in slice_range(df, "year", hi=2025, hi_inclusive=True).collect()) == [2022, 2024, 2025]
+    assert sorted(r["year"] for r in slice_range(df, "year", 2024, 2026).collect()) == [2024, 2025]
+    assert df.count() == slice_range(df, "year").count()
