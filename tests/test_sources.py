@@ -63,3 +63,25 @@ def test_windows_1252_csv(spark):
         f.write("product_category_name,product_category_name_english\ncama_mesa_banho,Bed bath – table\nbebês,Babies\n".encode("cp1252"))
     rows = read_feed(spark, folder, "category_translation", fmt="csv", encoding="windows-1252").collect()
     assert [tuple(r) for r in rows] == [("cama_mesa_banho", "Bed bath – table"), ("bebês", "Babies")]
+
+
+def test_changed_feeds_give_a_new_star(spark, odd):
+    import shutil
+    import time
+
+    import pyarrow.parquet as pq
+
+    from martlake.plans.star import load_star
+
+    folder = tempfile.mkdtemp(prefix="feeds-")
+    for name in RAW_FEEDS:
+        shutil.copy(os.path.join(odd, f"{name}.parquet"), folder)
+    first = load_star(spark, folder)
+    lines = first["fact_sales"].count()
+    assert load_star(spark, folder) is first  # unchanged feeds: the same star
+    time.sleep(1.1)  # a visibly newer modification time
+    items = pq.read_table(os.path.join(folder, "order_items.parquet"))
+    pq.write_table(items.slice(0, items.num_rows // 2), os.path.join(folder, "order_items.parquet"))
+    second = load_star(spark, folder)
+    assert second is not first
+    assert second["fact_sales"].count() < lines
