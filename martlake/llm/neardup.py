@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,7 +29,10 @@ SIMILAR = 0.8
 BANDS, ROWS = 32, 6  # a pair of similarity 0.8 shares a band with probability 0.9999
 REGISTERS = BANDS * ROWS
 SMALL = 8  # in buckets of up to so many documents, all are compared with each other
-HUB_ROUNDS = 3
+HUB_ROUNDS = 2  # in larger ones, with one of them in each round; what is then apart is compared in blocks
+BLOCK_SHINGLES = 2_000_000  # in a block
+# Four standard deviations below the agreement of signatures at a similarity of 0.8.
+LEAST_AGREEMENT = SIMILAR - 4 * (SIMILAR * (1 - SIMILAR) / REGISTERS) ** 0.5
 _STEP, _PRIME = np.uint64(0x9E3779B97F4A7C15), np.uint64(0x100000001B3)
 
 
@@ -136,7 +140,7 @@ def overlap(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray])
 
 
 def _signed(docs: DataFrame) -> DataFrame:
-    """Each row's number, id, text hash, digest of its words, number of shingles, and band keys."""
+    """Each row's number, id, text hash, digest of its words, number of shingles, band keys, and signature in short."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -145,9 +149,11 @@ def _signed(docs: DataFrame) -> DataFrame:
             bags = [shingles(t) for t in texts]
             some = [i for i, bag in enumerate(bags) if len(bag[0])]
             keys: list[np.ndarray | None] = [None] * len(bags)
+            signed: list[bytes | None] = [None] * len(bags)
             if some:
-                for i, own in zip(some, band_keys(signatures([bags[i] for i in some])), strict=True):
-                    keys[i] = own
+                signature = signatures([bags[i] for i in some])
+                for i, own, registers in zip(some, band_keys(signature), signature.astype(np.uint8), strict=True):
+                    keys[i], signed[i] = own, registers.tobytes()
             yield pa.record_batch(
                 [
                     batch["row"],
@@ -156,15 +162,16 @@ def _signed(docs: DataFrame) -> DataFrame:
                     pa.array(digests, pa.binary()),
                     pa.array([int(w.sum()) for _, w in bags], pa.int64()),
                     pa.array(keys, pa.list_(pa.int64())),
+                    pa.array(signed, pa.binary()),
                 ],
-                names=["row", "doc_id", "text_hash", "digest", "total", "keys"],
+                names=["row", "doc_id", "text_hash", "digest", "total", "keys", "signature"],
             )
 
     texts = docs.select("doc_id", text_or_empty("text").alias("text")).select(
         F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text"
     )
     return texts.mapInArrow(
-        sign, "row long, doc_id long, text_hash long, digest binary, total long, keys array<long>"
+        sign, "row long, doc_id long, text_hash long, digest binary, total long, keys array<long>, signature binary"
     )
 
 
@@ -240,17 +247,17 @@ def near_copies(docs: DataFrame) -> DataFrame:
     links = stored(spark, _linked(pairs.unionByName(_to_hubs(many, 0)).distinct(), texts))
     groups = stored(spark, components(links))
     for round_ in range(1, HUB_ROUNDS + 1):
-        open_ = stored(spark, _still_apart(many, groups))
-        if open_.isEmpty():
+        apart = stored(spark, _still_apart(many, groups))
+        if apart.isEmpty():
             break
-        # The last round leaves out nothing: what is still apart is compared in full.
-        found = _linked(_to_hubs(open_, round_) if round_ < HUB_ROUNDS else _across(open_), texts)
+        last = round_ == HUB_ROUNDS
+        found = _linked_in_blocks(apart, rows, texts) if last else _linked(_to_hubs(apart, round_), texts)
         links = stored(spark, links.unionByName(found))
         groups = stored(spark, components(links))
 
     grouped = (
         rows.join(nodes, F.col("digest") == F.col("words"))
-        .drop("keys", "words", "digest")
+        .drop("keys", "words", "digest", "signature")
         .join(groups, "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
     )
@@ -286,17 +293,51 @@ def _still_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
     return placed.join(apart.select("bucket"), "bucket")
 
 
-def _across(members: DataFrame) -> DataFrame:
-    """All pairs of members of one bucket that are in different groups and close in size."""
-    other = members.select(
-        "bucket", F.col("node").alias("b"), F.col("total").alias("total_b"), F.col("component").alias("component_b")
+def _linked_in_blocks(members: DataFrame, rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """All links between members of one bucket that are in different groups.
+
+    A bucket is dealt into shards of bounded size, and each pair of shards is a
+    block.  In a block, signatures are compared all at once, and texts where
+    the signatures agree nearly as much as those of linked documents do.
+    """
+    shards = members.groupBy(F.col("bucket").alias("of")).agg(
+        F.ceil(F.sum("total") / BLOCK_SHINGLES).cast("int").alias("shards")
     )
-    pairs = members.join(other, "bucket").where(
-        (F.col("node") < F.col("b"))
-        & (F.col("component") != F.col("component_b"))
-        & _close_in_size("total", "total_b")
+    signed = rows.select(F.col("row").alias("node"), "keys", "signature")
+    dealt = (
+        members.join(shards, F.col("bucket") == F.col("of"))
+        .withColumn("shard", F.pmod(F.xxhash64("node"), "shards").cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+        .select("bucket", "node", "component", "total", "shard", F.least("shard", "other").alias("i"), F.greatest("shard", "other").alias("j"))
+        .join(signed, "node")
+        .join(texts, "node")
     )
-    return pairs.select(F.col("node").alias("a"), "b").distinct()
+
+    def compare(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
+        bucket, i, j = key
+        bags = dict[int, tuple[np.ndarray, np.ndarray]]()
+        text = dict(zip(block["node"], block["text"], strict=True))
+        registers = np.frombuffer(b"".join(block["signature"]), np.uint8).reshape(len(block), REGISTERS)
+        keys = np.stack(block["keys"].to_numpy())
+        node, component, total, shard = (block[c].to_numpy() for c in ("node", "component", "total", "shard"))
+        right = np.flatnonzero(shard == j)
+        found = []
+        for left in np.flatnonzero(shard == i):
+            ratio = total[left] / total[right]
+            other = right[(component[right] != component[left]) & (ratio >= SIMILAR) & (ratio <= 1 / SIMILAR)]
+            if i == j:
+                other = other[node[other] > node[left]]
+            agree = np.count_nonzero(registers[other] == registers[left], axis=1)
+            other = other[agree >= LEAST_AGREEMENT * REGISTERS]
+            # A pair that meets in several buckets is compared in the first.
+            other = other[keys[left][np.argmax(keys[other] == keys[left], axis=1)] == bucket] if len(other) else other
+            for k in (left, *other):
+                if node[k] not in bags and len(other):
+                    bags[node[k]] = shingles(text[node[k]])
+            found += [(node[left], node[k]) for k in other if overlap(bags[node[left]], bags[node[k]]) >= SIMILAR]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    return dealt.groupBy("bucket", "i", "j").applyInPandas(compare, "a long, b long")
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
