@@ -23,6 +23,7 @@ from martlake.plans import summaries as R
 from martlake.plans.star import etl_root, load_star, source_fingerprint
 from martlake.sources import sinks
 from martlake.sources.raw import read_feed
+from martlake.sources.schemas import STAR_TABLES
 from martlake.streaming import orders as S
 
 
@@ -40,6 +41,29 @@ def _job_dir(spark: SparkSession, source_dir: str, job: str) -> str:
     return session.join(session.output_root(spark), job, build)
 
 
+def _table_dir(spark: SparkSession, *names: str) -> str:
+    """The lasting place of published tables, whatever feeds they were made from."""
+    return session.join(session.output_root(spark), *names)
+
+
+def _source_id(spark: SparkSession, source_dir: str) -> str:
+    return f"{source_dir}:{source_fingerprint(spark, source_dir)}:{session.code_version()}"
+
+
+def _summary(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Replace one summary table and return it."""
+    path = sinks.publish(J.SUMMARIES[name](_star(spark, source_dir)), _table_dir(spark, "reporting", name))
+    return spark.read.parquet(path)
+
+
+def warehouse_table(spark: SparkSession, name: str) -> DataFrame:
+    """The current version of a published warehouse table, found by its name alone."""
+    table = sinks.read_current(spark, _table_dir(spark, "warehouse", name))
+    if table is None:
+        raise LookupError(f"no warehouse table {name!r} is published")
+    return table
+
+
 # ---- ingest, ETL and loads ---------------------------------------------------------
 
 
@@ -56,14 +80,23 @@ def star_schema_build(spark: SparkSession, source_dir: str) -> DataFrame:
 def warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the seventeen star tables into the warehouse folder (restartable, idempotent)."""
     star = _star(spark, source_dir)
-    target = _job_dir(spark, source_dir, "warehouse")
-    return J.warehouse_load(star.tables, target, source_fingerprint(spark, source_dir))
+    return J.warehouse_load(star.tables, _table_dir(spark, "warehouse"), _source_id(spark, source_dir))
+
+
+def semantic_model_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bring the warehouse up to date, then read every table of the dashboards' model by its name and count it."""
+    warehouse_load(spark, source_dir)
+    customer_mapping(spark, source_dir)
+    names = [*STAR_TABLES, "customer_mapping"]
+    return spark.createDataFrame(
+        [(name, warehouse_table(spark, name).count()) for name in names], "table_name string, row_count long"
+    )
 
 
 def reporting_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace the thirteen reporting summary tables and report their row counts."""
     star = _star(spark, source_dir)
-    return J.reporting_refresh(star, _job_dir(spark, source_dir, "reporting"))
+    return J.reporting_refresh(star, _table_dir(spark, "reporting"))
 
 
 def product_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -100,12 +133,20 @@ def warehouse_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.warehouse_validation(_star(spark, source_dir).tables)
 
 
+def _stream_source(spark: SparkSession, source_dir: str, feed: str) -> S.StreamSource:
+    """A feed as a stream: all part files of its folder, or its single file."""
+    name = f"{feed}.parquet"
+    if session.is_dir(spark, session.join(source_dir, name)):
+        return S.StreamSource(session.join(source_dir, name))
+    return S.StreamSource(source_dir, name)
+
+
 def _stream_sales(spark: SparkSession, source_dir: str) -> str:
     star = _star(spark, source_dir)
     return S.ingest_sales_stream(
         spark,
-        S.StreamSource(source_dir, "shop_orders.parquet"),
-        S.StreamSource(source_dir, "order_items.parquet"),
+        _stream_source(spark, source_dir, "shop_orders"),
+        _stream_source(spark, source_dir, "order_items"),
         star.raw,
         star.tables,
         _job_dir(spark, source_dir, "order_stream"),
@@ -190,7 +231,7 @@ def date_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_mapping(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each customer account mapped to the person behind it, written as its own table."""
     mapping = D.customer_mapping(_feed(spark, source_dir, "customers"))
-    path = sinks.publish(mapping, _job_dir(spark, source_dir, "customer_mapping"))
+    path = sinks.publish(mapping, _table_dir(spark, "warehouse", "customer_mapping"))
     return spark.read.parquet(path)
 
 
@@ -310,67 +351,67 @@ def inventory_risk(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders, revenue and profit per calendar day."""
-    return R.sales_daily(_star(spark, source_dir))
+    return _summary(spark, source_dir, "sales_daily")
 
 
 def sales_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders, revenue and profit per calendar month."""
-    return R.sales_monthly(_star(spark, source_dir))
+    return _summary(spark, source_dir, "sales_monthly")
 
 
 def sales_yearly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders and revenue per calendar year."""
-    return R.sales_yearly(_star(spark, source_dir))
+    return _summary(spark, source_dir, "sales_yearly")
 
 
 def top_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Units and revenue for every sold product."""
-    return R.top_products(_star(spark, source_dir))
+    return _summary(spark, source_dir, "top_products")
 
 
 def customer_ltv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Purchases and lifetime revenue per customer with loyalty tier."""
-    return R.customer_ltv(_star(spark, source_dir))
+    return _summary(spark, source_dir, "customer_ltv")
 
 
 def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly new versus returning customers."""
-    return R.customer_retention(_star(spark, source_dir))
+    return _summary(spark, source_dir, "customer_retention")
 
 
 def region_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders and revenue per seller state."""
-    return R.region_sales(_star(spark, source_dir))
+    return _summary(spark, source_dir, "region_sales")
 
 
 def inventory_health(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest-snapshot stock rows with a low-stock flag below 10 units."""
-    return R.inventory_health(_star(spark, source_dir))
+    return _summary(spark, source_dir, "inventory_health")
 
 
 def shipping_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Average delivery days and late deliveries per carrier."""
-    return R.shipping_performance(_star(spark, source_dir))
+    return _summary(spark, source_dir, "shipping_performance")
 
 
 def marketing_roi(spark: SparkSession, source_dir: str) -> DataFrame:
     """Spend, revenue and return on ad spend per campaign."""
-    return R.marketing_roi(_star(spark, source_dir))
+    return _summary(spark, source_dir, "marketing_roi")
 
 
 def category_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue per product collection."""
-    return R.category_sales(_star(spark, source_dir))
+    return _summary(spark, source_dir, "category_sales")
 
 
 def return_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Returned lines and refunds per product."""
-    return R.return_analysis(_star(spark, source_dir))
+    return _summary(spark, source_dir, "return_analysis")
 
 
 def cohort_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Retained customers by first-purchase cohort and months since."""
-    return R.cohort_analysis(_star(spark, source_dir))
+    return _summary(spark, source_dir, "cohort_analysis")
 
 
 def cohort_analysis_every_month(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -93,9 +93,12 @@ def age_group(clamped_age: Column | str) -> Column:
 
 
 def safe_divide(n: Column, d: Column, alt: Column | None = None) -> Column:
-    """``n / d``; ``alt`` (default null) when ``d`` is null or zero."""
+    """``n / d`` in double precision; ``alt`` (default null) when ``d`` is null or zero.
+
+    Dividing wide decimals would keep only six decimal places.
+    """
     alt = F.lit(None) if alt is None else alt
-    return F.when(d.isNull() | (d == 0), alt).otherwise(F.try_divide(n, d))
+    return F.when(d.isNull() | (d == 0), alt).otherwise(F.try_divide(n.cast("double"), d.cast("double")))
 
 
 def distinct_with_null(c: Column | str) -> Column:

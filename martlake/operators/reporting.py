@@ -45,11 +45,16 @@ def with_total(df: DataFrame, keys: list[str], measures: list[Column]) -> DataFr
     """Rows per key combination plus one total row recomputed over all rows, flagged ``is_total``.
 
     Grouping sets compute both levels in one aggregation; distinct counts in
-    the total are recomputed, not summed.
+    the total are recomputed, not summed.  Without any row, only the total row is left.
     """
     g = df.groupingSets([keys, []], *keys).agg(*measures, F.grouping_id().alias("_gid"))
     rest = [c for c in g.columns if c not in keys and c != "_gid"]
-    return g.select(*keys, (F.col("_gid") != 0).alias("is_total"), *rest)
+    rows = g.select(*keys, (F.col("_gid") != 0).alias("is_total"), *rest)
+    # Grouping sets give no total over no rows, an aggregation without keys does.
+    total = df.where(F.lit(False)).agg(*measures)
+    nothing = [F.lit(None).cast(g.schema[k].dataType).alias(k) for k in keys]
+    total = total.select(*nothing, F.lit(True).alias("is_total"), *rest)
+    return rows.unionByName(total.join(rows.where("is_total").select("is_total"), "is_total", "left_anti"))
 
 
 def sort_by(df: DataFrame, desc: list[str] = (), asc: list[str] = ()) -> DataFrame:

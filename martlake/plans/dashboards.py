@@ -97,11 +97,7 @@ def overview_revenue_yoy(star: Star) -> DataFrame:
     ly = prior_year_revenue(star, selected, ["month"])
     j = cur.join(ly, "month", "full_outer")
     c = F.coalesce(F.col("_cur"), F.lit(0))
-    yoy = (
-        F.when(F.col("revenue_ly").isNull() | (F.col("revenue_ly") == 0), F.lit(None))
-        .otherwise(F.try_divide(c - F.col("revenue_ly"), F.col("revenue_ly")))
-        .cast("double")
-    )
+    yoy = C.safe_divide(c - F.col("revenue_ly"), F.col("revenue_ly")).cast("double")
     out = j.select("month", "gross_revenue", yoy.alias("revenue_yoy"))
     return sort_by(
         out.where(F.col("gross_revenue").isNotNull() | F.col("revenue_yoy").isNotNull()),

@@ -120,8 +120,9 @@ def units_sold(products: DataFrame, items: DataFrame) -> DataFrame:
 def rollforward_columns(
     closing: Column, sold: Column, damaged: Column, received: Column
 ) -> tuple[Column, Column]:
-    """Opening stock and restated receipts that make the ledger balance."""
-    opening = F.greatest(F.lit(0), closing + sold + damaged - received)
+    """Opening stock and restated receipts that make the ledger balance; null without a closing stock."""
+    before = closing + sold + damaged - received
+    opening = F.when(before.isNotNull(), F.greatest(F.lit(0), before))
     restated = closing + sold + damaged - opening
     return opening.cast("int"), restated.cast("int")
 

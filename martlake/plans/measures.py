@@ -117,10 +117,7 @@ def revenue_vs_prior_year(star: Star) -> DataFrame:
         "month",
         F.col("rev").alias("net_revenue"),
         "revenue_ly",
-        F.when(F.col("revenue_ly").isNull() | (F.col("revenue_ly") == 0), F.lit(None))
-        .otherwise(F.try_divide(cur - F.col("revenue_ly"), F.col("revenue_ly")))
-        .cast("double")
-        .alias("revenue_yoy"),
+        C.safe_divide(cur - F.col("revenue_ly"), F.col("revenue_ly")).cast("double").alias("revenue_yoy"),
     )
 
 

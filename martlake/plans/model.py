@@ -266,10 +266,6 @@ def measures_by(
         derived["return_rate"] = C.safe_divide(F.coalesce(F.col("_returns"), F.lit(0)), F.col("total_orders")).cast("double")
     if "revenue_yoy" in measures:
         ly = F.col("revenue_ly")
-        derived["revenue_yoy"] = (
-            F.when(ly.isNull() | (ly == 0), F.lit(None))
-            .otherwise(F.try_divide(F.coalesce(F.col("net_revenue"), F.lit(0)) - ly, ly))
-            .cast("double")
-        )
+        derived["revenue_yoy"] = C.safe_divide(F.coalesce(F.col("net_revenue"), F.lit(0)) - ly, ly).cast("double")
     cols = [F.col(b) for b in by] + [derived[m].alias(m) if m in derived else F.col(m) for m in measures]
     return out.select(*cols)

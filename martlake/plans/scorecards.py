@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from martlake.functions import columns as C
 from martlake.plans.facts import seller_keys
 from martlake.plans.lines import calendar, product_categories
 from martlake.plans.star import Star
@@ -100,9 +101,7 @@ def category_margin_trend(star: Star) -> DataFrame:
         "category",
         "net_revenue",
         "gross_profit",
-        F.when(F.col("net_revenue") != 0, F.try_divide(F.col("gross_profit"), F.col("net_revenue")))
-        .cast("double")
-        .alias("margin"),
+        C.safe_divide(F.col("gross_profit"), F.col("net_revenue")).cast("double").alias("margin"),
     )
 
 

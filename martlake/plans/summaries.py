@@ -202,7 +202,7 @@ def shipping_performance(star: Star) -> DataFrame:
     """Mean delivery days (exact, rounded half-up to 2 places) and late deliveries per carrier."""
     return star["fact_shipping"].groupBy("carrier").agg(
         F.round(
-            F.try_divide(F.sum("actual_days").cast(T.DecimalType(38, 0)), F.count("actual_days")), 2
+            F.try_divide(F.sum("actual_days").cast(T.DecimalType(20, 0)), F.count("actual_days")), 2
         ).cast(T.DecimalType(12, 2)).alias("avg_delivery_days"),
         F.count_if(F.col("late_delivery")).alias("late_deliveries"),
     )
@@ -217,7 +217,7 @@ def marketing_roi(star: Star) -> DataFrame:
         "campaign_sk",
         "spend",
         "revenue",
-        F.when(F.col("spend") > 0, F.round(F.try_divide(F.col("revenue"), F.col("spend")), 2))
+        F.when(F.col("spend") > 0, F.round(F.try_divide(F.col("revenue").cast(T.DecimalType(20, 2)), F.col("spend").cast(T.DecimalType(20, 2))), 2))
         .otherwise(F.lit(0))
         .cast(T.DecimalType(12, 2))
         .alias("roas"),

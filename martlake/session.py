@@ -85,6 +85,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = _fs(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty if it does not exist)."""
     fs, hpath, _ = _fs(spark, path)
@@ -94,13 +99,19 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def file_fingerprint(spark: SparkSession, path: str) -> str:
-    """Length and modification time of a file or folder tree, to detect changed input."""
+    """A hash of the names, sizes and times of all files under ``path``, to detect changed input.
+
+    Folders' own times are left out, as object stores don't keep them.
+    """
     fs, hpath, _ = _fs(spark, path)
     if not fs.exists(hpath):
         return "absent"
-    summary = fs.getContentSummary(hpath)
-    status = fs.getFileStatus(hpath)
-    return f"{summary.getLength()}:{summary.getFileCount()}:{status.getModificationTime()}"
+    files = fs.listFiles(hpath, True)
+    seen = []
+    while files.hasNext():
+        status = files.next()
+        seen.append(f"{status.getPath()}:{status.getLen()}:{status.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(seen)).encode()).hexdigest()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -90,3 +90,23 @@ def test_slicers(spark):
     assert sorted(r["year"] for r in slice_range(df, "year", hi=2025, hi_inclusive=True).collect()) == [2022, 2024, 2025]
     assert sorted(r["year"] for r in slice_range(df, "year", 2024, 2026).collect()) == [2024, 2025]
     assert df.count() == slice_range(df, "year").count()
+
+
+def test_ratios_keep_double_precision(spark):
+    df = spark.sql("SELECT CAST(20117.98 AS DECIMAL(38,2)) n, CAST(100000.00 AS DECIMAL(38,2)) d")
+    assert df.select(C.safe_divide(F.col("n"), F.col("d"))).first()[0] == 20117.98 / 100000
+
+
+def test_total_row_without_any_line(spark):
+    lines = spark.createDataFrame([("a", 1)], "g string, n int")
+    measures = [F.count("*").alias("lines"), F.sum("n").alias("total")]
+    assert [tuple(r) for r in with_total(lines.where("n > 5"), ["g"], measures).collect()] == [(None, True, 0, None)]
+    assert sorted(map(tuple, with_total(lines, ["g"], measures).collect()), key=str) == [("a", False, 1, 1), (None, True, 1, 1)]
+
+
+def test_no_opening_stock_without_closing_stock(spark):
+    from martlake.plans.erp import rollforward_columns
+
+    df = spark.createDataFrame([(None, 1, 1, 1), (5, 1, 0, 9), (5, 1, 0, 2)], "c int, s int, d int, r int")
+    got = df.select(*rollforward_columns(*(F.col(c) for c in "csdr"))).collect()
+    assert [tuple(r) for r in got] == [(None, None), (0, 6), (4, 2)]

@@ -245,3 +245,16 @@ def test_reports_reuse_the_published_etl_star(spark, odd, monkeypatch):
         assert opened[name].count() == rows
     assert opened["fact_sales"].columns == STAR_TABLES["fact_sales"].names
     assert sorted(R.sales_monthly(opened).collect()) == sorted(R.sales_monthly(S.build_star(spark, odd, os.path.join(_scratch(), "s"))).collect())
+
+
+def test_tables_are_found_by_name_alone(spark, odd):
+    import pytest
+
+    from martlake import catalog
+
+    counts = {r.table_name: r.row_count for r in catalog.semantic_model_refresh(spark, odd).collect()}
+    assert len(counts) == 18
+    assert counts["fact_sales"] == catalog.fact_sales(spark, odd).count()
+    assert catalog.warehouse_table(spark, "customer_mapping").count() == counts["customer_mapping"]
+    with pytest.raises(LookupError):
+        catalog.warehouse_table(spark, "no_such_table")

@@ -3,6 +3,8 @@
 import pytest
 
 from martlake import catalog
+from martlake.plans.star import load_star
+from martlake.plans.summaries import sales_yearly
 
 REPORTS = [
     "executive_daily", "customer_profile_value", "product_performance", "inventory_risk", "sales_daily",
@@ -27,7 +29,7 @@ def test_no_python_in_plan(spark, sf001, name):
 
 
 def test_scan_prunes_columns(spark, sf001):
-    df = catalog.sales_yearly(spark, sf001)
+    df = sales_yearly(load_star(spark, sf001))
     plan = df._jdf.queryExecution().executedPlan().toString()
     fact_scans = [line for line in plan.splitlines() if "fact_sales" in line and "ReadSchema" in line]
     assert fact_scans, plan

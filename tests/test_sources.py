@@ -49,7 +49,7 @@ def test_star_without_products_or_category_names(spark, odd):
     folder = tempfile.mkdtemp(prefix="feeds-")
     for name in RAW_FEEDS:
         if name not in ("products", "category_translation"):
-            shutil.copy(os.path.join(odd, f"{name}.parquet"), folder)
+            shutil.copyfile(os.path.join(odd, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
     star = build_star(spark, folder, os.path.join(tempfile.mkdtemp(prefix="star-"), "star"))
     assert star["dim_product"].count() == 0
     assert [tuple(r) for r in star["dim_category"].collect()] == [(1, "general", "General")]
@@ -75,7 +75,7 @@ def test_changed_feeds_give_a_new_star(spark, odd):
 
     folder = tempfile.mkdtemp(prefix="feeds-")
     for name in RAW_FEEDS:
-        shutil.copy(os.path.join(odd, f"{name}.parquet"), folder)
+        shutil.copyfile(os.path.join(odd, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
     first = load_star(spark, folder)
     lines = first["fact_sales"].count()
     assert load_star(spark, folder) is first  # unchanged feeds: the same star

@@ -100,3 +100,13 @@ def test_daily_revenue_is_replay_safe(spark, stream_setup):
     assert sorted(d2.collect()) == first
     whole = sales_daily(st["star"])
     assert len(first) <= whole.count()
+
+
+def test_feeds_stored_as_folders_are_streamed_whole(spark, odd, tmp_path):
+    from martlake import catalog
+    from martlake.sources.schemas import RAW_FEEDS
+
+    for name in RAW_FEEDS:
+        spark.read.parquet(f"{odd}/{name}.parquet").repartition(2).write.parquet(str(tmp_path / f"{name}.parquet"))
+    streamed = catalog.order_stream_ingest(spark, str(tmp_path))
+    assert streamed.count() == catalog.fact_sales(spark, str(tmp_path)).count() > 0
