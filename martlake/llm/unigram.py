@@ -215,7 +215,7 @@ class Unigram:
             known.clear()
         # A run of spaces stays with the word after it, less the one that precedes every word.
         words = [
-            [] if not t else t.split(" ") if "  " not in t else [w[1:] for w in _SPACED.findall(" " + t)]
+            [] if not t else [w[1:] for w in _SPACED.findall(" " + t)] if "  " in t or t[0] == " " else t.split(" ")
             for t in texts
         ]
         if unseen := set().union(*words).difference(known):
