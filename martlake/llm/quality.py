@@ -198,7 +198,8 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED)
 
     texts = docs.select("doc_id", text_or_empty("text").alias("text"))
     matched = texts.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled")).select("label", "text")
-    rows = matched.limit(2 * max_labelled).mapInArrow(pool, "label double, pooled array<float>").toArrow()
+    # Ids may be repeated, so the number of rows is bounded too, after the texts are reduced to vectors.
+    rows = matched.mapInArrow(pool, "label double, pooled array<float>").limit(2 * max_labelled).toArrow()
     features = np.array(rows["pooled"].to_pylist(), np.float64).reshape(rows.num_rows, 2 * SIZE)
     fit(model, features, rows["label"].to_numpy())
     return model
