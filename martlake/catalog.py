@@ -17,6 +17,7 @@ from martlake.plans import dimensions as D
 from martlake.plans import erp as E
 from martlake.plans import jobs as J
 from martlake.plans import measures as M
+from martlake.plans import persons as P
 from martlake.plans import quality as Q
 from martlake.plans import scorecards as SC
 from martlake.plans import summaries as R
@@ -106,6 +107,12 @@ def product_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     return J.product_upsert(star["dim_product"], changes, _job_dir(spark, source_dir, "dim_product_versions"))
 
 
+def product_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each product's master data, published as a table of its own."""
+    products, changes = (_feed(spark, source_dir, name) for name in ("products", "product_changes"))
+    return J.product_history(products, changes, _table_dir(spark, "warehouse", "product_history"))
+
+
 def data_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Null profile of the seventeen star tables, also written as a timestamped JSON report."""
     star = _star(spark, source_dir)
@@ -540,6 +547,39 @@ def slicer_domains(spark: SparkSession, source_dir: str) -> DataFrame:
     return B.slicer_domains(_star(spark, source_dir))
 
 
+def dashboard_slices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headline figures of each page for every choice of its list slicers, alone and combined."""
+    return B.dashboard_slices(_star(spark, source_dir))
+
+
+# ---- persons ---------------------------------------------------------------------------
+
+
+def person_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """New and returning persons per month."""
+    return P.person_retention(_star(spark, source_dir))
+
+
+def person_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Persons of each first-purchase month who buy again so many months later."""
+    return P.person_cohorts(_star(spark, source_dir))
+
+
+def customer_repeat_rate_by_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each first-purchase month's persons who order again within 90 days."""
+    return P.repeat_rate_by_cohort(_star(spark, source_dir))
+
+
+def acquisition_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Marketing spend per month for each person who bought for the first time."""
+    return P.acquisition_cost(_star(spark, source_dir))
+
+
+def customer_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recency, frequency and revenue scores of every person."""
+    return P.customer_rfm(_star(spark, source_dir))
+
+
 # ---- checks ----------------------------------------------------------------------------
 
 
@@ -586,3 +626,22 @@ def category_margin_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 def delivery_promise_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delivered lines and the share delivered by the estimate per month, carrier and method."""
     return SC.delivery_promise_accuracy(_star(spark, source_dir))
+
+
+def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each order's lines cost against what was paid for it."""
+    return SC.payment_reconciliation(
+        *(_feed(spark, source_dir, name) for name in ("shop_orders", "order_items", "order_payments"))
+    )
+
+
+def seller_review_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean review score per seller, reached through the reviewed orders' lines."""
+    return SC.seller_review_scores(
+        *(_feed(spark, source_dir, name) for name in ("order_reviews", "shop_orders", "order_items"))
+    )
+
+
+def inventory_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stock-out rate and inventory turnover per warehouse and snapshot date."""
+    return SC.inventory_kpis(_feed(spark, source_dir, "inventory_snapshots"), _feed(spark, source_dir, "products"))

@@ -15,6 +15,7 @@ any other.  Top-N filters keep ties.
 from __future__ import annotations
 
 import datetime as dt
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -320,6 +321,60 @@ def customer_segment_gender(star: Star) -> DataFrame:
 
 # ---- slicers -------------------------------------------------------------------------------
 
+# The list slicers of the pages, in the order in which ``selected`` names them.
+SLICERS = ["city", "segment", "supplier", "category"]
+
+
+def _sliced(page: str, orders: DataFrame, slicers: list[str]) -> DataFrame:
+    """One page's headline figures for every choice of every subset of its slicers."""
+    subsets = [list(c) for n in range(len(slicers) + 1) for c in combinations(slicers, n)]
+    figures = orders.groupingSets(subsets, *slicers).agg(
+        _money("net_sales").alias("net_revenue"),
+        _money("profit").alias("gross_profit"),
+        _orders().alias("total_orders"),
+        F.sum("quantity").cast("long").alias("total_units"),
+        C.distinct_with_null("customer_sk").cast("long").alias("customers"),
+        # grouping() tells a slicer that isn't selected from the choice of lines without a value.
+        F.concat_ws(",", *[F.when(F.grouping(s) == 0, F.lit(s)) for s in slicers]).alias("selected"),
+    )
+    return figures.select(
+        F.lit(page).alias("page"),
+        "selected",
+        *[F.col(s) if s in slicers else F.lit(None).cast("string").alias(s) for s in SLICERS],
+        "net_revenue",
+        "gross_profit",
+        "total_orders",
+        "total_units",
+        "customers",
+    )
+
+
+def dashboard_slices(star: Star) -> DataFrame:
+    """Headline figures of each page for every choice its list slicers allow, alone and combined.
+
+    Lines are summed per order and product, or per order, before the slicers'
+    attributes are joined and the subsets multiply the rows.
+    """
+
+    def summed(lines: DataFrame, *keys: str) -> DataFrame:
+        return lines.groupBy("order_id", "customer_sk", *keys).agg(
+            *[F.sum(c).alias(c) for c in ("net_sales", "profit", "quantity")]
+        )
+
+    def by_customer(lines: DataFrame) -> DataFrame:
+        return with_customer(summed(lines), star, ["city", "customer_segment"]).withColumnRenamed(
+            "customer_segment", "segment"
+        )
+
+    suppliers = star["dim_product"].select("product_sk", "supplier")
+    products = with_category(summed(sales_page_lines(star), "product_sk"), star).join(suppliers, "product_sk", "left")
+    return (
+        _sliced("overview", by_customer(overview_lines(star)), ["city"])
+        .unionByName(_sliced("sales", products.withColumnRenamed("category_name_english", "category"), ["supplier", "category"]))
+        .unionByName(_sliced("customer", by_customer(star["fact_sales"]), ["city", "segment"]))
+    )
+
+
 
 def slicer_domains(star: Star) -> DataFrame:
     """The values each list slicer offers (null included) and the bounds of each range slicer."""

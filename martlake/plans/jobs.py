@@ -226,6 +226,36 @@ def product_upsert(dim_product: DataFrame, changes: DataFrame, target: str) -> D
     return spark.read.parquet(path)
 
 
+def product_versions(products: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of each product's master data: its catalog row, then one per change.
+
+    Rows are numbered in one global order by product and change, so a product
+    with very many changes is spread over tasks; a version's successor is then
+    the row with the next number.
+    """
+    six = ["sku", "brand", "collection", "cost_price", "mrp", "product_status"]
+    catalog = products.select("product_id", *six)
+    changed = changes.distinct().select("product_id", *six, "change_seq", F.col("changed_at").alias("valid_from"))
+    rows = catalog.unionByName(changed, allowMissingColumns=True)
+    numbered = dense_keys(rows, "_n", ["product_id", F.col("change_seq").asc_nulls_first()])
+    first = numbered.groupBy("product_id").agg(F.min("_n").alias("_first"), F.max("_n").alias("_last"))
+    following = numbered.select((F.col("_n") - 1).alias("_n"), F.col("valid_from").alias("_next"))
+    last = F.col("_n") == F.col("_last")
+    return numbered.join(following, "_n", "left").join(first, "product_id").select(
+        "product_id",
+        (F.col("_n") - F.col("_first") + 1).cast("int").alias("version"),
+        *six,
+        "valid_from",
+        F.when(~last, F.col("_next")).alias("valid_to"),
+        last.alias("is_current"),
+    )
+
+
+def product_history(products: DataFrame, changes: DataFrame, target: str) -> DataFrame:
+    """Publish the product versions; they follow from the feeds alone, so a repeated feed adds none."""
+    return products.sparkSession.read.parquet(sinks.publish(product_versions(products, changes), target))
+
+
 # ---- cleaning and layout ---------------------------------------------------------
 
 
@@ -235,7 +265,8 @@ def clean_and_reconcile(
     """Drop exact repeated rows of every feed, fill missing product categories, and reconcile counts.
 
     Each feed's distinct rows are computed once and written; the counts are
-    then read from what was written, so no feed is de-duplicated twice.
+    then read from what was written, so no feed is de-duplicated twice.  The
+    report is written beside the cleaned tables.
     """
     rows = []
     for name in RAW_FEEDS:
@@ -261,7 +292,8 @@ def clean_and_reconcile(
         [T.StructField("table_name", T.StringType())]
         + [T.StructField(c, T.LongType()) for c in ("raw_rows", "cleaned_rows", "removed_rows", "filled_values")]
     )
-    return spark.createDataFrame(rows, schema)
+    report = spark.createDataFrame(rows, schema)
+    return spark.read.parquet(sinks.publish(report, session.join(target, "reconciliation")))
 
 
 # Sort order of each fact inside its month partitions.

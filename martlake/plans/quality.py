@@ -87,9 +87,8 @@ def profile_document(profile: DataFrame) -> DataFrame:
 def key_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """Null, duplicate and conflicting declared keys of the raw feeds (geolocation has none).
 
-    One chain per table: identical rows are collapsed (their count kept), the
-    variants are grouped by key, and one final aggregation derives all four
-    figures, so each table is scanned once.
+    Each table is grouped by its key once.  A key's rows are all identical just
+    when the smallest and the largest of them are.
     """
     frames = []
     for name, feed in RAW_FEEDS.items():
@@ -97,10 +96,9 @@ def key_violations(tables: dict[str, DataFrame]) -> DataFrame:
             continue
         df = tables[name]
         key = list(feed.key)
-        variants = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-        per_key = variants.groupBy(*key).agg(
-            F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_variants")
-        )
+        row = F.struct(*[c for c in df.columns if c not in key])
+        differs = F.lit(False) if len(df.columns) == len(key) else ~F.min(row).eqNullSafe(F.max(row))
+        per_key = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows"), differs.alias("_differs"))
         null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
         dup = ~null_key & (F.col("_rows") > 1)
         frames.append(
@@ -108,7 +106,7 @@ def key_violations(tables: dict[str, DataFrame]) -> DataFrame:
                 F.sum(F.when(null_key, F.col("_rows")).otherwise(0)).alias("null_key_rows"),
                 F.count_if(dup).alias("duplicate_keys"),
                 F.sum(F.when(dup, F.col("_rows") - 1).otherwise(0)).alias("extra_rows"),
-                F.count_if(dup & (F.col("_variants") > 1)).alias("conflicting_keys"),
+                F.count_if(dup & F.col("_differs")).alias("conflicting_keys"),
             ).select(
                 F.lit(name).alias("table_name"),
                 F.lit(",".join(key)).alias("key_columns"),

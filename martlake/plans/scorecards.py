@@ -1,16 +1,18 @@
-"""Marketplace scorecards over the star: sellers, payment mix and review scores.
+"""Marketplace scorecards: sellers, payments, review scores and stock.
 
-Like the summaries, each aggregates the fact by its keys first and joins only
-the per-key rows to the dimensions it labels them with.
+Like the summaries, each aggregates the fact (or the feed, where the star leaves
+rows out that count here) by its keys first and joins only the per-key rows to
+what it labels them with.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martlake.functions import columns as C
+from martlake.plans.erp import stock_rollforward
 from martlake.plans.facts import seller_keys
 from martlake.plans.lines import calendar, product_categories
 from martlake.plans.star import Star
@@ -127,3 +129,75 @@ def delivery_promise_accuracy(star: Star) -> DataFrame:
         .cast("double")
         .alias("on_time_share"),
     )
+
+
+def payment_reconciliation(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per order found in any of the feeds: what its lines cost, what was paid, and the difference.
+
+    Each feed is reduced to one row per order first; those rows are stacked and
+    grouped once more, so orders missing from a feed need no outer joins.
+    """
+
+    def money(amount: Column) -> Column:
+        return C.convert_currency(F.sum(amount)).cast(D38_2)
+
+    lines = items.distinct().groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("line_count"), money(F.col("price") + F.col("freight_value")).alias("charged")
+    )
+    paid = payments.distinct().groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("payment_count"), money(F.col("payment_value")).alias("paid")
+    )
+    stacked = (
+        orders.select("order_id", "order_status")
+        .unionByName(lines, allowMissingColumns=True)
+        .unionByName(paid, allowMissingColumns=True)
+    )
+    per_order = stacked.groupBy("order_id").agg(
+        F.max("order_status").alias("order_status"),
+        *[F.coalesce(F.max(c), F.lit(0)).cast("long").alias(c) for c in ("line_count", "payment_count")],
+        *[F.coalesce(F.max(c), F.lit(0)).cast(D38_2).alias(c) for c in ("charged", "paid")],
+    )
+    return per_order.withColumn("difference", (F.col("paid") - F.col("charged")).cast(D38_2))
+
+
+def seller_review_scores(reviews: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Mean review score per seller over the reviewed orders that hold the seller's lines.
+
+    A review counts once per seller of its order; ``shared_reviews`` are those
+    whose order also has another seller's lines.
+    """
+    per_order = (
+        reviews.distinct()
+        .join(orders.select("order_id"), "order_id", "left_semi")
+        .groupBy("order_id")
+        .agg(F.count(F.lit(1)).alias("_reviews"), F.sum("review_score").alias("_score"))
+    )
+    sellers = items.groupBy("order_id", "seller_id").agg(F.lit(1).alias("_one"))
+    shared = items.groupBy("order_id").agg((F.min("seller_id") != F.max("seller_id")).alias("_shared"))
+    tied = per_order.join(shared, "order_id").join(sellers, "order_id")
+    return tied.groupBy("seller_id").agg(
+        F.sum("_reviews").alias("reviews"),
+        C.safe_divide(F.sum("_score"), F.sum("_reviews")).alias("mean_score"),
+        F.sum(F.when(F.col("_shared"), F.col("_reviews")).otherwise(0)).alias("shared_reviews"),
+    )
+
+
+def inventory_kpis(inventory: DataFrame, products: DataFrame) -> DataFrame:
+    """Stock-out rate and inventory turnover per warehouse and snapshot date.
+
+    Turnover is the cost of goods sold over the mean of opening and closing
+    stock value, both summed over the rows whose closing stock and cost are known.
+    """
+    snapshots = inventory.distinct().select("inventory_id", "warehouse_id", "snapshot_date", "product_id")
+    rows = stock_rollforward(inventory).join(snapshots, "inventory_id").join(
+        products.select("product_id", "cost_price"), "product_id", "left"
+    )
+    closing = F.col("closing_stock")
+    valued = closing.isNotNull() & F.col("cost_price").isNotNull()
+    sold = F.sum(F.when(valued, F.col("sold_stock") * F.col("cost_price")))
+    held = F.sum(F.when(valued, (F.col("opening_stock") + closing) * F.col("cost_price")))
+    return rows.groupBy("warehouse_id", "snapshot_date").agg(
+        F.count(F.lit(1)).alias("stock_rows"),
+        C.safe_divide(F.count_if(closing == 0), F.count(closing)).alias("stock_out_rate"),
+        C.safe_divide(sold * 2, held).alias("inventory_turnover"),
+    )

@@ -3,7 +3,7 @@
 Each feed is read with its declared schema (no inference): columns are cast to
 the declared types, text is left byte for byte, NaN in double columns becomes
 null, and a missing optional feed becomes an empty table of the full schema.
-A missing required feed fails the job.
+A missing required feed, or a file without one of the declared columns, fails the job.
 """
 
 from __future__ import annotations
@@ -28,18 +28,64 @@ def feed_path(root: str, name: str, fmt: str = "parquet") -> str:
     return session.join(root, f"{name}.{fmt}")
 
 
-def _conform(df: DataFrame, schema: T.StructType) -> list[Column]:
-    present = set(df.columns)
-    cols = []
-    for f in schema.fields:
-        if f.name in present:
-            c = F.col(f.name)
-            if isinstance(f.dataType, T.DoubleType):
-                c = F.nanvl(c.cast(T.DoubleType()), F.lit(None).cast(T.DoubleType()))
-            cols.append(c.cast(f.dataType).alias(f.name))
-        else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return cols
+class MissingColumnError(ValueError):
+    """A file lacks columns that its schema declares."""
+
+
+def _require_columns(df: DataFrame, schema: T.StructType, path: str) -> None:
+    missing = [f.name for f in schema.fields if f.name not in df.columns]
+    if missing:
+        raise MissingColumnError(f"{path} has no column {', '.join(missing)}")
+
+
+def _typed(field: T.StructField, tolerant: bool) -> Column:
+    """A column in its declared type, NaN as null.  A value that doesn't fit is null if ``tolerant``, else an error."""
+    c = F.col(field.name)
+    c = c.try_cast(field.dataType) if tolerant else c.cast(field.dataType)
+    if isinstance(field.dataType, T.DoubleType):
+        c = F.nanvl(c, F.lit(None).cast(T.DoubleType()))
+    return c.alias(field.name)
+
+
+def read_csv_text(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    null: str = "",
+    encoding: str = "UTF-8",
+    line_breaks: bool = True,
+) -> DataFrame:
+    """The declared columns of a headered CSV file, found by name and still as text.
+
+    ``null`` is the text that means null.  Files whose cells hold no
+    ``line_breaks`` can be split over many tasks.
+    """
+    if encoding.lower().replace("_", "-") not in STANDARD_CHARSETS:
+        # Spark 4 accepts other Java charsets (such as windows-1252) only behind this switch.
+        spark.conf.set("spark.sql.legacy.javaCharsets", "true")
+    raw = (
+        spark.read.option("header", True)
+        .option("multiLine", line_breaks)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("nullValue", null)
+        .option("encoding", encoding)
+        .csv(path)
+    )
+    _require_columns(raw, schema, path)
+    return raw
+
+
+def load_typed_csv(
+    spark: SparkSession, path: str, schema: T.StructType, null: str = "", encoding: str = "UTF-8"
+) -> DataFrame:
+    """A CSV file in declared types, with ``bad_cells``: how many of a row's cells didn't fit and became null."""
+    raw = read_csv_text(spark, path, schema, null, encoding)
+    bad = F.lit(0)
+    for field in schema.fields:
+        bad = bad + (F.col(field.name).isNotNull() & F.col(field.name).try_cast(field.dataType).isNull()).cast("int")
+    return raw.select(*[_typed(f, tolerant=True) for f in schema.fields], bad.alias("bad_cells"))
 
 
 def read_feed(
@@ -71,24 +117,12 @@ def read_feed(
         raise MissingFeedError(f"required feed {name} not found at {path}")
     if fmt == "parquet":
         raw = spark.read.parquet(path)
+        _require_columns(raw, feed.schema, path)
     elif fmt == "csv":
-        if encoding.lower().replace("_", "-") not in STANDARD_CHARSETS:
-            # Spark 4 accepts other Java charsets (such as windows-1252) only behind this switch.
-            spark.conf.set("spark.sql.legacy.javaCharsets", "true")
-        raw = (
-            spark.read.option("header", True)
-            .option("multiLine", True)
-            .option("escape", '"')
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .option("nullValue", csv_null)
-            .option("encoding", encoding)
-            .schema(T.StructType([T.StructField(f.name, T.StringType()) for f in feed.schema.fields]))
-            .csv(path)
-        )
+        raw = read_csv_text(spark, path, feed.schema, csv_null, encoding, feed.line_breaks)
     else:
         raise ValueError(f"unsupported format {fmt}")
-    cols = _conform(raw, feed.schema)
+    cols = [_typed(f, tolerant=fmt == "csv") for f in feed.schema.fields]
     if keep_order:
         if fmt == "parquet":
             cols += [

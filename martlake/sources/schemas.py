@@ -29,12 +29,13 @@ def _struct(*cols: tuple[str, T.DataType]) -> T.StructType:
 
 @dataclass(frozen=True)
 class Feed:
-    """A raw feed: its file base name, schema, declared key and whether it is optional."""
+    """A raw feed: its file base name, schema, declared key, whether it is optional and whether its text has line breaks."""
 
     name: str
     schema: T.StructType
     key: tuple[str, ...] = ()
     optional: bool = False
+    line_breaks: bool = False
 
 
 RAW_FEEDS: dict[str, Feed] = {
@@ -74,6 +75,7 @@ RAW_FEEDS: dict[str, Feed] = {
                 ("review_creation_date", TS), ("review_answer_timestamp", TS),
             ),
             ("review_id", "order_id"),
+            line_breaks=True,
         ),
         Feed(
             "customers",

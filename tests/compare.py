@@ -24,12 +24,10 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
-    if isinstance(v, Decimal):
-        return float(v)
     if isinstance(v, bool):
         return v
     if isinstance(v, int):
-        return float(v)
+        return Decimal(v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):
@@ -38,14 +36,14 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, "" if x is None else (f"{x:.6g}" if isinstance(x, float) else str(x))) for x in row)
+    return tuple((x is None, "" if x is None else (f"{float(x):.6g}" if isinstance(x, (float, Decimal)) else str(x))) for x in row)
 
 
 def _close(a, b, rel: float) -> bool:
     if a is None or b is None:
         return a is None and b is None
-    if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-6)
+    if isinstance(a, float) or isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel)
     return a == b
 
 

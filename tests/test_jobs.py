@@ -258,3 +258,34 @@ def test_tables_are_found_by_name_alone(spark, odd):
     assert catalog.warehouse_table(spark, "customer_mapping").count() == counts["customer_mapping"]
     with pytest.raises(LookupError):
         catalog.warehouse_table(spark, "no_such_table")
+
+
+def test_product_history_keeps_every_version_once(spark):
+    day = dt.datetime(2024, 2, 1)
+    later = dt.datetime(2024, 3, 1)
+    products = spark.createDataFrame(
+        [("p1", "S1", "B1", "C1", Decimal("10.00"), Decimal("20.00"), "Active")],
+        "product_id string, sku string, brand string, collection string, cost_price decimal(10,2), mrp decimal(10,2), "
+        "product_status string",
+    )
+    first = (3, "p1", "S1", None, "C1", Decimal("9.00"), Decimal("20.00"), "Active", day)
+    changes = _changes(
+        spark, [first, first, (7, "p1", "S1", "B1", "C1", None, None, "Active", later), (5, "p2", "S2", None, None, None, None, "New", day)]
+    )
+    target = _scratch()
+    for _ in range(2):  # the same feed again adds nothing
+        rows = J.product_history(products, changes, target).orderBy("product_id", "version").collect()
+        assert [(r["product_id"], r["version"], r["brand"], r["valid_from"], r["valid_to"], r["is_current"]) for r in rows] == [
+            ("p1", 1, "B1", None, day, False),
+            ("p1", 2, None, day, later, False),
+            ("p1", 3, "B1", later, None, True),
+            ("p2", 1, None, day, None, True),
+        ]
+
+
+def test_reconciliation_report_is_written(spark, odd):
+    target = _scratch()
+    report = J.clean_and_reconcile(spark, odd, target)
+    written = sinks.read_current(spark, os.path.join(target, "reconciliation"))
+    assert sorted(map(tuple, written.collect())) == sorted(map(tuple, report.collect()))
+    assert written.count() == len(RAW_FEEDS)

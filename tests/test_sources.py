@@ -3,9 +3,11 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from martlake.sources.raw import read_feed
+from martlake.sources.raw import MissingColumnError, load_typed_csv, read_feed
 from martlake.sources.schemas import RAW_FEEDS
 from martlake.sources.sinks import CSV_NULL, export_csv
 
@@ -85,3 +87,29 @@ def test_changed_feeds_give_a_new_star(spark, odd):
     second = load_star(spark, folder)
     assert second is not first
     assert second["fact_sales"].count() < lines
+
+
+def _csv(text: str) -> str:
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "typed.csv")
+    with open(path, "w") as f:
+        f.write(text)
+    return path
+
+
+SIZES = T.StructType([T.StructField("id", T.StringType()), T.StructField("weight", T.IntegerType()), T.StructField("height", T.IntegerType())])
+
+
+def test_an_unreadable_cell_costs_only_itself(spark):
+    # Weights with a unit and numbers beyond the type are made up as bad cells for the test.
+    path = _csv('height,id,weight\n3,a,10\n4,b,1200 g\n99999999999,"c\n, d",x\n,,\n5,e,\n')
+    rows = {tuple(r) for r in load_typed_csv(spark, path, SIZES).collect()}
+    assert rows == {("a", 10, 3, 0), ("b", None, 4, 1), ("c\n, d", None, None, 2), (None, None, None, 0), ("e", None, 5, 0)}
+
+
+def test_a_missing_column_fails(spark):
+    with pytest.raises(MissingColumnError, match="weight"):
+        load_typed_csv(spark, _csv("id,height\na,1\n"), SIZES)
+    folder = tempfile.mkdtemp(prefix="feeds-")
+    spark.createDataFrame([("a",)], "seller_id string").write.parquet(os.path.join(folder, "sellers.parquet"))
+    with pytest.raises(MissingColumnError, match="seller_city"):
+        read_feed(spark, folder, "sellers")
