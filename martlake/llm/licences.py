@@ -1,7 +1,7 @@
 """Recognise licences in documents by the order of their known sentences.
 
-Lines and sentences are normalised to lower-case words and looked up among the
-sentences of a licence table.  What remains of a document is a short sequence
+Known sentences are found however their lines are wrapped, normalised to
+lower-case words and looked up in a licence table.  What remains of a document is a short sequence
 of sentence identifiers; a licence is found where the identifiers of one of
 its rules follow each other in that sequence.
 """
@@ -16,43 +16,112 @@ from pyspark.sql import functions as F
 
 from martlake.llm.common import read_table, text_or_empty
 
-# Licence identifiers with the sentences that grant them, in order.
+def _gnu(licence: str, name: str, version: str, date: str) -> dict[str, list[list[str]]]:
+    """The sentences of file headers, of the licence text and of short notices of a GNU licence."""
+    redistribute = f"... under the terms of the {name} as published by the Free Software Foundation"
+    return {
+        licence: [
+            [f"{redistribute}, either version {version} of the License ..."],
+            [f"{redistribute}, version {version} ..."],
+            [f"... under the terms of the {name} version {version} as published by the Free Software Foundation ..."],
+            [f"{name} Version {version}, {date} ..."],
+            [f"This work is licensed under the {name}, version {version}"],
+            [f"Licensed under the {name}, version {version}"],
+            *([f"SPDX-License-Identifier: {licence}{kind}"] for kind in ("", "-only", "-or-later", "+")),
+        ]
+    }
+
+
+def _creative_commons(terms: str, name: str) -> dict[str, list[list[str]]]:
+    """The sentences of notices and of the licence text of a Creative Commons licence."""
+    return {
+        f"CC-{terms}-4.0": [
+            [f"Licensed under CC {terms} 4.0"],
+            [f"This work is licensed under CC {terms} 4.0"],
+            [f"This work is licensed under a Creative Commons {name} 4.0 International License"],
+            [f"This work is licensed under the Creative Commons {name} 4.0 International License"],
+            [f"Creative Commons {name} 4.0 International Public License"],
+            [f"SPDX-License-Identifier: CC-{terms}-4.0"],
+        ]
+    }
+
+
+# Licence identifiers with the sentences that grant them, in order.  A sentence may be wrapped over lines.  Where the
+# table has "..." before or after it, the text may have other words there.  BSD stands for all its numbers of clauses.
 RULES: dict[str, list[list[str]]] = {
     "Apache-2.0": [
         ["Licensed under the Apache License, Version 2.0"],
+        ['Licensed under the Apache License, Version 2.0 (the "License") ...', "You may obtain a copy of the License at ..."],
+        ["Apache License Version 2.0, January 2004 ..."],
         ["SPDX-License-Identifier: Apache-2.0"],
-        [
-            'Licensed under the Apache License, Version 2.0 (the "License");'
-            " you may not use this file except in compliance with the License",
-            "You may obtain a copy of the License at",
-        ],
     ],
     "MIT": [
         ["Released under the MIT License"],
         ["Licensed under the MIT License"],
+        [
+            "... Permission is hereby granted, free of charge, to any person obtaining a copy of this software ...",
+            "The above copyright notice and this permission notice shall be included in all copies ...",
+        ],
         ["SPDX-License-Identifier: MIT"],
+    ],
+    "BSD": [
+        ["Released under the BSD License"],
+        ["Licensed under the BSD License"],
+        [
+            "... Redistribution and use in source and binary forms, with or without modification, are permitted ...",
+            "... Redistributions of source code must retain the above copyright notice ...",
+            "... Redistributions in binary form must reproduce the above copyright notice ...",
+        ],
+        ["SPDX-License-Identifier: BSD-2-Clause"],
+        ["SPDX-License-Identifier: BSD-3-Clause"],
+    ],
+    "ISC": [
+        ["Released under the ISC License"],
+        ["Licensed under the ISC License"],
+        [
+            "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted ...",
+            "... provided that the above copyright notice and this permission notice appear in all copies",
+        ],
         [
-            "Permission is hereby granted, free of charge, to any person obtaining a copy",
-            "The above copyright notice and this permission notice shall be included in all copies",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted ...",
+            "... provided that the above copyright notice and this permission notice appear in all copies",
         ],
+        ["SPDX-License-Identifier: ISC"],
     ],
-    "GPL-3.0": [
-        ["This work is licensed under the GNU General Public License, version 3"],
-        ["Licensed under the GNU General Public License, version 3"],
-        ["SPDX-License-Identifier: GPL-3.0-only"],
+    "MPL-1.1": [
+        ["The contents of this file are subject to the Mozilla Public License Version 1.1 ..."],
+        ["Mozilla Public License Version 1.1"],
+        ["SPDX-License-Identifier: MPL-1.1"],
     ],
-    "CC-BY-NC-4.0": [
-        ["Licensed under CC BY-NC 4.0"],
-        ["This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
-        ["SPDX-License-Identifier: CC-BY-NC-4.0"],
+    "MPL-2.0": [
+        ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
+        ["Licensed under the Mozilla Public License, version 2.0"],
+        ["Mozilla Public License Version 2.0"],
+        ["SPDX-License-Identifier: MPL-2.0"],
     ],
-    "CC-BY-4.0": [
-        ["Licensed under CC BY 4.0"],
-        ["This work is licensed under a Creative Commons Attribution 4.0 International License"],
+    **_gnu("GPL-2.0", "GNU General Public License", "2", "June 1991"),
+    **_gnu("GPL-3.0", "GNU General Public License", "3", "29 June 2007"),
+    **_gnu("LGPL-2.1", "GNU Lesser General Public License", "2.1", "February 1999"),
+    **_gnu("LGPL-3.0", "GNU Lesser General Public License", "3", "29 June 2007"),
+    **_gnu("AGPL-3.0", "GNU Affero General Public License", "3", "19 November 2007"),
+    "CC0-1.0": [
+        ["Licensed under CC0 1.0"],
+        ["... has waived all copyright and related or neighboring rights to ..."],
+        ["... CC0 1.0 Universal"],
+        ["SPDX-License-Identifier: CC0-1.0"],
     ],
+    **_creative_commons("BY", "Attribution"),
+    **_creative_commons("BY-SA", "Attribution-ShareAlike"),
+    **_creative_commons("BY-ND", "Attribution-NoDerivatives"),
+    **_creative_commons("BY-NC", "Attribution-NonCommercial"),
+    **_creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    **_creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
     "all-rights-reserved": [["All rights reserved"]],
 }
-SENTENCE_END = r"\r?\n|(?<=[.!?;:])\s+(?=[\p{L}\"(])"
+BETWEEN = r"[^\p{L}\p{N}]"
+# A sentence begins a line or follows another one or an item's number; it ends where a line or sentence does.
+BEFORE = r"(?:(?m:^)|[.!?;:]\s)[^\p{L}\p{N}\n]{0,40}+"
+AFTER = r"(?=[^\p{L}\p{N}\n]{0,40}(?:(?m:$)|[.!?;:]\s))"
 
 
 def normalised_sentence(sentence: Column) -> Column:
@@ -61,8 +130,18 @@ def normalised_sentence(sentence: Column) -> Column:
     return F.trim(F.regexp_replace(words, " +", " "))
 
 
-def _sentences(text: Column) -> Column:
-    return F.split(text, SENTENCE_END)
+def sentence_pattern(sentences: list[str]) -> str:
+    """A regular expression whose first group is any of ``sentences``, with any line breaks and marks between the words."""
+    whole, begun = {}, set()
+    for sentence in sentences:
+        words = re.findall(r"\d+(?:\.\d+)+|[^\W_]+", sentence)
+        pattern = f"{BETWEEN}++".join(map(re.escape, words))
+        whole[pattern + (r"(?![\p{L}\p{N}]|\.\d)" if sentence.endswith("...") else AFTER)] = len(words)
+        if sentence.startswith("..."):
+            begun.add(pattern)
+    anywhere = rf"|(?<![\p{{L}}\p{{N}}])(?={'|'.join(sorted(begun))})" if begun else ""
+    # Of sentences that begin alike, the longest is tried first.
+    return f"(?iu)(?:{BEFORE}{anywhere})({'|'.join(sorted(whole, key=lambda p: (-whole[p], p)))})"
 
 
 def sentence_table(spark: SparkSession, rules: dict[str, list[list[str]]]) -> DataFrame:
@@ -74,12 +153,8 @@ def sentence_table(spark: SparkSession, rules: dict[str, list[list[str]]]) -> Da
         for at, text in enumerate(rule)
     ]
     given = spark.createDataFrame(rows, "licence string, rule string, at int, text string")
-    parts = (
-        given.select("licence", "rule", "at", F.posexplode(_sentences(F.col("text"))).alias("part", "text"))
-        .withColumn("sentence", normalised_sentence(F.col("text")))
-        .where("sentence != ''")
-    )
-    ordered = F.sort_array(F.collect_list(F.struct("at", "part", "sentence")))["sentence"]
+    parts = given.withColumn("sentence", normalised_sentence(F.col("text"))).where("sentence != ''")
+    ordered = F.sort_array(F.collect_list(F.struct("at", "sentence")))["sentence"]
     orders = parts.groupBy("licence", "rule").agg(ordered.alias("order"))
     begun = orders.select(
         F.col("order")[0].alias("sentence"),
@@ -120,17 +195,18 @@ def find_licences(docs: DataFrame, rules: dict[str, list[list[str]]] = RULES) ->
     """
     # The table is as small as ``rules``, so it is read here and sent to every task.
     known = sentence_table(docs.sparkSession, rules)
-    # A known sentence holds its longest word, so texts without any of these words need no splitting.
+    # A known sentence holds its longest word, so texts without any of these words need no search.
     longest = {max(re.findall(r"[^\W\d_]+", row.sentence) or [""], key=len) for row in known.select("sentence").collect()}
 
+    pattern = sentence_pattern([sentence for own in rules.values() for rule in own for sentence in rule])
+
     def may_hold_one(text: Column) -> Column:
         return functools.reduce(Column.__or__, (F.contains(F.lower(text), F.lit(w)) for w in sorted(longest)), F.lit(False))
 
     found = (
         docs.select("doc_id", F.monotonically_increasing_id().alias("row"), text_or_empty("text").alias("text"))
         .where(may_hold_one(F.col("text")))
-        .select("doc_id", "row", F.posexplode(_sentences(F.col("text"))).alias("at", "said"))
-        .where(may_hold_one(F.col("said")))
+        .select("doc_id", "row", F.posexplode(F.regexp_extract_all("text", F.lit(pattern), F.lit(1))).alias("at", "said"))
         .withColumn("sentence", normalised_sentence(F.col("said")))
         .join(F.broadcast(known), "sentence")
     )

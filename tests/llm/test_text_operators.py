@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from martlake.llm import htmltext, packing, quality, unigram
+from martlake.llm import htmltext, licences, packing, quality, unigram
 from martlake.llm.quotes import conversations
 from martlake.llm.wordids import word_ids
 
@@ -124,3 +124,40 @@ def test_replies_are_ordered_and_lose_their_quotes(spark):
     assert got["box", 2].text == "Monday is fine." and got["box", 3].text == "See you then."
     assert got["box", 3].quotes == 2 and got["other", 2].depth == 0 and got[None, None].text == ""
     assert conversations(mails.limit(0)).count() == 0
+
+
+MIT = """MIT License
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright
+   notice, this list of conditions and the following disclaimer."""
+GPL = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version."""
+
+
+def test_original_licence_texts_are_found_wrapped_and_unwrapped(spark):
+    texts = {
+        "MIT": MIT, "BSD": BSD, "GPL-3.0": GPL, "GPL-2.0": GPL.replace(": you", "; you").replace(", either version 3", "; either version 2"),
+        "LGPL-2.1": GPL.replace("General", "Lesser General").replace("version 3", "version 2.1"),
+        "AGPL-3.0": GPL.replace("General", "Affero General"), "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
+        "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy",
+        "ISC": "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby"
+        " granted, provided that the above\ncopyright notice and this permission notice appear in all copies.",
+        "CC0-1.0": "To the extent possible under law, the author has waived all copyright\nand related or neighboring rights to this.",
+    }
+    rows = [(name + end, text.replace("\n", end)) for name, text in texts.items() for end in ("\n", "\r\n", " ")]
+    rows += [("none", "They said that it was released under the MIT License by someone."), ("none", None)]
+    found = licences.find_licences(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert sorted((r.doc_id, r.licence, r.times) for r in found) == sorted(
+        (name + end, name, 1) for name in texts for end in ("\n", "\r\n", " ")
+    )
