@@ -1,15 +1,15 @@
 """Turn mail-style messages that quote each other into reply-ordered chats without quotes.
 
-Each message is split into its own lines and the lines it quotes, by nesting
-level.  Normalised lines are hashed; a quoted line is looked up among the own
-lines of the same mailbox, and the message that most lines of the outermost
-quote come from is the one replied to.  Following replies up to the first
-message gives each conversation.
+Each message is split into its own lines and the passages it quotes, by nesting
+level.  Passages are hashed, and each quoted one is looked up among what earlier
+messages of the same mailbox say; the latest message that holds the outermost
+known quote is the one replied to.  Following replies up to the first message
+gives each conversation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlake.llm.common import stored, text_or_empty
@@ -17,6 +17,7 @@ from martlake.llm.common import stored, text_or_empty
 MARKS = r"^((?: {0,3}>)+) ?"
 # The line above a quote that names its sender.
 ATTRIBUTION = r"^(On .+ wrote|Am .+ schrieb .+|Le .+ a écrit|El .+ escribió) ?:$"
+PASSAGES = "array<struct<whole: boolean, hash: bigint>>"
 
 
 def quote_level(line: Column) -> Column:
@@ -24,9 +25,50 @@ def quote_level(line: Column) -> Column:
     return F.length(F.regexp_replace(F.regexp_extract(line, MARKS, 1), " ", ""))
 
 
-def line_hash(line: Column) -> Column:
-    """Hash of a line without quote marks, case and differences in white space."""
-    return F.xxhash64(F.trim(F.regexp_replace(F.lower(F.regexp_replace(line, MARKS, "")), r"\s+", " ")))
+def passages(lines: Column) -> Column:
+    """Hashes of ``lines`` as a whole, of each line, and of each line with the next one, as an array.
+
+    Quote marks, case, empty lines, differences in white space and the lines that name a sender don't count.
+    """
+    plain = F.transform(lines, lambda x: F.trim(F.regexp_replace(F.regexp_replace(x["line"], MARKS, ""), r"\s+", " ")))
+    plain = F.transform(F.filter(plain, lambda x: (x != "") & ~x.rlike(ATTRIBUTION)), F.lower)
+    pairs = F.zip_with(plain, F.slice(plain, 2, F.greatest(F.size(plain), F.lit(0))), lambda x, y: F.concat(x, F.lit("\n"), y))
+    part = lambda x: F.struct(F.lit(False).alias("whole"), F.xxhash64(x).alias("hash"))
+    whole = F.struct(F.lit(True).alias("whole"), F.xxhash64(F.array_join(plain, "\n")).alias("hash"))
+    parts = F.transform(F.concat(plain, F.filter(pairs, lambda x: x.isNotNull())), part)
+    return F.when(F.size(parts) > 0, F.array_distinct(F.concat(F.array(whole), parts))).otherwise(F.array().cast(PASSAGES))
+
+
+def latest_sources(said: DataFrame, quoted: DataFrame) -> DataFrame:
+    """``quoted`` with the latest earlier message of the mailbox that said the same, as ``source``, where there is one.
+
+    Both are sorted together by mailbox, passage and time, so that no pairs are
+    made and a passage that very many messages hold is spread over many tasks.
+    """
+    key = ["mailbox", "whole", "hash"]
+    both = said.withColumn("level", F.lit(0)).unionByName(quoted)
+    ordered = both.repartitionByRange(*key, "sent", "message", "level").withColumn("block", F.spark_partition_id())
+    ordered = stored(said.sparkSession, ordered)
+    source = F.when(F.col("level") == 0, F.struct("sent", "message"))
+    # A message's own lines come after its quotes, so it is never its own source.
+    before = Window.partitionBy("block", *key).orderBy("sent", "message", F.col("level") == 0).rowsBetween(Window.unboundedPreceding, -1)
+    # Only passages at the edge of a block are in several blocks: fewer than there are blocks.
+    last = ordered.groupBy(*key, "block").agg(F.max(source).alias("last"))
+    edges = (
+        last.groupBy(*(F.col(k).alias(f"edge_{k}") for k in key))
+        .agg(F.min("block").alias("first"), F.max("block").alias("end"), F.collect_list(F.struct("block", "last")).alias("blocks"))
+        .where("first < end")
+        .drop("first", "end")
+    )
+    earlier = F.array_max(F.transform(F.filter("blocks", lambda x: (x["block"] < F.col("block")) & x["last"].isNotNull()), lambda x: x["last"]))
+    same = [F.col(k).eqNullSafe(F.col(f"edge_{k}")) for k in key]
+    return (
+        ordered.withColumn("source", F.last(source, ignorenulls=True).over(before))
+        .where("level > 0")
+        .join(F.broadcast(edges), same, "left")
+        .select("message", "level", "whole", F.coalesce("source", earlier).alias("source"))
+        .where("source is not null")
+    )
 
 
 def reply_links(messages: DataFrame) -> DataFrame:
@@ -34,15 +76,17 @@ def reply_links(messages: DataFrame) -> DataFrame:
 
     ``messages`` needs ``mailbox``, ``sent`` (anything with an order),
     ``role`` and ``text``; other columns are ignored.  Only earlier messages of
-    the same mailbox are replied to.  Of equal lines the earliest counts; of
-    messages with equally many matching lines, the latest.  Null and empty texts
-    are messages that quote nothing, and repeated rows are messages of their own.
+    the same mailbox are replied to.  The outermost quote that an earlier
+    message holds counts: the latest message that says all of it, or else the
+    one that most of its lines come from.  Null and empty texts are messages
+    that quote nothing, and repeated rows are messages of their own.
     """
     spark = messages.sparkSession
     lines = F.transform(
         F.split(text_or_empty("text"), r"\r?\n"), lambda x: F.struct(quote_level(x).alias("level"), x.alias("line"))
     )
     own = F.filter("lines", lambda x: (x["level"] == 0) & ~F.trim(x["line"]).rlike(ATTRIBUTION))
+    levels = F.array_distinct(F.filter(F.transform("lines", lambda x: x["level"]), lambda x: x > 0))
     rows = stored(
         spark,
         messages.select("mailbox", "sent", "role", F.monotonically_increasing_id().alias("message"), lines.alias("lines")).select(
@@ -52,24 +96,27 @@ def reply_links(messages: DataFrame) -> DataFrame:
             "role",
             F.trim(F.array_join(F.transform(own, lambda x: x["line"]), "\n")).alias("text"),
             F.coalesce(F.array_max(F.transform("lines", lambda x: x["level"])), F.lit(0)).alias("quotes"),
-            F.transform(F.filter("lines", lambda x: x["level"] == 1), lambda x: line_hash(x["line"])).alias("quoted"),
+            passages(own).alias("said"),
+            F.transform(
+                levels,
+                lambda level: F.struct(
+                    level.alias("level"), passages(F.filter("lines", lambda x: x["level"] == level)).alias("passages")
+                ),
+            ).alias("quoted"),
         ),
     )
-    said = rows.select("mailbox", "sent", "message", F.explode(F.split("text", "\n")).alias("line")).where(F.trim("line") != "")
-    first = (
-        said.groupBy(F.col("mailbox").alias("in_mailbox"), line_hash(F.col("line")).alias("said"))
-        .agg(F.min(F.struct("sent", "message")).alias("source"))
+    said = rows.select("mailbox", "sent", "message", F.inline("said"))
+    quoted = rows.select("mailbox", "sent", "message", F.inline("quoted")).select(
+        "mailbox", "sent", "message", "level", F.inline("passages")
     )
-    quoted = rows.select("message", "mailbox", "sent", F.explode(F.array_distinct("quoted")).alias("said_before"))
     votes = (
-        quoted.join(first, F.col("mailbox").eqNullSafe(F.col("in_mailbox")) & (F.col("said_before") == F.col("said")))
-        .where(F.col("source") < F.struct("sent", "message"))
-        .groupBy("message", "source")
-        .count()
+        latest_sources(said, quoted)
+        .groupBy("message", "level", "source")
+        .agg(F.max("whole").alias("whole"), F.count("*").alias("count"))
         .groupBy(F.col("message").alias("reply"))
-        .agg(F.max(F.struct("count", "source"))["source"]["message"].alias("replies_to"))
+        .agg(F.max(F.struct(-F.col("level"), "whole", "count", "source"))["source"]["message"].alias("replies_to"))
     )
-    return rows.drop("quoted").join(votes, F.col("message") == F.col("reply"), "left").drop("reply")
+    return rows.drop("said", "quoted").join(votes, F.col("message") == F.col("reply"), "left").drop("reply")
 
 
 def conversations(messages: DataFrame) -> DataFrame:

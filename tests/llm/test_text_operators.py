@@ -161,3 +161,22 @@ def test_original_licence_texts_are_found_wrapped_and_unwrapped(spark):
     assert sorted((r.doc_id, r.licence, r.times) for r in found) == sorted(
         (name + end, name, 1) for name in texts for end in ("\n", "\r\n", " ")
     )
+
+
+def test_replies_go_to_the_latest_message_and_past_missing_ones(spark):
+    # Mails made up for this test.
+    rows = [
+        (1, "Is the hall free?"),
+        (2, "Thanks!\n> Is the hall free?"),
+        (3, "Who brings the cake?"),
+        (4, "Thanks!\n> Who brings the cake?"),
+        (5, "You are welcome.\n> Thanks!\n>> Who brings the cake?"),
+        (6, "I do.\n> A mail that is missing here.\n>> Who brings the cake?"),
+        (7, "Thanks!\nSee you at the hall.\nBring a friend."),
+        (8, "Thanks!"),
+        (9, "Gladly.\n> Thanks!\n> See you at the hall."),
+    ]
+    mails = spark.createDataFrame(rows, "sent int, text string").withColumn("mailbox", F.lit("box")).withColumn("role", F.lit("user"))
+    got = conversations(mails).collect()
+    sent = {r.message: r.sent for r in got}
+    assert {r.sent: sent.get(r.replies_to) for r in got} == {1: None, 2: 1, 3: None, 4: 3, 5: 4, 6: 3, 7: None, 8: None, 9: 7}
