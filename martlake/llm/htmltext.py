@@ -34,6 +34,7 @@ INLINE = set(
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 ASIDE_ELEMENTS = set("nav footer aside form menu dialog head".split())
 MAIN_ELEMENTS = set("article main".split())
+LONG_BLOCK = 10  # unlinked words of a block that may be main text by itself
 # Words in class names, ids and roles of menus, adverts, notices, forms and comments.
 ASIDE_NAMES = set(
     "ad ads adsense advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary"
@@ -74,6 +75,9 @@ LABELLED = [
     (4, 0.0, 80, 0.0, 50, 0.0, 0, True),
     (9, 0.0, 45, 0.0, 38, 0.2, 0, True),
     (18, 0.2, 30, 0.1, 22, 0.0, 0, True),
+    (30, 0.0, 3, 1.0, 28, 0.0, 0, True),
+    (28, 0.0, 30, 0.0, 4, 1.0, 0, True),
+    (3, 1.0, 28, 0.0, 2, 1.0, 0, False),
 ]
 
 
@@ -108,18 +112,50 @@ def decide(tree: tuple | bool, row: tuple) -> bool:
     return tree
 
 
-def _region(tag: str, attributes: str, inside: int) -> int | None:
-    """The region that an element opens: 1 main text, -1 anything beside it, None if it says nothing."""
-    if tag in ASIDE_ELEMENTS:
-        return -1
-    if tag in ("html", "body"):
-        return None
-    for value in NAMES.findall(attributes):
-        if not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", "".join(value)).lower())):
-            return -1
-    if tag in MAIN_ELEMENTS:
-        return 1
-    return -1 if tag == "header" and inside != 1 else None  # an article's own header holds its title
+def _named_aside(attributes: str) -> bool:
+    """Whether a class name, id or role speaks of something beside the main text."""
+    return any(
+        not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", "".join(value)).lower()))
+        for value in NAMES.findall(attributes)
+    )
+
+
+def _regions(elements: list[tuple[str, bool, int]], wrappers: set[int]) -> list[int]:
+    """The region of each element (tag, whether its names speak of an aside, outer element): 1 main text, -1 aside, 0 unknown."""
+    regions = [0]
+    for i, (tag, named, outer) in enumerate(elements[1:], 1):
+        inside = regions[outer]
+        if tag in ASIDE_ELEMENTS - {"form"} or (named or tag == "form") and i not in wrappers:
+            regions.append(-1)
+        elif tag in MAIN_ELEMENTS:
+            regions.append(1)
+        else:  # an article's own header holds its title
+            regions.append(-1 if tag == "header" and inside != 1 else inside)
+    return regions
+
+
+def block_regions(elements: list[tuple[str, bool, int]], blocks: list[tuple[str, int, float, int]]) -> list[int]:
+    """The region of each block, whose last value is its element.
+
+    A form or an element named like an aside is a mere wrapper if it holds most
+    of the page's unlinked words and no other text of some length stands outside.
+    """
+    inside = [0.0] * len(elements)
+    for _, words, links, element in blocks:
+        inside[element] += words * (1 - links)
+    for i in range(len(elements) - 1, 0, -1):
+        inside[elements[i][2]] += inside[i]
+    wrappers: set[int] = set()
+    regions = _regions(elements, wrappers)
+    for i, (tag, named, _) in enumerate(elements):
+        if (named or tag == "form") and tag not in ASIDE_ELEMENTS - {"form"} and 2 * inside[i] > inside[0]:
+            held = [False] * len(elements)
+            for k in range(i, len(elements)):
+                held[k] = k == i or held[elements[k][2]]
+            if not any(regions[e] >= 0 and not held[e] and words * (1 - links) >= LONG_BLOCK for _, words, links, e in blocks):
+                wrappers.add(i)
+                regions = _regions(elements, wrappers)
+    return [regions[element] for *_, element in blocks]
 
 
 def text_blocks(page: str) -> list[tuple[str, int, float, int]]:
@@ -127,14 +163,15 @@ def text_blocks(page: str) -> list[tuple[str, int, float, int]]:
     blocks: list[tuple[str, int, float, int]] = []
     parts: list[str] = []
     linked: list[str] = []
-    regions: list[tuple[str, int]] = [("", 0)]  # open elements that hold blocks, with their region
+    elements = [("", False, 0)]  # all elements that hold blocks: tag, whether named like an aside, outer element
+    opened = [0]
     in_link, at = False, 0
 
     def end_block() -> None:
         words = html.unescape("".join(parts)).split()
         if words:
             links = len(html.unescape(" ".join(linked)).split())
-            blocks.append((" ".join(words), len(words), min(1.0, links / len(words)), regions[-1][1]))
+            blocks.append((" ".join(words), len(words), min(1.0, links / len(words)), opened[-1]))
         parts.clear()
         linked.clear()
 
@@ -154,16 +191,15 @@ def text_blocks(page: str) -> list[tuple[str, int, float, int]]:
         elif tag not in INLINE:
             end_block()
             if closes:
-                depth = next((i for i in range(len(regions) - 1, 0, -1) if regions[i][0] == tag), None)
+                depth = next((i for i in range(len(opened) - 1, 0, -1) if elements[opened[i]][0] == tag), None)
                 if depth:
-                    del regions[depth:]
-            elif tag not in VOID and tag not in ("p", "li", "td", "th", "tr", "dt", "dd") or "=" in mark["attributes"]:
-                region = _region(tag, mark["attributes"], regions[-1][1])
-                if tag not in VOID:
-                    regions.append((tag, regions[-1][1] if region is None else region))
+                    del opened[depth:]
+            elif tag not in VOID and (tag not in ("p", "li", "td", "th", "tr", "dt", "dd") or "=" in mark["attributes"]):
+                elements.append((tag, tag not in ("html", "body") and _named_aside(mark["attributes"]), opened[-1]))
+                opened.append(len(elements) - 1)
     parts.append(page[at:])
     end_block()
-    return blocks
+    return [(*block[:3], region) for block, region in zip(blocks, block_regions(elements, blocks), strict=True)]
 
 
 def main_text(page: str, tree: tuple | bool) -> str:

@@ -180,3 +180,12 @@ def test_replies_go_to_the_latest_message_and_past_missing_ones(spark):
     got = conversations(mails).collect()
     sent = {r.message: r.sent for r in got}
     assert {r.sent: sent.get(r.replies_to) for r in got} == {1: None, 2: 1, 3: None, 4: 3, 5: 4, 6: 3, 7: None, 8: None, 9: 7}
+
+
+@pytest.mark.parametrize("wrapper", ["div class='content has-sidebar'", "form id=aspnetForm method=post"])
+def test_wrappers_of_the_whole_page_are_no_asides(wrapper):
+    # Story and comments made up for this test.
+    story = "The river rose again in the night and by morning the lower road was under water"
+    comments = "<div class=comments><p>" + "I saw it too and it was worse than last year. " * 9 + "</p></div>"
+    page = f"<body><{wrapper}><ul><li><a href=/>Home</a></li></ul><p>{story}</p><p>{story}</p>{comments}</{wrapper.split()[0]}></body>"
+    assert htmltext.main_text(page, htmltext.train_tree(htmltext.LABELLED)) == f"{story} {story}"
