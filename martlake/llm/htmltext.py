@@ -20,7 +20,8 @@ from martlake.llm.common import read_table, slices, text_or_empty
 
 MARKUP = re.compile(
     r"<!--.*?-->"
-    r"|<(?P<raw>script|style|noscript|template|title|svg|math|select|textarea|button|iframe|object)\b[^>]*>.*?</(?P=raw)\s*>"
+    r"|<(?P<code>script|style)\b[^>]*>.*?(?:</(?P=code)\s*>|\Z)"  # goes on to the end of the page if nothing ends it
+    r"|<(?P<raw>noscript|template|title|svg|annotation|select|textarea|button|iframe|object)\b[^>]*>.*?</(?P=raw)\s*>"
     r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^'\">]++|\"[^\"]*\"|'[^']*')*+)>"
     r"|</?[a-z!?][^>]*>?",
     re.IGNORECASE | re.DOTALL,
@@ -29,12 +30,27 @@ NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"
 # Elements within a line; all others end a block.
 INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike"
-    " strong sub sup time tt u var wbr".split()
+    " strong sub sup time tt u var wbr"
+    " math menclose mfrac mi mn mo mover mpadded mroot mrow ms mspace msqrt mstyle msub msubsup msup mtext munder"
+    " munderover semantics".split()
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-ASIDE_ELEMENTS = set("nav footer aside form menu dialog head".split())
+# Elements that a new one ends if nothing else did, and those that they can't reach out of.
+ENDED_BY = {
+    "li": ({"li"}, {"ul", "ol", "menu"}),
+    **dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, {"dl"})),
+    **dict.fromkeys(("td", "th"), ({"td", "th"}, {"tr", "table"})),
+    "tr": ({"tr"}, {"table"}),
+}
+ASIDE_ELEMENTS = set("nav footer aside menu dialog head".split())
 MAIN_ELEMENTS = set("article main".split())
-LONG_BLOCK = 10  # unlinked words of a block that may be main text by itself
+# An element that only its names, or its being a form, set aside counts as a wrapper of the page if it holds more than
+# this share of the page's unlinked words.  Comments can well be longer than the story.
+MOST_HELD = 0.5
+MOST_COMMENTS = 0.95
+COMMENT_NAMES = set("comment comments discussion disqus replies respond".split())
+# Words that make a name tell of the page's state, not of what the element is, as in "has-sidebar" or "comments-open".
+STATE_NAMES = set("has with without no not is open opened closed enabled disabled hidden left right".split())
 # Words in class names, ids and roles of menus, adverts, notices, forms and comments.
 ASIDE_NAMES = set(
     "ad ads adsense advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary"
@@ -78,6 +94,10 @@ LABELLED = [
     (30, 0.0, 3, 1.0, 28, 0.0, 0, True),
     (28, 0.0, 30, 0.0, 4, 1.0, 0, True),
     (3, 1.0, 28, 0.0, 2, 1.0, 0, False),
+    (1, 0.0, 0, 0.0, 20, 0.0, 0, True),
+    (2, 0.0, 3, 1.0, 18, 0.0, 0, True),
+    (16, 0.0, 18, 0.0, 0, 0.0, 0, True),
+    (18, 0.0, 1, 0.0, 16, 0.0, 0, True),
 ]
 
 
@@ -112,50 +132,41 @@ def decide(tree: tuple | bool, row: tuple) -> bool:
     return tree
 
 
-def _named_aside(attributes: str) -> bool:
-    """Whether a class name, id or role speaks of something beside the main text."""
-    return any(
-        not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", "".join(value)).lower()))
-        for value in NAMES.findall(attributes)
-    )
-
-
-def _regions(elements: list[tuple[str, bool, int]], wrappers: set[int]) -> list[int]:
-    """The region of each element (tag, whether its names speak of an aside, outer element): 1 main text, -1 aside, 0 unknown."""
-    regions = [0]
-    for i, (tag, named, outer) in enumerate(elements[1:], 1):
-        inside = regions[outer]
-        if tag in ASIDE_ELEMENTS - {"form"} or (named or tag == "form") and i not in wrappers:
-            regions.append(-1)
-        elif tag in MAIN_ELEMENTS:
-            regions.append(1)
-        else:  # an article's own header holds its title
-            regions.append(-1 if tag == "header" and inside != 1 else inside)
-    return regions
+def most_held(tag: str, attributes: str) -> float:
+    """The share of the page's unlinked words up to which an element is set aside by what it's called; 0 if it isn't."""
+    if tag in MAIN_ELEMENTS or tag in ("html", "body"):
+        return 0.0
+    names = " ".join("".join(value) for value in NAMES.findall(attributes)).split()
+    said = [set(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower())) for name in names]
+    said = [words for words in said if words & ASIDE_NAMES and not words & STATE_NAMES]
+    if any(words & COMMENT_NAMES for words in said):
+        return MOST_COMMENTS
+    return MOST_HELD if said or tag == "form" else 0.0
 
 
-def block_regions(elements: list[tuple[str, bool, int]], blocks: list[tuple[str, int, float, int]]) -> list[int]:
-    """The region of each block, whose last value is its element.
+def block_regions(elements: list[tuple[str, float, int]], blocks: list[tuple[str, int, float, int]]) -> list[int]:
+    """The region of each block, whose last value is its element: 1 main text, -1 aside, 0 unknown.
 
-    A form or an element named like an aside is a mere wrapper if it holds most
-    of the page's unlinked words and no other text of some length stands outside.
+    Elements are (tag, the share of the page's words up to which they are set aside, outer element).
     """
     inside = [0.0] * len(elements)
     for _, words, links, element in blocks:
         inside[element] += words * (1 - links)
     for i in range(len(elements) - 1, 0, -1):
         inside[elements[i][2]] += inside[i]
-    wrappers: set[int] = set()
-    regions = _regions(elements, wrappers)
-    for i, (tag, named, _) in enumerate(elements):
-        if (named or tag == "form") and tag not in ASIDE_ELEMENTS - {"form"} and 2 * inside[i] > inside[0]:
-            held = [False] * len(elements)
-            for k in range(i, len(elements)):
-                held[k] = k == i or held[elements[k][2]]
-            if not any(regions[e] >= 0 and not held[e] and words * (1 - links) >= LONG_BLOCK for _, words, links, e in blocks):
-                wrappers.add(i)
-                regions = _regions(elements, wrappers)
-    return [regions[element] for *_, element in blocks]
+    regions = [0]
+    for (tag, most, outer), held in zip(elements[1:], inside[1:], strict=True):
+        around = regions[outer]
+        if around == -1 or tag in ASIDE_ELEMENTS or most and held <= most * inside[0]:
+            regions.append(-1)
+        elif tag in MAIN_ELEMENTS:
+            regions.append(1)
+        else:  # an article's own header holds its title
+            regions.append(-1 if tag == "header" and around != 1 else around)
+    # Next to an article that holds most of the words, text outside it is none of it.
+    held = sum(words * (1 - links) for _, words, links, element in blocks if regions[element] == 1)
+    outside = -1 if held > MOST_HELD * inside[0] else 0
+    return [regions[element] or outside for *_, element in blocks]
 
 
 def text_blocks(page: str) -> list[tuple[str, int, float, int]]:
@@ -163,10 +174,20 @@ def text_blocks(page: str) -> list[tuple[str, int, float, int]]:
     blocks: list[tuple[str, int, float, int]] = []
     parts: list[str] = []
     linked: list[str] = []
-    elements = [("", False, 0)]  # all elements that hold blocks: tag, whether named like an aside, outer element
+    elements = [("", 0.0, 0)]  # tag, share of the page's words up to which it is set aside, outer element
     opened = [0]
     in_link, at = False, 0
 
+    def leave(tags: set[str], within: set[str]) -> None:
+        """End the innermost open element of these tags, unless it lies outside an open one of ``within``."""
+        for depth in range(len(opened) - 1, 0, -1):
+            tag = elements[opened[depth]][0]
+            if tag in tags:
+                del opened[depth:]
+                return
+            if tag in within:
+                return
+
     def end_block() -> None:
         words = html.unescape("".join(parts)).split()
         if words:
@@ -191,11 +212,12 @@ def text_blocks(page: str) -> list[tuple[str, int, float, int]]:
         elif tag not in INLINE:
             end_block()
             if closes:
-                depth = next((i for i in range(len(opened) - 1, 0, -1) if elements[opened[i]][0] == tag), None)
-                if depth:
-                    del opened[depth:]
-            elif tag not in VOID and (tag not in ("p", "li", "td", "th", "tr", "dt", "dd") or "=" in mark["attributes"]):
-                elements.append((tag, tag not in ("html", "body") and _named_aside(mark["attributes"]), opened[-1]))
+                leave({tag}, set())
+            elif tag not in VOID:
+                if elements[opened[-1]][0] == "p":  # no other block can stand in a paragraph
+                    opened.pop()
+                leave(*ENDED_BY.get(tag, (set(), set())))
+                elements.append((tag, most_held(tag, mark["attributes"]), opened[-1]))
                 opened.append(len(elements) - 1)
     parts.append(page[at:])
     end_block()
@@ -218,7 +240,8 @@ def extract_text(pages: DataFrame, labelled: list[tuple] = LABELLED) -> DataFram
 
     ``pages`` needs ``page_id``, ``url`` and ``html``; other columns are
     ignored.  Null and empty html, and pages without main text, give an empty
-    text.  Broken markup ends no page early: what is no tag is text.
+    text.  What is no tag is text.  Paragraphs, list items and table cells without an
+    end tag end where the next one begins, scripts and styles at the end of the page.
     """
     tree = train_tree(labelled)
 

@@ -137,3 +137,30 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert hits / (5 * len(got)) >= 0.9
     assert got[200] == [100, 101, 102, 103, 104]
     assert neighbours.nearest(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_stages_take_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(1, "a", 5, 6), (2, "a", 7, 8), (2, "a", 7, 8)], "doc_id long, text string, kept_id int, Kept_Hash int")
+    kept = exactdup.without_copies(docs)
+    assert kept.columns == docs.columns and [tuple(r) for r in kept.collect()] == [(1, "a", 5, 6)]
+    assert neardup.without_near_copies(docs).columns == docs.columns
+
+
+def test_archives_take_any_page_id(spark, tmp_path):
+    rows = [(i, "http://a.example/", "x" * 1500) for i in (1, 2**40, 2**62, -5)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    pages.write.parquet(str(tmp_path / "full" / "pages.parquet"))
+    got = {r.page_id: (r.record_type, r.refers_to) for r in warc.archived_pages(spark, str(tmp_path / "full")).collect()}
+    assert got == {2**62: ("response", None)} | {i: ("revisit", 2**62) for i in (1, 2**40, -5)}
+    pages.limit(0).write.parquet(str(tmp_path / "empty" / "pages.parquet"))
+    assert warc.archived_pages(spark, str(tmp_path / "empty")).count() == 0
+
+
+def test_repeated_vectors_have_neighbours_of_their_own(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, rng.normal(size=8).tolist()) for i in range(40)]
+    rows += [rows[0], rows[7]]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = neighbours.nearest(vectors, F.col("vec_id") == 0).collect()
+    assert len(got) == 10 and Counter(r["rank"] for r in got) == Counter({i: 2 for i in range(1, 6)})
+    assert all(r.vec_id == 0 and abs(r.score - 1) < 1e-12 for r in got if r["rank"] == 1)

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from martlake.llm import htmltext, licences, packing, quality, unigram
-from martlake.llm.quotes import conversations
+from martlake.llm.common import LONG_WORD
+from martlake.llm.quotes import conversations, reply_links
 from martlake.llm.wordids import word_ids
 
 ODD_TEXTS = [
@@ -189,3 +190,77 @@ def test_wrappers_of_the_whole_page_are_no_asides(wrapper):
     comments = "<div class=comments><p>" + "I saw it too and it was worse than last year. " * 9 + "</p></div>"
     page = f"<body><{wrapper}><ul><li><a href=/>Home</a></li></ul><p>{story}</p><p>{story}</p>{comments}</{wrapper.split()[0]}></body>"
     assert htmltext.main_text(page, htmltext.train_tree(htmltext.LABELLED)) == f"{story} {story}"
+
+
+STORY = "The river rose again in the night and by morning the lower road was under water"
+OTHER = "<p>Subscribe now to get our ten best stories each and every week</p>"
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        (f"<article class='post comments-open'><p>{STORY}</p><p>{STORY}</p></article>{OTHER}", f"{STORY} {STORY}"),
+        (f"<article><p class=related>More on rivers<p>{STORY}<p>{STORY}</article>", f"{STORY} {STORY}"),
+        (f"<ul><li class=share>Share<li>{STORY}<li>{STORY}</ul>", f"{STORY} {STORY}"),
+        (f"<article><ul><li class=share>Share<ul><li>this</ul>now<li>{STORY}</ul></article>", STORY),
+        (f"<article><p>{STORY} <math><mi>x</mi><mo>=</mo><mn>2</mn></math> metres</article>", f"{STORY} x=2 metres"),
+        (f"<article><p>{STORY}</article><script>var story = '{STORY}';", STORY),
+        (f"<h1>River</h1><p>{STORY}</p><p>{STORY}</p><div class=comments><article>{STORY * 9}</article></div>", f"River {STORY} {STORY}"),
+        (f"<div class=content><p>{STORY}</p><p>{STORY}</p></div><div id=sideBar class=sidebar>{STORY}</div>", f"{STORY} {STORY}"),
+        (f"<article>{f'<p>{STORY}</p>' * 20_000}</article>", " ".join([STORY] * 20_000)),
+    ],
+)
+def test_main_text_of_plain_and_broken_pages(page, text):
+    """The stories and comments are made up for this test."""
+    assert htmltext.main_text(page, htmltext.train_tree(htmltext.LABELLED)) == text
+
+
+def test_no_pages_give_no_texts(spark):
+    assert htmltext.extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_a_message_never_answers_itself_however_many_tasks_hold_a_passage(spark):
+    # Mails made up for this test: each one says what it also quotes.
+    rows = [("box", i, "Yes, please.\n> Yes, please.") for i in range(2000)]
+    mails = spark.createDataFrame(rows, "mailbox string, sent int, text string").withColumn("role", F.lit("user"))
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        links = reply_links(mails).select("sent", "message", "replies_to").collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    sent = {r.message: r.sent for r in links}
+    assert {r.sent: sent.get(r.replies_to) for r in links} == {i: i - 1 if i else None for i in range(2000)}
+
+
+def test_licences_stand_behind_any_number_of_marks(spark):
+    texts = [
+        (name, mark * count + "Released under the MIT License" + mark * count + end)
+        for count in (0, 39, 41, 100_000)
+        for name, mark in (("blanks", " "), ("stars", "*"), ("semicolons", "; "))
+        for end in ("", "\n")
+    ]
+    found = licences.find_licences(spark.createDataFrame(texts, "doc_id string, text string")).collect()
+    assert len(found) == len(texts) and {(r.licence, r.times) for r in found} == {("MIT", 1)}
+
+
+def test_tokens_of_odd_rows(spark):
+    rows = [(1, "a b"), (1, "a b"), (None, "a"), (2, None), (3, ""), (4, "日本語" * 2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("ids", F.lit("clash"))
+    got = unigram.encode_documents(docs).collect()
+    assert sorted((r.doc_id or 0, r.n_ids > 0, r.restored) for r in got) == [
+        (0, True, True), (1, True, True), (1, True, True), (2, False, True), (3, False, True), (4, True, True),
+    ]
+    assert unigram.encode_documents(docs.limit(0)).count() == 0
+
+
+def test_lookups_forget_very_long_words():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    texts = [f"short {'日本語' * 500}{i} word" for i in range(20)]
+    pieces, tokens = unigram.unigram(path), word_ids()
+    for text, ids in zip(texts, pieces.encode(texts), strict=True):
+        assert pieces.decode(ids) == text and len(tokens.encode(text)) > 2000
+    assert max(map(len, pieces._words)) <= LONG_WORD and max(map(len, tokens)) <= LONG_WORD
+    assert max(map(len, quality._codes), default=0) <= LONG_WORD
