@@ -46,12 +46,13 @@ def latest_sources(said: DataFrame, quoted: DataFrame) -> DataFrame:
     made and a passage that very many messages hold is spread over many tasks.
     """
     key = ["mailbox", "whole", "hash"]
-    both = said.withColumn("level", F.lit(0)).unionByName(quoted)
-    ordered = both.repartitionByRange(*key, "sent", "message", "level").withColumn("block", F.spark_partition_id())
+    # A message's own lines come after its quotes, also across blocks, so it is never its own source.
+    both = said.withColumn("level", F.lit(0)).unionByName(quoted).withColumn("own", F.col("level") == 0)
+    order = ["sent", "message", "own"]
+    ordered = both.repartitionByRange(*key, *order).withColumn("block", F.spark_partition_id())
     ordered = stored(said.sparkSession, ordered)
-    source = F.when(F.col("level") == 0, F.struct("sent", "message"))
-    # A message's own lines come after its quotes, so it is never its own source.
-    before = Window.partitionBy("block", *key).orderBy("sent", "message", F.col("level") == 0).rowsBetween(Window.unboundedPreceding, -1)
+    source = F.when(F.col("own"), F.struct("sent", "message"))
+    before = Window.partitionBy("block", *key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     # Only passages at the edge of a block are in several blocks: fewer than there are blocks.
     last = ordered.groupBy(*key, "block").agg(F.max(source).alias("last"))
     edges = (
@@ -64,7 +65,7 @@ def latest_sources(said: DataFrame, quoted: DataFrame) -> DataFrame:
     same = [F.col(k).eqNullSafe(F.col(f"edge_{k}")) for k in key]
     return (
         ordered.withColumn("source", F.last(source, ignorenulls=True).over(before))
-        .where("level > 0")
+        .where(~F.col("own"))
         .join(F.broadcast(edges), same, "left")
         .select("message", "level", "whole", F.coalesce("source", earlier).alias("source"))
         .where("source is not null")
