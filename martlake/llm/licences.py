@@ -104,6 +104,31 @@ RULES: dict[str, list[list[str]]] = {
     **_gnu("LGPL-2.1", "GNU Lesser General Public License", "2.1", "February 1999"),
     **_gnu("LGPL-3.0", "GNU Lesser General Public License", "3", "29 June 2007"),
     **_gnu("AGPL-3.0", "GNU Affero General Public License", "3", "19 November 2007"),
+    "Unlicense": [
+        ["This is free and unencumbered software released into the public domain ..."],
+        ["SPDX-License-Identifier: Unlicense"],
+    ],
+    "EPL-1.0": [
+        ["... made available under the terms of the Eclipse Public License v1.0 ..."],
+        ["Eclipse Public License v 1.0"],
+        ["SPDX-License-Identifier: EPL-1.0"],
+    ],
+    "EPL-2.0": [
+        ["... made available under the terms of the Eclipse Public License 2.0 ..."],
+        ["... made available under the terms of the Eclipse Public License v. 2.0 ..."],
+        ["Eclipse Public License v 2.0"],
+        ["SPDX-License-Identifier: EPL-2.0"],
+    ],
+    "0BSD": [["BSD Zero Clause License"], ["Zero-Clause BSD"], ["SPDX-License-Identifier: 0BSD"]],
+    "Zlib": [
+        ["This software is provided 'as-is', without any express or implied warranty", "... The origin of this software must not be misrepresented ..."],
+        ["SPDX-License-Identifier: Zlib"],
+    ],
+    "BSL-1.0": [
+        ["Distributed under the Boost Software License, Version 1.0 ..."],
+        ["Boost Software License Version 1.0 ..."],
+        ["SPDX-License-Identifier: BSL-1.0"],
+    ],
     "CC0-1.0": [
         ["Licensed under CC0 1.0"],
         ["... has waived all copyright and related or neighboring rights to ..."],
@@ -119,9 +144,11 @@ RULES: dict[str, list[list[str]]] = {
     "all-rights-reserved": [["All rights reserved"]],
 }
 BETWEEN = r"[^\p{L}\p{N}]"
-# A sentence begins a line or follows another one or an item's number; it ends where a line or sentence does.
-BEFORE = r"(?:(?m:^)|[.!?;:]\s)[^\p{L}\p{N}\n]{0,40}+"
-AFTER = r"(?=[^\p{L}\p{N}\n]{0,40}(?:(?m:$)|[.!?;:]\s))"
+MARKS = r"[^\p{L}\p{N}\n]"
+# A sentence begins a line or follows another one or an item's number; it ends where a line or sentence does.  Any number
+# of blanks and marks may stand between; each row of them is looked at once, from the word before it.
+BEFORE = rf"(?:(?m:^)|(?<=[\p{{L}}\p{{N}}])(?={MARKS}*[.!?;:]\s)){MARKS}*+"
+AFTER = rf"(?={MARKS}*(?:(?m:$)|[.!?;:]\s))"
 
 
 def normalised_sentence(sentence: Column) -> Column:
