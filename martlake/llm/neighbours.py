@@ -22,7 +22,7 @@ from martlake.llm.common import read_table, slices, stored
 SAMPLE = 4096  # vectors that the partitions are learned from
 PART_ROWS = 1000  # rows aimed at in each part
 MOST_PARTS = 64
-SHARD_ROWS = 20_000  # rows compared in one task at once
+SHARD_ROWS = 20_000  # rows compared in one task at once, and queries that they are compared with
 RECALL = 0.94  # share of the sample's true neighbours that the chosen number of parts must hold
 
 
@@ -123,14 +123,14 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 5) -> DataFrame:
 
     ``vectors`` needs ``vec_id`` and ``embedding``; other columns are ignored.
     Rows without an id, unusable vectors, and vectors of another length than
-    most take no part.  A query is compared with every row of another id in the
-    parts that it visits; ties go to the smaller id.  Queries without any
-    candidate, and empty tables, give no rows.
+    most take no part.  A query is compared with every row but its own in the
+    parts that it visits; ties go to the smaller id.  Repeated rows are queries and
+    candidates of their own.  Queries without any candidate, and empty tables, give no rows.
     """
     spark = vectors.sparkSession
-    rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).where(
-        F.col("vec_id").isNotNull() & usable(F.col("embedding"))
-    )
+    rows = vectors.select(
+        F.monotonically_increasing_id().alias("row"), "vec_id", F.col("embedding").cast("array<double>").alias("embedding")
+    ).where(F.col("vec_id").isNotNull() & usable(F.col("embedding")))
     sizes = rows.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
     if sizes is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
@@ -149,7 +149,7 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 5) -> DataFrame:
     placed = stored(
         spark,
         rows.withColumn("asks", F.coalesce(queries, F.lit(False))).mapInArrow(
-            place, "vec_id long, embedding array<double>, asks boolean, parts array<int>"
+            place, "row long, vec_id long, embedding array<double>, asks boolean, parts array<int>"
         ),
     )
     # Large parts are dealt over several shards, each of which answers all queries of its part.
@@ -158,41 +158,50 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 5) -> DataFrame:
         .count()
         .select("part", F.ceil(F.col("count") / SHARD_ROWS).cast("int").alias("shards"))
     )
-    located = placed.select("vec_id", "embedding", F.col("parts")[0].alias("part")).join(F.broadcast(shards), "part")
-    located = located.withColumn("shard", F.pmod(F.xxhash64(F.monotonically_increasing_id()), "shards").cast("int"))
+    located = placed.select("row", "vec_id", "embedding", F.col("parts")[0].alias("part")).join(F.broadcast(shards), "part")
+    located = located.withColumn("shard", F.pmod(F.xxhash64("row"), "shards").cast("int"))
+    # So are the queries, so that no task holds more of them the larger the table is.
+    turns = max(1, -(-placed.where("asks").count() // SHARD_ROWS))
+    located = located.withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(turns - 1))))
     asked = (
         placed.where("asks")
-        .select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("query"), F.explode("parts").alias("visit"))
+        .select(
+            F.col("row").alias("query_row"),
+            F.col("vec_id").alias("query_id"),
+            F.col("embedding").alias("query"),
+            F.pmod(F.xxhash64("row"), F.lit(turns)).cast("int").alias("in_turn"),
+            F.explode("parts").alias("visit"),
+        )
         .join(F.broadcast(shards), F.col("visit") == F.col("part"))
-        .select("query_id", "query", "visit", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("to_shard"))
+        .select("query_row", "query_id", "query", "in_turn", "visit", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("to_shard"))
     )
 
     def compare(own: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(own) and len(asking):
-            ids = own["vec_id"].to_numpy()
+            ids, rows = own["vec_id"].to_numpy(), own["row"].to_numpy()
             units = unit_rows(np.stack(own["embedding"].to_numpy()))
             for at in range(0, len(asking), 256):
                 block = asking.iloc[at : at + 256]
-                query_ids = block["query_id"].to_numpy()
+                query_rows = block["query_row"].to_numpy()
                 query_units = unit_rows(np.stack(block["query"].to_numpy()))
                 scores = query_units @ units.T
-                scores[query_ids[:, None] == ids] = -2
+                scores[query_rows[:, None] == rows] = -2
                 least = np.partition(scores, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(block), -2.0)
-                for i, query_id in enumerate(query_ids):
+                for i, query in enumerate(zip(query_rows, block["query_id"], strict=True)):
                     # Rounding must not decide ties, so close candidates are scored again one like the other.
                     close = np.flatnonzero((scores[i] >= least[i] - 1e-9) & (scores[i] > -1.5))
                     exact = (units[close] * query_units[i]).sum(1)
                     best = np.lexsort((ids[close], -exact))[:k]
-                    found += zip([query_id] * len(best), ids[close[best]], exact[best], strict=True)
-        return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
+                    found += [(*query, ids[close[j]], exact[j]) for j in best]
+        return pd.DataFrame(found, columns=["query_row", "query_id", "vec_id", "score"])
 
     candidates = (
-        located.groupBy("part", "shard")
-        .cogroup(asked.groupBy("visit", "to_shard"))
-        .applyInPandas(compare, "query_id long, vec_id long, score double")
+        located.groupBy("part", "shard", "turn")
+        .cogroup(asked.groupBy("visit", "to_shard", "in_turn"))
+        .applyInPandas(compare, "query_row long, query_id long, vec_id long, score double")
     )
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    order = Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id")
     return (
         candidates.withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= k)
