@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from martlake.session import checkpoint_dir, delete_own, join
 
 
+LONG_WORD = 64  # characters of the longest words that lookups of words remember
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(join(source_dir, f"{name}.parquet"))
 
@@ -45,6 +48,14 @@ def slices(batches: Iterable[pa.RecordBatch], rows: int = 256) -> Iterator[pa.Re
             yield batch.slice(start, rows)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``kept`` names, with all their columns.
 
@@ -54,10 +65,12 @@ def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
     stays for each time that they are named.
     """
     # The text column is read whole anyway, so hashing it again costs less than moving a row number with it.
-    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.xxhash64(text_or_empty("text")) == F.col("kept_hash"))
+    own_id, own_hash = free_name(docs, "kept_id"), free_name(docs, "kept_hash")
+    kept = kept.select(F.col("kept_id").alias(own_id), F.col("kept_hash").alias(own_hash))
+    same = F.col("doc_id").eqNullSafe(F.col(own_id)) & (F.xxhash64(text_or_empty("text")) == F.col(own_hash))
     twins = (
-        docs.groupBy(F.col("doc_id").alias("kept_id"), F.xxhash64(text_or_empty("text")).alias("kept_hash"))
-        .count()
+        docs.groupBy(F.col("doc_id").alias(own_id), F.xxhash64(text_or_empty("text")).alias(own_hash))
+        .agg(F.count("*").alias("count"))
         .where("count > 1")
         .drop("count")
     )

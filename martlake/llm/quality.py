@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from martlake.llm.common import read_table, slices, text_or_empty
+from martlake.llm.common import LONG_WORD, read_table, slices, text_or_empty
 
 WORDS, SHAPES, SIZE = 8192, 256, 32  # rows of the word table and of the shape table; length of a vector
 REPEAT = 0  # the shape of a word that equals the one before it
@@ -45,8 +45,9 @@ class _Codes(dict):
         kind = "A" if len(inner) > 1 and inner.isupper() else "9" if inner.isdecimal() else "a" if inner else ""
         shape = kind.join(word.split(inner, 1)) if inner else word
         place = zlib.crc32((inner.lower() or word).encode("utf-8", "replace")) % WORDS
-        code = place * SHAPES + 1 + zlib.crc32(shape[:8].encode("utf-8", "replace")) % (SHAPES - 1)
-        self[word] = code
+        code = place * SHAPES + 1 + zlib.crc32(shape.encode("utf-8", "replace")) % (SHAPES - 1)
+        if len(word) <= LONG_WORD:  # longer ones are rare and would fill the memory
+            self[word] = code
         return code
 
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.llm.common import read_table, slices, text_or_empty
+from martlake.llm.common import LONG_WORD, read_table, slices, text_or_empty
 
 SPACE = "▁"
 # No piece reaches over the end of a word or a line, so each such unit is split on its own.
@@ -220,7 +220,11 @@ class Unigram:
         ]
         if unseen := set().union(*words).difference(known):
             self._learn(unseen)
-        return [np.frombuffer(b"".join(map(known.__getitem__, w)), np.int32) for w in words]
+        ids = [np.frombuffer(b"".join(map(known.__getitem__, w)), np.int32) for w in words]
+        for word in unseen:
+            if len(word) > LONG_WORD:  # in text without spaces a word can be a whole paragraph
+                del known[word]
+        return ids
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``.  Bytes that are no UTF-8 become replacement characters."""

@@ -27,6 +27,7 @@ T = TypeVar("T")
 REVISIT_BYTES = 1000  # smaller payloads are written again instead of referring to an equal one
 ARCHIVE_BYTES = 4 << 20  # an archive is closed once it is this large
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+LAST_SECOND = 253_402_300_800  # the seconds from 1970 to the year 10000, which WARC dates can't name
 UNDATED = datetime.datetime(1970, 1, 1)
 LINE = "url_key string, captured timestamp_ntz, page_id long, start long, size long"
 
@@ -254,10 +255,10 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     """All pages written as archives and read back, in the order of the merged index.
 
     The pages have no time of capture; their ids were given out in the order of
-    the crawl and stand in for it, a second apart.
+    the crawl and stand in for it, a second apart.  Ids too large for a date begin again at 1970.
     """
     pages = read_table(spark, source_dir, "pages").select("page_id", "url", "html")
-    archives = write_archives(pages.withColumn("captured", F.timestamp_seconds(F.col("page_id"))))
+    archives = write_archives(pages.withColumn("captured", F.timestamp_seconds(F.pmod("page_id", F.lit(LAST_SECOND)))))
     return (
         capture_history(archives)
         .join(read_archives(archives), ["archive", "start"])

@@ -13,10 +13,12 @@ import re
 import sys
 from array import array
 
+from martlake.llm.common import LONG_WORD
+
 # A Latin word with trailing punctuation: case folding and composition cannot
 # depend on its surroundings, so letters and punctuation go straight to the model.
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:;=-@\[-`{-~]*)")
-MAX_WORDS = 400_000
+MAX_WORDS = 400_000  # of ``LONG_WORD`` characters at most: some 200 MB
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -54,7 +56,9 @@ class WordIds(dict):
         ids = self._parts.get(part)
         if ids is None:
             tokens = self._tokenizer.model.tokenize(part.translate(self._letters))
-            ids = self._parts[part] = _packed([t.id for t in tokens])
+            ids = _packed([t.id for t in tokens])
+            if len(part) <= LONG_WORD:
+                self._parts[part] = ids
         return ids
 
     def __missing__(self, word: str) -> bytes:
@@ -64,7 +68,8 @@ class WordIds(dict):
             ids = (self._part(letters.lower()) if letters else b"") + (self._part(marks) if marks else b"")
         else:
             ids = _packed(self._tokenizer.encode(word, add_special_tokens=False).ids)
-        self[word] = ids
+        if len(word) <= LONG_WORD:  # in text without spaces a word can be a whole paragraph
+            self[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
