@@ -26,6 +26,7 @@ GRAM = 32  # bytes of the grams whose least hash deals out the passages
 RUN = 4096  # passages in one run at most, which long repetitions of a few letters would exceed
 SCAN_BYTES = 1 << 18  # text that is worked on at once
 PLACE_BITS = 20
+RANGES = pa.list_(pa.struct({"begin": pa.int64(), "end": pa.int64()}))
 GROUP_BYTES = 1 << 20  # text of one group; larger groups are dealt out again by longer grams
 
 
@@ -206,10 +207,10 @@ def expand(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Record
 
     def solved() -> pa.RecordBatch:
         found = repeated_within([b[3] for b in block], [b[2] for b in block], length)
-        rows = [(b[0], b[1], *span) for b, spans in zip(block, found, strict=True) for span in spans]
-        return pa.record_batch(
-            list(np.array(rows, np.int64).reshape(-1, 4).T), names=["gram", "run", "from_place", "to_place"]
-        )
+        rows = [(b[0], b[1], ranges) for b, ranges in zip(block, found, strict=True) if ranges]
+        grams, hashes, ranges = zip(*rows, strict=True) if rows else ((), (), ())
+        held = pa.array([[{"begin": b, "end": e} for b, e in r] for r in ranges], RANGES)
+        return pa.record_batch([pa.array(grams, pa.int64()), pa.array(hashes, pa.int64()), held], names=["gram", "run", "ranges"])
 
     held = 0
     for batch in slices(batches):
@@ -225,24 +226,35 @@ def expand(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Record
         yield solved()
 
 
+def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Ranges of each id in order, with touching and overlapping ones made one."""
+    for batch in batches:
+        united = []
+        for parts in batch["parts"]:
+            whole: list[dict[str, int]] = []
+            for begin, end in sorted((r["begin"], r["end"]) for part in parts.as_py() for r in part):
+                if whole and begin <= whole[-1]["end"]:
+                    whole[-1]["end"] = max(end, whole[-1]["end"])
+                else:
+                    whole.append({"begin": begin, "end": end})
+            united.append(whole)
+        yield pa.record_batch([batch["id"], pa.array(united, RANGES)], names=["id", "ranges"])
+
+
 def repeated_places(texts: DataFrame, length: int = LENGTH, gram: int = GRAM, group_bytes: int = GROUP_BYTES) -> DataFrame:
-    """Where passages begin that occur again anywhere: ``id``, and ranges ``from_place`` to ``to_place`` (exclusive).
+    """Where passages begin that occur again anywhere: ``id`` and ``ranges`` of places, each less its ``end``.
 
     ``texts`` has ``id``, ``weight`` (of how many equal texts it stands for) and ``text`` (binary, ``length`` bytes at least).
     """
     spark = texts.sparkSession
     every = stored(spark, deal_out(texts, gram, length))
-    distinct = every.groupBy("gram", "run").agg(
-        F.sum(F.col("weight") + F.col("again").cast("int")).alias("grams"),
-        F.sum("weight").alias("weight"),
-        F.min(F.struct("id", "first", "passages")).alias("sample"),
-    )
     # A gram that occurs once deals out only passages that do so too.
-    groups = (
-        distinct.groupBy("gram")
-        .agg(F.sum("grams").alias("total"), F.sum(F.col("sample.passages") + length).alias("group_bytes"))
-        .where("total > 1")
+    several = every.groupBy("gram").agg(F.sum(F.col("weight") + F.col("again").cast("int")).alias("grams")).where("grams > 1")
+    every = stored(spark, every.join(several, "gram", "left_semi").drop("again"))
+    distinct = every.groupBy("gram", "run").agg(
+        F.sum("weight").alias("weight"), F.min(F.struct("id", "first", "passages")).alias("sample")
     )
+    groups = distinct.groupBy("gram").agg(F.sum(F.col("sample.passages") + length).alias("group_bytes"))
     wanted = (
         distinct.join(groups, "gram")
         .groupBy(F.col("sample.id").alias("id"))
@@ -261,18 +273,21 @@ def repeated_places(texts: DataFrame, length: int = LENGTH, gram: int = GRAM, gr
         .repartition("gram")
         .sortWithinPartitions("gram", "run")
         .select("gram", "run", "weight", "text")
-        .mapInArrow(lambda batches: expand(batches, length), "gram long, run long, from_place long, to_place long")
+        .mapInArrow(lambda batches: expand(batches, length), f"gram long, run long, ranges array<struct<begin: long, end: long>>")
     )
     large = pieces.where(F.col("group_bytes") > group_bytes)
     if gram < length and not large.isEmpty():
         # Longer grams part large groups; grams as long as the passages leave nothing but equal ones together.
         again = large.select(F.struct("gram", "run").alias("id"), "weight", "text")
         longer = length - (length - gram) // 12
-        found = found.unionByName(
-            repeated_places(again, length, longer, group_bytes).select("id.gram", "id.run", "from_place", "to_place")
-        )
-    return every.join(stored(spark, found), ["gram", "run"]).select(
-        "id", (F.col("first") + F.col("from_place")).alias("from_place"), (F.col("first") + F.col("to_place")).alias("to_place")
+        found = found.unionByName(repeated_places(again, length, longer, group_bytes).select("id.gram", "id.run", "ranges"))
+    kind = texts.schema["id"].dataType.simpleString()
+    moved = F.transform("ranges", lambda r: F.struct((r["begin"] + F.col("first")).alias("begin"), (r["end"] + F.col("first")).alias("end")))
+    return (
+        every.join(stored(spark, found), ["gram", "run"])
+        .groupBy("id")
+        .agg(F.collect_list(moved).alias("parts"))
+        .mapInArrow(unite, f"id {kind}, ranges array<struct<begin: long, end: long>>")
     )
 
 
@@ -288,22 +303,18 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, group_bytes: int = GR
     text = text_or_empty("text")
     rows = docs.select("doc_id", F.struct("doc_id", F.xxhash64(text).alias("hash")).alias("id"), text.cast("binary").alias("text"))
     long = rows.where(F.length("text") >= length).select("id", F.lit(1).cast("long").alias("weight"), "text")
-    covered = (
-        repeated_places(long, length, min(GRAM, length), group_bytes)
-        .groupBy("id")
-        .agg(F.array_sort(F.collect_set(F.struct("from_place", (F.col("to_place") + length - 1).alias("end")))).alias("covered"))
-    )
+    repeated = repeated_places(long, length, min(GRAM, length), group_bytes)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             kept, removed, spans = [], [], []
-            for text, ranges in zip(batch["text"], batch["covered"], strict=True):
+            for text, ranges in zip(batch["text"], batch["ranges"], strict=True):
                 data, parts, at, count = text.as_py(), [], 0, 0
-                for part in ranges.as_py() or []:
-                    if part["from_place"] > at or not count:
-                        parts.append(data[at : part["from_place"]])
+                for r in ranges.as_py() or []:
+                    if not count or r["begin"] > at:
+                        parts.append(data[at : r["begin"]])
                         count += 1
-                    at = max(at, part["end"])
+                    at = r["end"] + length - 1  # the last passage goes on from where it begins
                 kept.append(b"".join([*parts, data[at:]]))
                 removed.append(len(data) - len(kept[-1]))
                 spans.append(count)
@@ -313,7 +324,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, group_bytes: int = GR
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return rows.join(covered, "id", "left").select("doc_id", "text", "covered").mapInArrow(
+    return rows.join(repeated, "id", "left").select("doc_id", "text", "ranges").mapInArrow(
         remove, f"doc_id {kind}, kept binary, n_removed long, n_spans long"
     )
 
