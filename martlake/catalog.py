@@ -9,9 +9,12 @@ DataFrame.  Job functions also write their tables under the output root (see
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from martlake import session
+from martlake.plans import attributes as A
 from martlake.plans import dashboards as B
 from martlake.plans import dimensions as D
 from martlake.plans import erp as E
@@ -21,12 +24,15 @@ from martlake.plans import persons as P
 from martlake.plans import quality as Q
 from martlake.plans import scorecards as SC
 from martlake.plans import summaries as R
+from martlake.plans.filters import Choice, filtered
 from martlake.plans.star import etl_root, load_star, source_fingerprint
 from martlake.sources import sinks
 from martlake.sources.raw import read_feed
 from martlake.sources.schemas import STAR_TABLES
 from martlake.streaming import orders as S
 
+Filters = dict[str, Choice] | None  # field of the model -> the user's choice
+
 
 def _star(spark: SparkSession, source_dir: str):
     return load_star(spark, source_dir)
@@ -452,94 +458,94 @@ def approx_monthly_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---- dashboards ----------------------------------------------------------------------------
 
 
-def overview_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+def overview_kpis(spark: SparkSession, source_dir: str, filters: Filters = None) -> DataFrame:
     """Overview headline cards."""
-    return B.overview_kpis(_star(spark, source_dir))
+    return B.overview_kpis(filtered(_star(spark, source_dir), filters))
 
 
-def overview_revenue_yoy(spark: SparkSession, source_dir: str) -> DataFrame:
+def overview_revenue_yoy(spark: SparkSession, source_dir: str, filters: Filters = None) -> DataFrame:
     """Gross revenue and year-over-year change per month number."""
-    return B.overview_revenue_yoy(_star(spark, source_dir))
+    return B.overview_revenue_yoy(filtered(_star(spark, source_dir), filters))
 
 
-def overview_profit_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+def overview_profit_customers(spark: SparkSession, source_dir: str, filters: Filters = None) -> DataFrame:
     """Profit and customers per month number."""
-    return B.overview_profit_customers(_star(spark, source_dir))
+    return B.overview_profit_customers(filtered(_star(spark, source_dir), filters))
 
 
-def overview_top_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+def overview_top_categories(spark: SparkSession, source_dir: str, filters: Filters = None) -> DataFrame:
     """Top five English categories by gross revenue (ties kept)."""
-    return B.overview_top_categories(_star(spark, source_dir))
+    return B.overview_top_categories(filtered(_star(spark, source_dir), filters))
 
 
-def overview_category_units(spark: SparkSession, source_dir: str) -> DataFrame:
+def overview_category_units(spark: SparkSession, source_dir: str, filters: Filters = None) -> DataFrame:
     """Units per English category for the ten best-selling raw category names."""
-    return B.overview_category_units(_star(spark, source_dir))
+    return B.overview_category_units(filtered(_star(spark, source_dir), filters))
 
 
-def overview_city_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+def overview_city_revenue(spark: SparkSession, source_dir: str, filters: Filters = None) -> DataFrame:
     """Net revenue per customer profile city."""
-    return B.overview_city_revenue(_star(spark, source_dir))
+    return B.overview_city_revenue(filtered(_star(spark, source_dir), filters))
 
 
-def overview_category_table(spark: SparkSession, source_dir: str) -> DataFrame:
+def overview_category_table(spark: SparkSession, source_dir: str, filters: Filters = None) -> DataFrame:
     """Per-category revenue table with a recomputed total row."""
-    return B.overview_category_table(_star(spark, source_dir))
+    return B.overview_category_table(filtered(_star(spark, source_dir), filters))
 
 
-def sales_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+def sales_kpis(spark: SparkSession, source_dir: str, filters: Filters = None) -> DataFrame:
     """Sales page headline cards with prior-year revenue."""
-    return B.sales_kpis(_star(spark, source_dir))
+    return B.sales_kpis(filtered(_star(spark, source_dir), filters))
 
 
-def sales_orders_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+def sales_orders_customers(spark: SparkSession, source_dir: str, filters: Filters = None) -> DataFrame:
     """Orders and customers per month number on the sales page."""
-    return B.sales_orders_customers(_star(spark, source_dir))
+    return B.sales_orders_customers(filtered(_star(spark, source_dir), filters))
 
 
-def sales_vs_last_year(spark: SparkSession, source_dir: str) -> DataFrame:
+def sales_vs_last_year(spark: SparkSession, source_dir: str, filters: Filters = None) -> DataFrame:
     """Net revenue per month number against the same dates a year earlier."""
-    return B.sales_vs_last_year(_star(spark, source_dir))
+    return B.sales_vs_last_year(filtered(_star(spark, source_dir), filters))
 
 
-def sales_category_income(spark: SparkSession, source_dir: str) -> DataFrame:
+def sales_category_income(spark: SparkSession, source_dir: str, filters: Filters = None) -> DataFrame:
     """Units per category and income segment for the top ten categories."""
-    return B.sales_category_income(_star(spark, source_dir))
+    return B.sales_category_income(filtered(_star(spark, source_dir), filters))
 
 
-def sales_segment_loyalty(spark: SparkSession, source_dir: str) -> DataFrame:
+def sales_segment_loyalty(spark: SparkSession, source_dir: str, filters: Filters = None) -> DataFrame:
     """Units, orders, revenue and profit per segment and loyalty tier, with a total row."""
-    return B.sales_segment_loyalty(_star(spark, source_dir))
+    return B.sales_segment_loyalty(filtered(_star(spark, source_dir), filters))
 
 
-def customer_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_kpis(spark: SparkSession, source_dir: str, filters: Filters = None) -> DataFrame:
     """Customer page headline cards for the saved city."""
-    return B.customer_kpis(_star(spark, source_dir))
+    return B.customer_kpis(filtered(_star(spark, source_dir), filters))
 
 
-def customer_age_loyalty(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_age_loyalty(spark: SparkSession, source_dir: str, filters: Filters = None) -> DataFrame:
     """Customers per age band and loyalty tier in the saved city."""
-    return B.customer_age_loyalty(_star(spark, source_dir))
+    return B.customer_age_loyalty(filtered(_star(spark, source_dir), filters))
 
 
-def customer_channel_income(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_channel_income(spark: SparkSession, source_dir: str, filters: Filters = None) -> DataFrame:
     """Orders per preferred channel and income segment in the saved city."""
-    return B.customer_channel_income(_star(spark, source_dir))
+    return B.customer_channel_income(filtered(_star(spark, source_dir), filters))
 
 
-def customer_segment_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_segment_revenue(spark: SparkSession, source_dir: str, filters: Filters = None) -> DataFrame:
     """Net revenue per customer segment in the saved city."""
-    return B.customer_segment_revenue(_star(spark, source_dir))
+    return B.customer_segment_revenue(filtered(_star(spark, source_dir), filters))
 
 
-def customer_segment_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_segment_counts(spark: SparkSession, source_dir: str, filters: Filters = None) -> DataFrame:
     """Customers per customer segment in the saved city."""
-    return B.customer_segment_counts(_star(spark, source_dir))
+    return B.customer_segment_counts(filtered(_star(spark, source_dir), filters))
 
 
-def customer_segment_gender(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_segment_gender(spark: SparkSession, source_dir: str, filters: Filters = None) -> DataFrame:
     """Customers, revenue and profit per segment and gender in the saved city, with a total row."""
-    return B.customer_segment_gender(_star(spark, source_dir))
+    return B.customer_segment_gender(filtered(_star(spark, source_dir), filters))
 
 
 def slicer_domains(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -552,6 +558,16 @@ def dashboard_slices(spark: SparkSession, source_dir: str) -> DataFrame:
     return B.dashboard_slices(_star(spark, source_dir))
 
 
+def dashboard_cross_filter(spark: SparkSession, source_dir: str, filters: Filters = None) -> DataFrame:
+    """What the other visuals of a page show after a click on a group of one, for every click."""
+    return B.dashboard_cross_filter(filtered(_star(spark, source_dir), filters))
+
+
+def measures_by_attribute(spark: SparkSession, source_dir: str, attributes: Sequence[str] = A.ATTRIBUTES) -> DataFrame:
+    """All sixteen measures per month and value of each of the named attributes."""
+    return A.measures_by_attribute(_star(spark, source_dir), list(attributes))
+
+
 # ---- persons ---------------------------------------------------------------------------
 
 

@@ -10,6 +10,9 @@ Three pages, each with a saved filter:
 category name reached through the product → category bridge; lines whose
 product or translation is unknown form one null category that competes like
 any other.  Top-N filters keep ties.
+
+Every query also takes a star under the user's own filters, as
+:func:`martlake.plans.filters.filtered` gives it; these add to the saved filter.
 """
 
 from __future__ import annotations
@@ -34,7 +37,7 @@ SALES_RANGE = (dt.date(2022, 12, 20), dt.date(2027, 3, 7))  # start inclusive, e
 CUSTOMER_CITY = "Delhi"
 
 
-def _money(c: str) -> Column:
+def _money(c: str | Column) -> Column:
     return F.sum(c).cast(D38_2)
 
 
@@ -45,30 +48,57 @@ def _orders() -> Column:
 # ---- page filters -------------------------------------------------------------
 
 
+def on_chosen_days(star: Star, rows: DataFrame) -> DataFrame:
+    """``rows`` (with the calendar's columns) on the days that the user's filters choose."""
+    if star.days is None:
+        return rows
+    chosen = calendar(star).where(star.days).select("full_date")
+    return rows.join(chosen, "full_date", "left_semi")
+
+
 def overview_calendar(star: Star) -> DataFrame:
-    return calendar(star).where(F.col("year") <= OVERVIEW_MAX_YEAR)
+    return on_chosen_days(star, calendar(star).where(F.col("year") <= OVERVIEW_MAX_YEAR))
 
 
 def overview_lines(star: Star) -> DataFrame:
-    return slice_range(dated_lines(star), "year", hi=OVERVIEW_MAX_YEAR, hi_inclusive=True)
+    return on_chosen_days(star, slice_range(dated_lines(star), "year", hi=OVERVIEW_MAX_YEAR, hi_inclusive=True))
 
 
 def sales_calendar(star: Star) -> DataFrame:
     lo, hi = SALES_RANGE
-    return calendar(star).where((F.col("full_date") >= F.lit(lo)) & (F.col("full_date") < F.lit(hi)))
+    return on_chosen_days(star, calendar(star).where((F.col("full_date") >= F.lit(lo)) & (F.col("full_date") < F.lit(hi))))
 
 
 def sales_page_lines(star: Star) -> DataFrame:
     lo, hi = SALES_RANGE
-    return slice_range(dated_lines(star), "full_date", lo, hi)
+    return on_chosen_days(star, slice_range(dated_lines(star), "full_date", lo, hi))
 
 
 def customer_page_lines(star: Star, cols: list[str]) -> DataFrame:
-    """Lines of customers whose profile city is the saved city (all dates, undated too)."""
+    """Lines of customers whose profile city is the saved city (all dates, undated too, unless days are chosen)."""
     cust = slice_values(star["dim_customer"], "city", [CUSTOMER_CITY]).select(
         "customer_sk", *[c for c in cols if c != "customer_sk"]
     )
-    return star["fact_sales"].join(cust, "customer_sk", "inner")
+    lines = star["fact_sales"] if star.days is None else on_chosen_days(star, dated_lines(star))
+    return lines.join(cust, "customer_sk", "inner")
+
+
+def _revenue_to_date(star: Star) -> tuple[DataFrame, Column]:
+    """The overview's lines, and net sales from January to the last chosen day for those lines that count there.
+
+    Where the user chooses days, lines from January on take part too, with ``on_page`` false.
+    """
+    if star.days is None:
+        return overview_lines(star).withColumn("on_page", F.lit(True)), F.when(F.col("year") == OVERVIEW_MAX_YEAR, F.col("net_sales"))
+    last = overview_calendar(star).agg(F.max("full_date")).first()[0] or dt.date(1, 1, 1)
+    to_date = F.col("full_date").between(dt.date(last.year, 1, 1), last)
+    page = overview_calendar(star).select("full_date", F.lit(True).alias("on_page"))
+    lines = dated_lines(star).join(page, "full_date", "left").withColumn("on_page", F.coalesce("on_page", F.lit(False)))
+    return lines.where(F.col("on_page") | to_date), F.when(to_date, F.col("net_sales"))
+
+
+def _on_page(column: str) -> Column:
+    return F.when(F.col("on_page"), F.col(column))
 
 
 # ---- overview page ------------------------------------------------------------------
@@ -76,16 +106,13 @@ def customer_page_lines(star: Star, cols: list[str]) -> DataFrame:
 
 def overview_kpis(star: Star) -> DataFrame:
     """Net revenue, orders, profit, units and year-to-date revenue at the last selected date."""
-    lines = overview_lines(star)
-    ytd_start = dt.date(OVERVIEW_MAX_YEAR, 1, 1)
-    ytd_end = dt.date(OVERVIEW_MAX_YEAR, 12, 31)
-    in_ytd = (F.col("full_date") >= F.lit(ytd_start)) & (F.col("full_date") <= F.lit(ytd_end))
+    lines, to_date = _revenue_to_date(star)
     return lines.agg(
-        _money("net_sales").alias("net_revenue"),
-        _orders().alias("total_orders"),
-        _money("profit").alias("gross_profit"),
-        F.sum(F.when(in_ytd, F.col("net_sales"))).cast(D38_2).alias("ytd_revenue"),
-        F.sum("quantity").cast("long").alias("total_units"),
+        _money(_on_page("net_sales")).alias("net_revenue"),
+        F.count_distinct(_on_page("order_id")).alias("total_orders"),
+        _money(_on_page("profit")).alias("gross_profit"),
+        _money(to_date).alias("ytd_revenue"),
+        F.sum(_on_page("quantity")).cast("long").alias("total_units"),
     )
 
 
@@ -159,22 +186,16 @@ def overview_city_revenue(star: Star) -> DataFrame:
 
 def overview_category_table(star: Star) -> DataFrame:
     """Per English category, plus a recomputed total row: revenue, profit, orders, units, YTD."""
-    lines = with_category(overview_lines(star), star).withColumnRenamed("category_name_english", "category")
-    return sort_by(
-        with_total(
-        lines,
-        ["category"],
-        [
-            _money("net_sales").alias("net_revenue"),
-            _money("profit").alias("gross_profit"),
-            _orders().alias("total_orders"),
-            F.sum("quantity").cast("long").alias("total_units"),
-            F.sum(F.when(F.col("year") == OVERVIEW_MAX_YEAR, F.col("net_sales"))).cast(D38_2).alias("ytd_revenue"),
-        ],
-    ),
-        desc=[],
-        asc=["is_total", "category"],
-    )
+    lines, to_date = _revenue_to_date(star)
+    lines = with_category(lines, star).withColumnRenamed("category_name_english", "category")
+    measures = [
+        _money(_on_page("net_sales")).alias("net_revenue"),
+        _money(_on_page("profit")).alias("gross_profit"),
+        F.count_distinct(_on_page("order_id")).alias("total_orders"),
+        F.sum(_on_page("quantity")).cast("long").alias("total_units"),
+        _money(to_date).alias("ytd_revenue"),
+    ]
+    return sort_by(with_total(lines, ["category"], measures), desc=[], asc=["is_total", "category"])
 
 
 # ---- sales page -------------------------------------------------------------------------
@@ -376,6 +397,67 @@ def dashboard_slices(star: Star) -> DataFrame:
 
 
 
+# The visuals of each page by their fields; those with equal fields show the same groups.
+VISUALS = {
+    "overview": [["month"], ["category"], ["city"]],
+    "sales": [["month"], ["category", "income_segment"], ["customer_segment", "loyalty_tier"]],
+    "customer": [
+        ["age_group", "loyalty_tier"], ["preferred_channel", "income_segment"], ["customer_segment"], ["customer_segment", "gender"],
+    ],
+}
+
+
+def _shared_figures(page: str, lines: DataFrame) -> DataFrame:
+    """Figures over the lines that two groups of different visuals share, once with either of them as the clicked one."""
+    visuals = VISUALS[page]
+    fields = list(dict.fromkeys(f for v in visuals for f in v))
+    pairs = {tuple(f for f in fields if f in a + b): (a, b) for a, b in combinations(visuals, 2)}
+    figures = lines.groupingSets([list(p) for p in pairs], *fields).agg(
+        _money("net_sales").alias("net_revenue"),
+        _money("profit").alias("gross_profit"),
+        _orders().alias("total_orders"),
+        F.sum("quantity").cast("long").alias("total_units"),
+        C.distinct_with_null("customer_sk").cast("long").alias("customers"),
+        F.concat_ws(",", *[F.when(F.grouping(f) == 0, F.lit(f)) for f in fields]).alias("pair"),
+    )
+
+    def side(role: str, visual: list[str]) -> list[Column]:
+        second = F.col(visual[1]).cast("string") if len(visual) > 1 else F.lit(None).cast("string")
+        return [F.lit(",".join(visual)).alias(role), F.col(visual[0]).cast("string").alias(f"{role}_1"), second.alias(f"{role}_2")]
+
+    both_ways = F.coalesce(
+        *[
+            F.when(F.col("pair") == ",".join(p), F.array(*[F.struct(*side("clicked", x), *side("shown", y)) for x, y in ((a, b), (b, a))]))
+            for p, (a, b) in pairs.items()
+        ]
+    )
+    return figures.withColumn("click", F.explode(both_ways)).select(
+        F.lit(page).alias("page"), "click.*", "net_revenue", "gross_profit", "total_orders", "total_units", "customers"
+    )
+
+
+def dashboard_cross_filter(star: Star) -> DataFrame:
+    """What every other visual of a page shows after a click on one group of one visual, for all clicks.
+
+    Lines are summed per order, customer and product before attributes are joined and the pairs of visuals multiply them.
+    """
+    sums = [F.sum(c).alias(c) for c in ("net_sales", "profit", "quantity")]
+
+    def placed(lines: DataFrame, *keys: str) -> DataFrame:
+        held = lines.groupBy("order_id", "customer_sk", *keys).agg(*sums)
+        return with_category(held, star).withColumnRenamed("category_name_english", "category") if "product_sk" in keys else held
+
+    profile = sorted({f for visuals in VISUALS.values() for v in visuals for f in v} - {"month", "category"})
+    overview = with_customer(placed(overview_lines(star), "month", "product_sk"), star, ["city"])
+    sales = with_customer(placed(sales_page_lines(star), "month", "product_sk"), star, [c for c in profile if c != "city"])
+    customer = customer_page_lines(star, [c for c in profile if c != "city"])
+    return (
+        _shared_figures("overview", overview)
+        .unionByName(_shared_figures("sales", sales))
+        .unionByName(_shared_figures("customer", customer))
+    )
+
+
 def slicer_domains(star: Star) -> DataFrame:
     """The values each list slicer offers (null included) and the bounds of each range slicer."""
 

@@ -14,7 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlake import session
@@ -40,6 +40,8 @@ class Star:
     # The facts as written: partitioned by month, with the ``month_key`` column,
     # for readers that join on it so that date filters prune whole months.
     partitioned: dict[str, DataFrame] = field(default_factory=dict)
+    # The days that the user's filters choose, as a condition on the calendar; None for all.
+    days: Column | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]

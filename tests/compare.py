@@ -7,6 +7,7 @@ import math
 from decimal import Decimal
 
 import duckdb
+from pyspark.sql import DataFrame
 
 from martlake.sources.schemas import RAW_FEEDS
 
@@ -54,3 +55,11 @@ def assert_same_rows(spark_rows, spark_cols, duck_rows, duck_cols, rel: float =
     assert len(left) == len(right), f"row counts differ: spark {len(left)} vs duckdb {len(right)}"
     for a, b in zip(left, right):
         assert all(_close(x, y, rel) for x, y in zip(a, b)), f"rows differ:\n spark  {a}\n duckdb {b}"
+
+
+def same_rows(left: DataFrame, right: DataFrame) -> None:
+    """Both have the same rows, whatever their order and column names."""
+    rows = [sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key) for df in (left, right)]
+    assert len(rows[0]) == len(rows[1]) > 0 or rows == [[], []], tuple(map(len, rows))
+    for a, b in zip(*rows, strict=True):
+        assert all(_close(x, y, 1e-9) for x, y in zip(a, b, strict=True)), (a, b)
