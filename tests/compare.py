@@ -59,7 +59,8 @@ def assert_same_rows(spark_rows, spark_cols, duck_rows, duck_cols, rel: float =
 
 def same_rows(left: DataFrame, right: DataFrame) -> None:
     """Both have the same rows, whatever their order and column names."""
-    rows = [sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key) for df in (left, right)]
+    exact_first = lambda row: (*(str(v) for v in row if not isinstance(v, float)), *_key(row))
+    rows = [sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=exact_first) for df in (left, right)]
     assert len(rows[0]) == len(rows[1]) > 0 or rows == [[], []], tuple(map(len, rows))
     for a, b in zip(*rows, strict=True):
         assert all(_close(x, y, 1e-9) for x, y in zip(a, b, strict=True)), (a, b)
