@@ -9,6 +9,7 @@ DataFrame.  Job functions also write their tables under the output root (see
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -154,28 +155,40 @@ def _stream_source(spark: SparkSession, source_dir: str, feed: str) -> S.StreamS
     return S.StreamSource(source_dir, name)
 
 
-def _stream_sales(spark: SparkSession, source_dir: str) -> str:
-    star = _star(spark, source_dir)
+def _stream_dir(spark: SparkSession, source_dir: str, job: str) -> str:
+    """The lasting place of a streaming job's progress and output for one source folder.
+
+    New files in a feed's folder are new input.  A feed that is a single file is
+    one delivery; when another file takes its place, the job starts anew.
+    """
+    feeds = [session.join(source_dir, f"{feed}.parquet") for feed in ("shop_orders", "order_items")]
+    single = [session.file_fingerprint(spark, feed) for feed in feeds if not session.is_dir(spark, feed)]
+    name = hashlib.sha1("|".join([source_dir.rstrip("/"), *single]).encode()).hexdigest()[:16]
+    return _table_dir(spark, "streams", name, f"{job}-{S.STATE_VERSION}")
+
+
+def _stream_lines(spark: SparkSession, source_dir: str) -> str:
     return S.ingest_sales_stream(
         spark,
         _stream_source(spark, source_dir, "shop_orders"),
         _stream_source(spark, source_dir, "order_items"),
-        star.raw,
-        star.tables,
-        _job_dir(spark, source_dir, "order_stream"),
+        _stream_dir(spark, source_dir, "order_lines"),
     )
 
 
 def order_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ingest orders and lines as streams into the sales fact (exactly once, resumable)."""
-    return spark.read.parquet(_stream_sales(spark, source_dir))
+    lines = spark.read.parquet(_stream_lines(spark, source_dir))
+    star = _star(spark, source_dir)
+    return S.sales_lines(lines, star.raw, star.tables)
 
 
 def streaming_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily orders, revenue and profit kept current from the sales-line stream."""
-    sink = _stream_sales(spark, source_dir)
-    daily = S.maintain_daily_revenue(spark, sink, _job_dir(spark, source_dir, "daily_revenue_stream"))
-    return S.daily_revenue_table(spark, daily, _star(spark, source_dir)["dim_date"])
+    star = _star(spark, source_dir)
+    lines, target = _stream_lines(spark, source_dir), _stream_dir(spark, source_dir, "daily_revenue")
+    S.maintain_daily_revenue(spark, lines, target, star.raw, star.tables)
+    return S.daily_revenue_table(spark, target, star["dim_date"])
 
 
 # ---- dimensions -------------------------------------------------------------------

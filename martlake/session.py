@@ -141,13 +141,17 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+# Folders of the package that decide what the star and its reports hold.
+STAR_SOURCES = ("functions", "operators", "plans", "sources")
+
+
 @functools.lru_cache(maxsize=1)
 def code_version() -> str:
-    """A short hash of this package's source, so outputs of different code never mix."""
+    """A short hash of the source behind the star and its reports, so outputs of different code never mix."""
     root = Path(__file__).parent
     h = hashlib.sha1()
     for p in sorted(root.rglob("*")):
-        if p.suffix in (".py", ".sql") and p.is_file():
+        if p.suffix in (".py", ".sql") and p.is_file() and p.relative_to(root).parts[0] in STAR_SOURCES:
             h.update(p.relative_to(root).as_posix().encode())
             h.update(p.read_bytes())
     return h.hexdigest()[:10]

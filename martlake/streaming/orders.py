@@ -2,17 +2,17 @@
 
 ``ingest_sales_stream`` reads the order and order-line feeds as file streams,
 drops re-delivered rows (streaming de-duplication), holds each line until its
-order arrives (stream-stream inner join, state kept in the state store), looks
-up keys in the static star, and appends finished sales lines to a Parquet
-sink.  The file sink and the checkpoint make the output exactly-once: a
-restart resumes from saved progress and never writes a line twice.
-
-``maintain_daily_revenue`` consumes that sales sink as a stream.  Each
-micro-batch is reduced to (day, order) partial sums, merged into a table of
-order-days partitioned by month, and the affected months of the daily table
-are recomputed and replaced.  Replaying a batch replaces its own rows, so a restart
-neither loses nor double-counts a line, and a line dated far in the past
-simply updates its own day.
+order arrives (stream-stream inner join, state kept in the state store), and
+appends the lines with their order to a Parquet sink.  The file sink and the
+checkpoint make the output exactly-once: a restart resumes from saved progress
+and never writes a line twice.  Lines keep the ids of the feeds; ``sales_lines``
+looks up the star's keys on reading, so progress outlasts any rebuild of the star.
+
+``maintain_daily_revenue`` consumes that sink as a stream.  Each micro-batch is
+reduced to sums per day and order, which are written to a folder of the batch's
+own.  Nothing that an earlier batch wrote is touched, and a batch that is run
+again replaces its own folder, so a restart neither loses nor double-counts a
+line, and a line dated far in the past simply adds to its own day.
 """
 
 from __future__ import annotations
@@ -24,11 +24,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martlake import session
-from martlake.functions import columns as C
 from martlake.plans import facts as FT
+from martlake.sources import sinks
 from martlake.sources.schemas import RAW_FEEDS
 
 STREAM_COLUMNS = [c for c in FT.SALES_COLUMNS if c != "sales_sk"]
+STATE_VERSION = 1  # raise it when saved progress no longer fits the queries here, which then start anew
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -56,42 +57,18 @@ def _use_rocksdb(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB)
 
 
-def sales_line_stream(
-    spark: SparkSession,
-    orders: StreamSource,
-    items: StreamSource,
-    static_raw: dict[str, DataFrame],
-    dims: dict[str, DataFrame],
-    order_keys: DataFrame,
-) -> DataFrame:
-    """The streaming plan: de-duplicated lines joined to their orders, with keys and economics."""
-    o = FT.shifted_orders(read_stream(spark, "shop_orders", orders)).dropDuplicates(["order_id"])
-    i = read_stream(spark, "order_items", items).dropDuplicates(["order_id", "order_item_id"])
-    joined = i.join(o, "order_id", "inner")
-    return FT.enrich_lines(joined, order_keys, static_raw["sellers"], dims).select(*STREAM_COLUMNS)
-
-
-def ingest_sales_stream(
-    spark: SparkSession,
-    orders: StreamSource,
-    items: StreamSource,
-    static_raw: dict[str, DataFrame],
-    dims: dict[str, DataFrame],
-    target: str,
-) -> str:
-    """Run the ingest until all available input is processed; return the sales sink folder.
+def ingest_sales_stream(spark: SparkSession, orders: StreamSource, items: StreamSource, target: str) -> str:
+    """Run the ingest until all available input is processed; return the folder of the order lines.
 
     Progress is saved under ``target``; calling again resumes from it.
     """
     _use_rocksdb(spark)
-    keys_dir = session.join(target, "order_payment_keys")
-    if not session.exists(spark, session.join(keys_dir, "_SUCCESS")):
-        FT.order_payment_keys(static_raw["order_payments"], dims).write.mode("overwrite").parquet(keys_dir)
-    order_keys = spark.read.parquet(keys_dir)
-    lines = sales_line_stream(spark, orders, items, static_raw, dims, order_keys)
-    sink = session.join(target, "fact_sales")
+    o = FT.shifted_orders(read_stream(spark, "shop_orders", orders)).dropDuplicates(["order_id"])
+    i = read_stream(spark, "order_items", items).dropDuplicates(["order_id", "order_item_id"])
+    sink = session.join(target, "order_lines")
     query = (
-        lines.writeStream.format("parquet")
+        i.join(o, "order_id", "inner")
+        .writeStream.format("parquet")
         .option("path", sink)
         .option("checkpointLocation", session.join(target, "_checkpoint"))
         .outputMode("append")
@@ -102,77 +79,66 @@ def ingest_sales_stream(
     return sink
 
 
-def _merge_batch(spark: SparkSession, target: str):
-    order_days_dir = session.join(target, "order_days")
-    daily_dir = session.join(target, "daily")
+def sales_lines(lines: DataFrame, static_raw: dict[str, DataFrame], dims: dict[str, DataFrame]) -> DataFrame:
+    """Ingested lines as rows of the sales fact, with the keys of ``dims``."""
+    order_keys = FT.order_payment_keys(static_raw["order_payments"], dims)
+    return FT.enrich_lines(lines, order_keys, static_raw["sellers"], dims).select(*STREAM_COLUMNS)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        parts = (
-            batch.groupBy("date_sk", "order_id")
-            .agg(F.sum("net_sales").alias("net_sales"), F.sum("profit").alias("profit"))
-            .withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .withColumn("month_key", C.month_key())
-        )
-        # Months touched by this batch: at most one per calendar month, small enough to list.
-        months = [r["month_key"] for r in parts.select("month_key").distinct().collect()]
-        if not months:
-            return
-        if session.exists(spark, session.join(order_days_dir, "_SUCCESS")):
-            existing = (
-                spark.read.parquet(order_days_dir)
-                .where(F.col("month_key").isin(months) & (F.col("batch_id") != batch_id))
-                .select(*parts.columns)
-            )
-            merged = existing.unionByName(parts)
-        else:
-            merged = parts
-        # Cut the lineage to the folder about to be replaced.
-        session.checkpoint_dir(spark)
-        merged = merged.checkpoint(eager=True)
-        (
-            merged.repartition("month_key", "order_id")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month_key")
-            .parquet(order_days_dir)
-        )
-        per_order = merged.groupBy("month_key", "date_sk", "order_id").agg(
-            F.sum("net_sales").alias("net_sales"), F.sum("profit").alias("profit")
-        )
-        daily = per_order.groupBy("month_key", "date_sk").agg(
-            F.count(F.lit(1)).alias("total_orders"),
-            F.sum("net_sales").cast(T.DecimalType(38, 2)).alias("total_revenue"),
-            F.sum("profit").cast(T.DecimalType(38, 2)).alias("total_profit"),
-        )
-        (
-            daily.repartition("month_key")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month_key")
-            .parquet(daily_dir)
-        )
 
-    return merge
+def maintain_daily_revenue(
+    spark: SparkSession, sink: str, target: str, static_raw: dict[str, DataFrame], dims: dict[str, DataFrame], merge_after: int = 100
+) -> str:
+    """Add what is new in the order lines to the sums per day and order; return their folder.
 
+    After ``merge_after`` batches their sums are merged into one table, so that
+    readers never open very many small files.
+    """
+    parts = session.join(target, "parts")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        sums = sales_lines(batch, static_raw, dims).groupBy("date_sk", "order_id").agg(
+            F.sum("net_sales").alias("net_sales"), F.sum("profit").alias("profit")
+        )
+        sums.write.mode("overwrite").parquet(session.join(parts, f"batch={batch_id}"))
 
-def maintain_daily_revenue(spark: SparkSession, sales_sink: str, target: str) -> str:
-    """Fold the sales-line stream into per-day orders, revenue and profit; return the daily folder."""
-    schema = spark.read.parquet(sales_sink).schema
-    stream = spark.readStream.schema(schema).parquet(sales_sink)
     query = (
-        stream.writeStream.foreachBatch(_merge_batch(spark, target))
+        spark.readStream.schema(spark.read.parquet(sink).schema)
+        .parquet(sink)
+        .writeStream.foreachBatch(add)
         .option("checkpointLocation", session.join(target, "_checkpoint"))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return session.join(target, "daily")
-
-
-def daily_revenue_table(spark: SparkSession, daily_dir: str, calendar: DataFrame) -> DataFrame:
-    """The maintained daily table for calendar days, shaped like the daily sales summary."""
-    daily = spark.read.parquet(daily_dir).drop("month_key")
-    cal = F.broadcast(calendar.select("date_sk", "full_date"))
-    return daily.join(cal, "date_sk", "inner").select(
-        "date_sk", "full_date", F.col("total_orders").cast("long"), "total_revenue", "total_profit"
+    written = [int(name.partition("=")[2]) for name in session.list_dirs(spark, parts)]
+    if len([n for n in written if n > _merged_up_to(spark, target)]) >= merge_after:
+        merged = _order_days(spark, target).withColumn("up_to", F.lit(max(written)))
+        sinks.publish(merged, session.join(target, "merged"))
+    return target
+
+
+def _merged_up_to(spark: SparkSession, target: str) -> int:
+    merged = sinks.read_current(spark, session.join(target, "merged"))
+    last = merged.agg(F.max("up_to")).first()[0] if merged is not None else None
+    return -1 if last is None else last
+
+
+def _order_days(spark: SparkSession, target: str) -> DataFrame:
+    """Sums per day and order over the merged table and all later batches."""
+    columns = ["date_sk", "order_id", "net_sales", "profit"]
+    rows = spark.read.parquet(session.join(target, "parts")).where(F.col("batch") > _merged_up_to(spark, target)).select(*columns)
+    merged = sinks.read_current(spark, session.join(target, "merged"))
+    if merged is not None:
+        rows = rows.unionByName(merged.select(*columns))
+    return rows.groupBy("date_sk", "order_id").agg(F.sum("net_sales").alias("net_sales"), F.sum("profit").alias("profit"))
+
+
+def daily_revenue_table(spark: SparkSession, target: str, calendar: DataFrame) -> DataFrame:
+    """The maintained sums per calendar day, shaped like the daily sales summary."""
+    days = _order_days(spark, target).groupBy("date_sk").agg(
+        F.count(F.lit(1)).alias("total_orders"),
+        F.sum("net_sales").cast(T.DecimalType(38, 2)).alias("total_revenue"),
+        F.sum("profit").cast(T.DecimalType(38, 2)).alias("total_profit"),
     )
+    cal = F.broadcast(calendar.select("date_sk", "full_date"))
+    return days.join(cal, "date_sk", "inner").select("date_sk", "full_date", "total_orders", "total_revenue", "total_profit")

@@ -7,11 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from martlake import session
+from martlake import catalog, session
 from martlake.plans.star import load_star
-from martlake.plans.summaries import sales_daily
+from martlake.sources.schemas import RAW_FEEDS
 from martlake.streaming import orders as S
 
+from .compare import same_rows
+
 
 def _write_chunks(table, folder, prefix, bounds):
     os.makedirs(folder, exist_ok=True)
@@ -52,13 +54,13 @@ def test_ingest_equals_batch_fact_after_restart(spark, stream_setup):
     _write_chunks(st["items"], idir, "a", st["first_items"])
     _write_chunks(st["orders"], odir, "a", st["first_orders"])
     src_o, src_i = S.StreamSource(odir), S.StreamSource(idir)
-    sink = S.ingest_sales_stream(spark, src_o, src_i, st["star"].raw, st["star"].tables, target)
+    sink = S.ingest_sales_stream(spark, src_o, src_i, target)
     first = spark.read.parquet(sink).count()
     # The rest arrives, late orders last; the job resumes from its saved progress.
     _write_chunks(st["items"], idir, "b", st["later_items"])
     _write_chunks(st["orders"], odir, "b", st["later_orders"])
-    sink = S.ingest_sales_stream(spark, src_o, src_i, st["star"].raw, st["star"].tables, target)
-    got = spark.read.parquet(sink)
+    sink = S.ingest_sales_stream(spark, src_o, src_i, target)
+    got = S.sales_lines(spark.read.parquet(sink), st["star"].raw, st["star"].tables)
     assert got.count() >= first
 
     batch = st["star"]["fact_sales"].where(F.col("order_id") != st["withheld"]).drop("sales_sk")
@@ -67,10 +69,10 @@ def test_ingest_equals_batch_fact_after_restart(spark, stream_setup):
     assert batch.exceptAll(got.select(batch.columns)).count() == 0
 
     # Running again with no new input changes nothing.
-    sink = S.ingest_sales_stream(spark, src_o, src_i, st["star"].raw, st["star"].tables, target)
+    sink = S.ingest_sales_stream(spark, src_o, src_i, target)
     assert spark.read.parquet(sink).count() == batch.count()
 
-    daily_dir = S.maintain_daily_revenue(spark, sink, os.path.join(st["root"], "daily"))
+    daily_dir = S.maintain_daily_revenue(spark, sink, os.path.join(st["root"], "daily"), st["star"].raw, st["star"].tables)
     daily = S.daily_revenue_table(spark, daily_dir, st["star"]["dim_date"])
     expected = (
         st["star"]["fact_sales"]
@@ -87,26 +89,49 @@ def test_ingest_equals_batch_fact_after_restart(spark, stream_setup):
     assert expected.exceptAll(daily).count() == 0
 
 
-def test_daily_revenue_is_replay_safe(spark, stream_setup):
-    """Folding the same sales sink twice into one target gives the same daily table."""
+def test_daily_revenue_survives_stops_and_merges(spark, stream_setup, monkeypatch):
+    """A stop while sums are written loses nothing, and merged batches give the same days."""
     st = stream_setup
-    sink = os.path.join(st["root"], "job", "fact_sales")
-    if not session.exists(spark, sink):
-        pytest.skip("ingest test did not run")
-    target = os.path.join(st["root"], "daily2")
-    d1 = S.daily_revenue_table(spark, S.maintain_daily_revenue(spark, sink, target), st["star"]["dim_date"])
-    first = sorted(d1.collect())
-    d2 = S.daily_revenue_table(spark, S.maintain_daily_revenue(spark, sink, target), st["star"]["dim_date"])
-    assert sorted(d2.collect()) == first
-    whole = sales_daily(st["star"])
-    assert len(first) <= whole.count()
-
-
-def test_feeds_stored_as_folders_are_streamed_whole(spark, odd, tmp_path):
-    from martlake import catalog
-    from martlake.sources.schemas import RAW_FEEDS
+    static = st["star"].raw, st["star"].tables
+    orders, items, target = (os.path.join(st["root"], n) for n in ("orders3", "items3", "daily3"))
+    sink = os.path.join(st["root"], "job3")
+
+    def arrive(n):
+        bounds = [(n * st["orders"].num_rows // 3, (n + 1) * st["orders"].num_rows // 3)]
+        _write_chunks(st["orders"], orders, f"part{n}", bounds)
+        _write_chunks(st["items"], items, f"part{n}", [(0, st["items"].num_rows)] if n == 0 else [(0, 1)])
+        return S.ingest_sales_stream(spark, S.StreamSource(orders), S.StreamSource(items), sink)
+
+    S.maintain_daily_revenue(spark, arrive(0), target, *static)
+    lines = arrive(1)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(S.session, "join", lambda *parts: "stopped://" if parts[-1].startswith("batch=") else "/".join(parts))
+        S.maintain_daily_revenue(spark, lines, target, *static)
+    S.maintain_daily_revenue(spark, lines, target, *static, merge_after=2)
+    S.maintain_daily_revenue(spark, arrive(2), target, *static, merge_after=2)
+    assert session.list_dirs(spark, os.path.join(target, "merged"))
+    known = st["star"]["fact_sales"].where(F.col("order_id") != st["withheld"])
+    expected = known.join(st["star"]["dim_date"].select("date_sk", "full_date"), "date_sk").groupBy("date_sk", "full_date").agg(
+        F.count_distinct("order_id"), F.sum("net_sales").cast("decimal(38,2)"), F.sum("profit").cast("decimal(38,2)")
+    )
+    same_rows(S.daily_revenue_table(spark, target, st["star"]["dim_date"]), expected)
+
 
+def test_new_files_are_all_that_a_later_run_reads(spark, odd, tmp_path):
+    """Between two runs of the jobs new files arrive; the star is built anew, and only the new lines are processed."""
     for name in RAW_FEEDS:
         spark.read.parquet(f"{odd}/{name}.parquet").repartition(2).write.parquet(str(tmp_path / f"{name}.parquet"))
-    streamed = catalog.order_stream_ingest(spark, str(tmp_path))
-    assert streamed.count() == catalog.fact_sales(spark, str(tmp_path)).count() > 0
+    folder = str(tmp_path)
+    first = catalog.order_stream_ingest(spark, folder).count()
+    assert first == catalog.fact_sales(spark, folder).count() > 0
+    assert catalog.streaming_daily_revenue(spark, folder).count() > 0
+    lines = os.path.join(catalog._stream_dir(spark, folder, "order_lines"), "order_lines")
+    held = {n for n in session.list_file_names(spark, lines) if n.endswith(".parquet")}
+    order = spark.read.parquet(f"{folder}/shop_orders.parquet").where("order_status = 'delivered'").limit(1)
+    item = spark.read.parquet(f"{folder}/order_items.parquet").limit(1)
+    order.withColumn("order_id", F.lit("new order")).write.mode("append").parquet(f"{folder}/shop_orders.parquet")
+    item.withColumn("order_id", F.lit("new order")).write.mode("append").parquet(f"{folder}/order_items.parquet")
+    same_rows(catalog.order_stream_ingest(spark, folder), catalog.fact_sales(spark, folder).drop("sales_sk"))
+    added = [n for n in session.list_file_names(spark, lines) if n.endswith(".parquet") and n not in held]
+    assert spark.read.parquet(*[f"{lines}/{n}" for n in added]).count() == 1
+    same_rows(catalog.streaming_daily_revenue(spark, folder), catalog.sales_daily(spark, folder))
