@@ -21,6 +21,7 @@ from martlake.plans import dimensions as D
 from martlake.plans import erp as E
 from martlake.plans import jobs as J
 from martlake.plans import measures as M
+from martlake.plans import operations as O
 from martlake.plans import persons as P
 from martlake.plans import quality as Q
 from martlake.plans import scorecards as SC
@@ -28,7 +29,7 @@ from martlake.plans import summaries as R
 from martlake.plans.filters import Choice, filtered
 from martlake.plans.star import etl_root, load_star, source_fingerprint
 from martlake.sources import sinks
-from martlake.sources.raw import read_feed
+from martlake.sources.raw import read_feed, read_raw
 from martlake.sources.schemas import STAR_TABLES
 from martlake.streaming import orders as S
 
@@ -609,6 +610,39 @@ def customer_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
     return P.customer_rfm(_star(spark, source_dir))
 
 
+def active_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact number of persons who bought on each day and in the 7, 30 and 365 days up to it."""
+    return P.active_buyers(_star(spark, source_dir))
+
+
+def person_record(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One record per person with all accounts and orders, written so that one person is found quickly."""
+    return P.write_person_records(read_raw(spark, source_dir), _table_dir(spark, "service", "person_record"))
+
+
+# ---- operations ---------------------------------------------------------------------------
+
+
+def fill_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of what was ordered was shipped, per month."""
+    return O.fill_rate(_star(spark, source_dir), _feed(spark, source_dir, "shipments"))
+
+
+def return_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Returned lines, refunds and days to return per supplier and reason."""
+    return O.return_reasons(_star(spark, source_dir), _feed(spark, source_dir, "return_details"))
+
+
+def basket_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products bought together, and how much more often than by chance."""
+    return O.basket_pairs(_feed(spark, source_dir, "shop_orders"), _feed(spark, source_dir, "order_items"))
+
+
+def campaign_uplift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The shop's revenue while each campaign ran and before it, beside what the campaign claims."""
+    return O.campaign_uplift(_star(spark, source_dir))
+
+
 # ---- checks ----------------------------------------------------------------------------
 
 
@@ -619,8 +653,7 @@ def foreign_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Null, duplicate and conflicting declared keys of the raw feeds."""
-    star = _star(spark, source_dir)
-    return Q.key_violations(star.raw)
+    return Q.key_violations(read_raw(spark, source_dir))
 
 
 def type_violations(spark: SparkSession, source_dir: str) -> DataFrame:

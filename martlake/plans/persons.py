@@ -9,7 +9,7 @@ many lines nor a busy month gathers rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,7 +17,9 @@ from martlake import session
 from martlake.functions import columns as C
 from martlake.operators.keys import dense_keys
 from martlake.plans.lines import dated_lines
+from martlake.plans.scorecards import payment_reconciliation
 from martlake.plans.star import Star
+from martlake.sources import sinks
 
 D38_2 = T.DecimalType(38, 2)
 PERSON = "customer_unique_id"
@@ -162,3 +164,61 @@ def customer_rfm(star: Star) -> DataFrame:
         _fifth(persons, "orders", total).alias("frequency_score"),
         _fifth(persons, "revenue", total).alias("revenue_score"),
     )
+
+
+def active_buyers(star: Star, windows: tuple[int, ...] = (1, 7, 30, 365)) -> DataFrame:
+    """Exact number of persons who bought within so many days up to each day.
+
+    A purchase makes a person active from its day until the window ends or the
+    next purchase takes over, so each person adds one and takes one away at
+    known days, and nobody is counted twice however often they buy.
+    """
+    bought = person_orders(star).select(PERSON, "full_date").distinct()
+    following = F.lead("full_date").over(Window.partitionBy(PERSON).orderBy("full_date"))
+    spans = bought.withColumn("next", following)
+    steps = F.array(
+        *[
+            F.struct(day.alias("day"), *[F.lit(delta if w == other else 0).alias(f"buyers_{other}") for other in windows])
+            for w in windows
+            for day, delta in ((F.col("full_date"), 1), (F.least(F.date_add("full_date", w), F.col("next")), -1))
+        ]
+    )
+    names = [f"buyers_{w}" for w in windows]
+    changes = spans.select(F.inline(steps)).groupBy("day").agg(*[F.sum(n).alias(n) for n in names])
+    ends = bought.agg(F.min("full_date").alias("first"), F.max("full_date").alias("last"))
+    days = ends.where("first is not null").select(F.explode(F.sequence("first", "last")).alias("full_date"))
+    # One row per day: bounded by the calendar.
+    so_far = Window.orderBy("full_date").rowsBetween(Window.unboundedPreceding, 0)
+    return days.join(changes, F.col("full_date") == F.col("day"), "left").select(
+        "full_date", *[F.coalesce(F.sum(n).over(so_far), F.lit(0)).alias(n) for n in names]
+    )
+
+
+def person_records(raw: dict[str, DataFrame]) -> DataFrame:
+    """One row per person: their accounts, and all their orders by time with cost, payment and lowest review score."""
+    accounts = raw["customers"].select("customer_id", PERSON)
+    money = payment_reconciliation(raw["shop_orders"], raw["order_items"], raw["order_payments"])
+    scores = raw["order_reviews"].groupBy("order_id").agg(F.min("review_score").alias("lowest_score"))
+    order = ["order_id", "order_status", "purchased_at", "line_count", "charged", "paid", "lowest_score"]
+    orders = (
+        raw["shop_orders"]
+        .select("order_id", "customer_id", "order_status", F.col("order_purchase_timestamp").alias("purchased_at"))
+        .join(money.select("order_id", "line_count", "charged", "paid"), "order_id")
+        .join(scores, "order_id", "left")
+        .join(accounts, "customer_id")
+        .groupBy(PERSON)
+        .agg(F.collect_list(F.struct(F.col("purchased_at").isNull().alias("undated"), F.col("purchased_at").alias("at"), *order)).alias("orders"))
+        .select(F.col(PERSON).alias("buyer"), F.transform(F.array_sort("orders"), lambda o: F.struct(*[o[c].alias(c) for c in order])).alias("orders"))
+    )
+    people = accounts.groupBy(PERSON).agg(F.array_sort(F.collect_list("customer_id")).alias("accounts"))
+    none = F.array().cast(orders.schema["orders"].dataType)
+    return people.join(orders, F.col(PERSON).eqNullSafe(F.col("buyer")), "left").select(
+        PERSON, "accounts", F.coalesce("orders", none).alias("orders")
+    )
+
+
+def write_person_records(raw: dict[str, DataFrame], target: str) -> DataFrame:
+    """Publish the records in the order of their ids, so that looking up one person opens one file and one part of it."""
+    records = person_records(raw)
+    path = sinks.publish(records.repartitionByRange(PERSON).sortWithinPartitions(PERSON), target, row_group_bytes=8 << 20)
+    return records.sparkSession.read.parquet(path)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martlake import session
-from martlake.sources.schemas import RAW_FEEDS, Feed
+from martlake.sources.schemas import RAW_FEEDS, REPORT_FEEDS, Feed
 
 ORDER_FILE = "_file"
 STANDARD_CHARSETS = {"utf-8", "us-ascii", "iso-8859-1", "utf-16", "utf-16be", "utf-16le", "utf-32"}
@@ -104,7 +104,7 @@ def read_feed(
     text that means null (by default an empty field) and ``encoding`` the
     file's character set (for example ``windows-1252``).
     """
-    feed: Feed = RAW_FEEDS[name]
+    feed: Feed = (RAW_FEEDS | REPORT_FEEDS)[name]
     path = feed_path(root, name, fmt)
     if not session.exists(spark, path):
         if feed.optional:

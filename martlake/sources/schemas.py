@@ -156,6 +156,27 @@ RAW_FEEDS: dict[str, Feed] = {
 }
 
 
+# Feeds that the star does without; single reports read them.
+REPORT_FEEDS: dict[str, Feed] = {
+    f.name: f
+    for f in [
+        Feed(
+            "shipments",
+            _struct(
+                ("shipment_id", STR), ("order_id", STR), ("order_item_id", INT), ("carrier", STR),
+                ("shipping_method", STR), ("shipped_at", TS),
+            ),
+            ("shipment_id", "order_id", "order_item_id"),
+        ),
+        Feed(
+            "return_details",
+            _struct(("order_id", STR), ("order_item_id", INT), ("reason", STR), ("days_to_return", INT)),
+            ("order_id", "order_item_id"),
+        ),
+    ]
+}
+
+
 @dataclass(frozen=True)
 class StarColumn:
     """One warehouse column: its Spark type and its declared SQL type."""

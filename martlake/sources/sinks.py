@@ -35,7 +35,7 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
     return spark.read.parquet(path) if path else None
 
 
-def publish(df: DataFrame, table_dir: str, partition_by: list[str] | None = None, max_records: int | None = None) -> str:
+def publish(df: DataFrame, table_dir: str, partition_by: list[str] | None = None, max_records: int | None = None, row_group_bytes: int | None = None) -> str:
     """Write ``df`` as a new version of the table at ``table_dir`` and return its folder."""
     spark = df.sparkSession
     stamp = f"{VERSION_PREFIX}{time.time_ns():020d}"
@@ -45,6 +45,8 @@ def publish(df: DataFrame, table_dir: str, partition_by: list[str] | None = None
         w = w.partitionBy(*partition_by)
     if max_records:
         w = w.option("maxRecordsPerFile", max_records)
+    if row_group_bytes:
+        w = w.option("parquet.block.size", row_group_bytes)
     w.parquet(path)
     if not session.exists(spark, session.join(path, "_SUCCESS")):
         raise RuntimeError(f"write of {table_dir} did not commit")

@@ -9,13 +9,13 @@ from decimal import Decimal
 import duckdb
 from pyspark.sql import DataFrame
 
-from martlake.sources.schemas import RAW_FEEDS
+from martlake.sources.schemas import RAW_FEEDS, REPORT_FEEDS
 
 
 def duck_connection(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in RAW_FEEDS:
+    for name in RAW_FEEDS | REPORT_FEEDS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
 
