@@ -33,6 +33,7 @@ from martlake.sources.raw import read_feed, read_raw
 from martlake.sources.schemas import STAR_TABLES
 from martlake.streaming import orders as S
 
+DATABASE = "martlake"
 Filters = dict[str, Choice] | None  # field of the model -> the user's choice
 
 
@@ -73,6 +74,16 @@ def warehouse_table(spark: SparkSession, name: str) -> DataFrame:
     return table
 
 
+def register_warehouse(spark: SparkSession, names: list[str]) -> None:
+    """Let SQL find the current version of each warehouse table as ``martlake.<name>``; call it again after a rebuild."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {DATABASE}")
+    for name in names:
+        path = sinks.current_version(spark, _table_dir(spark, "warehouse", name))
+        if path is None:
+            raise LookupError(f"no warehouse table {name!r} is published")
+        spark.sql(f"CREATE OR REPLACE VIEW {DATABASE}.{name} AS SELECT * FROM parquet.`{path}`")
+
+
 # ---- ingest, ETL and loads ---------------------------------------------------------
 
 
@@ -93,13 +104,15 @@ def warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def semantic_model_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Bring the warehouse up to date, then read every table of the dashboards' model by its name and count it."""
+    """Bring the warehouse up to date, then import every table of the dashboards' model by its name, and count it.
+
+    The tables can then be queried in SQL as ``martlake.<name>``.
+    """
     warehouse_load(spark, source_dir)
     customer_mapping(spark, source_dir)
     names = [*STAR_TABLES, "customer_mapping"]
-    return spark.createDataFrame(
-        [(name, warehouse_table(spark, name).count()) for name in names], "table_name string, row_count long"
-    )
+    register_warehouse(spark, names)
+    return J.import_tables({name: spark.table(f"{DATABASE}.{name}") for name in names})
 
 
 def reporting_refresh(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -308,17 +308,28 @@ FACT_SORT = {
 }
 
 
+# Keys that rows are looked up by inside a month.
+LOOKUP_KEYS = ("customer_sk", "product_sk")
+
+
 def _checksum(df: DataFrame) -> DataFrame:
     """Order-independent fingerprint of a table's rows: count and sum of row hashes."""
     h = F.xxhash64(*[F.col(c) for c in sorted(df.columns)])
     return df.agg(F.count(F.lit(1)).alias("n"), F.sum(h.cast(T.DecimalType(38, 0))).alias("h"))
 
 
+def import_tables(tables: dict[str, DataFrame]) -> DataFrame:
+    """Read every column of every row of the tables, as an import does, and report their rows."""
+    return _counts(next(iter(tables.values())).sparkSession, [(n, _checksum(t).first()["n"]) for n, t in tables.items()], "table_name")
+
+
 def fact_layout(star: dict[str, DataFrame], target: str, partitions: int | None = None) -> DataFrame:
     """Write each fact partitioned by month, range-sorted inside, verify the read-back, report partitions.
 
     Range partitioning on (month, sort columns) spreads even the busiest month
-    over several tasks, and each task writes its key range in order.
+    over several tasks, and each task writes its key range in order.  Bloom
+    filters on the customer and product keys let a lookup skip the row groups
+    that don't hold the key, wherever the sort order leaves it scattered.
     """
     spark = next(iter(star.values())).sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -328,7 +339,10 @@ def fact_layout(star: dict[str, DataFrame], target: str, partitions: int | None
         order = ["month_key", *FACT_SORT[name]]
         laid = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
         path = session.join(target, name)
-        laid.write.mode("overwrite").partitionBy("month_key").parquet(path)
+        writer = laid.write.mode("overwrite").partitionBy("month_key")
+        for key in set(LOOKUP_KEYS).intersection(df.columns):
+            writer = writer.option(f"parquet.bloom.filter.enabled#{key}", True).option(f"parquet.enable.dictionary#{key}", False)
+        writer.parquet(path)
         back = spark.read.parquet(path)
         want, got = _checksum(df).collect()[0], _checksum(back.select(*df.columns)).collect()[0]
         if (want["n"], want["h"]) != (got["n"], got["h"]):

@@ -10,6 +10,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from martlake import catalog
 from martlake.plans import jobs as J
 from martlake.plans import summaries as R
 from martlake.plans.star import load_star
@@ -231,7 +232,6 @@ def test_data_quality_report_writes_json(spark, sf001):
 
 
 def test_reports_reuse_the_published_etl_star(spark, odd, monkeypatch):
-    from martlake import catalog
     from martlake.plans import star as S
 
     report = {r["table_name"]: r["row_count"] for r in catalog.star_schema_build(spark, odd).collect()}
@@ -248,16 +248,38 @@ def test_reports_reuse_the_published_etl_star(spark, odd, monkeypatch):
 
 
 def test_tables_are_found_by_name_alone(spark, odd):
-    import pytest
-
-    from martlake import catalog
-
     counts = {r.table_name: r.row_count for r in catalog.semantic_model_refresh(spark, odd).collect()}
     assert len(counts) == 18
     assert counts["fact_sales"] == catalog.fact_sales(spark, odd).count()
     assert catalog.warehouse_table(spark, "customer_mapping").count() == counts["customer_mapping"]
     with pytest.raises(LookupError):
         catalog.warehouse_table(spark, "no_such_table")
+    in_sql = "SELECT sum(net_sales), count(DISTINCT customer_unique_id) FROM martlake.fact_sales JOIN martlake.dim_customer USING (customer_sk)"
+    in_sql += " JOIN martlake.customer_mapping USING (customer_id)"
+    assert spark.sql(in_sql).first()[0] > 0
+
+
+def test_sql_follows_a_new_version(spark):
+    for value in (1, 2):
+        sinks.publish(spark.createDataFrame([(value,)], "a int"), catalog._table_dir(spark, "warehouse", "made_for_test"))
+        catalog.register_warehouse(spark, ["made_for_test"])
+        assert spark.sql("SELECT a FROM martlake.made_for_test").first()[0] == value
+
+
+def test_looking_up_a_customer_skips_most_rows(spark, odd, tmp_path):
+    star = load_star(spark, odd).tables
+    J.fact_layout(star, str(tmp_path))
+    customer = star["fact_sales"].where("customer_sk is not null").first()["customer_sk"]
+
+    def rows_scanned(table):
+        """Rows that the scan takes from row groups it doesn't skip."""
+        found = table.where(F.col("customer_sk") == customer)
+        assert found.collect()
+        leaves = found._jdf.queryExecution().executedPlan().collectLeaves()
+        return leaves.head().metrics().apply("numOutputRows").value()
+
+    laid = spark.read.parquet(str(tmp_path / "fact_sales"))
+    assert 0 < rows_scanned(laid) * 5 < laid.count()
 
 
 def test_product_history_keeps_every_version_once(spark):
