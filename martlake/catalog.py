@@ -29,7 +29,7 @@ from martlake.plans import summaries as R
 from martlake.plans.filters import Choice, filtered
 from martlake.plans.star import etl_root, load_star, source_fingerprint
 from martlake.sources import sinks
-from martlake.sources.raw import read_feed, read_raw
+from martlake.sources.raw import feed_path, read_feed, read_raw
 from martlake.sources.schemas import STAR_TABLES
 from martlake.streaming import orders as S
 
@@ -68,20 +68,26 @@ def _summary(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 def warehouse_table(spark: SparkSession, name: str) -> DataFrame:
     """The current version of a published warehouse table, found by its name alone."""
-    table = sinks.read_current(spark, _table_dir(spark, "warehouse", name))
-    if table is None:
+    return spark.sql(_select_statement(spark, name))
+
+
+def _select_statement(spark: SparkSession, name: str) -> str:
+    folder = _table_dir(spark, "warehouse", name)
+    if name == J.PRODUCT_TABLE:
+        statement = J.product_store(spark, folder).select_statement(name)
+    else:
+        table, path = sinks.read_current(spark, folder), sinks.current_version(spark, folder)
+        statement = path and f"SELECT {', '.join(table.columns)} FROM parquet.`{path}`"
+    if not statement:
         raise LookupError(f"no warehouse table {name!r} is published")
-    return table
+    return statement
 
 
 def register_warehouse(spark: SparkSession, names: list[str]) -> None:
     """Let SQL find the current version of each warehouse table as ``martlake.<name>``; call it again after a rebuild."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {DATABASE}")
     for name in names:
-        path = sinks.current_version(spark, _table_dir(spark, "warehouse", name))
-        if path is None:
-            raise LookupError(f"no warehouse table {name!r} is published")
-        spark.sql(f"CREATE OR REPLACE VIEW {DATABASE}.{name} AS SELECT * FROM parquet.`{path}`")
+        spark.sql(f"CREATE OR REPLACE VIEW {DATABASE}.{name} AS {_select_statement(spark, name)}")
 
 
 # ---- ingest, ETL and loads ---------------------------------------------------------
@@ -100,7 +106,7 @@ def star_schema_build(spark: SparkSession, source_dir: str) -> DataFrame:
 def warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the seventeen star tables into the warehouse folder (restartable, idempotent)."""
     star = _star(spark, source_dir)
-    return J.warehouse_load(star.tables, _table_dir(spark, "warehouse"), _source_id(spark, source_dir))
+    return J.warehouse_load(star.tables | star.partitioned, _table_dir(spark, "warehouse"), _source_id(spark, source_dir))
 
 
 def semantic_model_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -122,10 +128,10 @@ def reporting_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def product_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Apply the product change feed to the product dimension and return the new version."""
-    star = _star(spark, source_dir)
-    changes = _feed(spark, source_dir, "product_changes")
-    return J.product_upsert(star["dim_product"], changes, _job_dir(spark, source_dir, "dim_product_versions"))
+    """Apply the product change feed to the product dimension, kept as the warehouse table ``products``, and return it."""
+    dim, changes = _star(spark, source_dir)["dim_product"], _feed(spark, source_dir, "product_changes")
+    base = f"{source_dir}:{session.file_fingerprint(spark, feed_path(source_dir, 'products', 'parquet'))}:{session.code_version()}"
+    return J.product_upsert(dim, changes, _table_dir(spark, "warehouse", J.PRODUCT_TABLE), base)
 
 
 def product_history(spark: SparkSession, source_dir: str) -> DataFrame:

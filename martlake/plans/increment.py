@@ -1,9 +1,7 @@
 """Order facts that grow feed by feed, of which each feed rewrites only the months it touches.
 
-Every table lies in month folders, and a manifest says which version of each month
-counts and which feeds are in it.  A new feed writes new versions of the months that hold
-its orders, and then one new manifest, so readers see all of a feed or nothing of it,
-and a job that stopped half way is simply run again.
+Every table lies in month folders (see :mod:`martlake.sources.parts`).  A new feed writes new
+versions of the months that hold its orders, and readers see all of the feed or nothing of it.
 
 Two small tables are kept with the facts in the same way: sums per day, and bitmaps of
 each day's buyers.  Reports over any months or years merge those instead of reading the
@@ -12,10 +10,6 @@ lines; bitmaps merge without counting anybody twice.
 
 from __future__ import annotations
 
-import json
-import time
-from dataclasses import dataclass, field
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +18,7 @@ from martlake import session
 from martlake.functions import columns as C
 from martlake.plans import facts as FT
 from martlake.plans.star import conform, write_table
+from martlake.sources.parts import Manifest, PartStore
 from martlake.sources.schemas import STAR_TABLES
 
 D38_2 = T.DecimalType(38, 2)
@@ -31,14 +26,6 @@ ORDER_FEEDS = ("shop_orders", "order_items", "order_payments", "order_reviews")
 ORDER_FACTS = ("fact_sales", "fact_returns", "fact_reviews", "fact_payments", "fact_shipping")
 
 
-@dataclass
-class Manifest:
-    """The feeds that the tables hold, and per table the folder of each month's current version."""
-
-    feeds: list[str] = field(default_factory=list)
-    months: dict[str, dict[str, str]] = field(default_factory=dict)
-
-
 def sales_days(sales: DataFrame) -> DataFrame:
     """Orders, revenue and profit per day.  An order has one date, so its days' orders can be added up."""
     return sales.groupBy("month_key", "date_sk").agg(
@@ -59,39 +46,11 @@ def buyer_days(sales: DataFrame) -> DataFrame:
 DERIVED = {"sales_days": sales_days, "buyer_days": buyer_days}
 
 
-@dataclass
-class OrderStore:
+class OrderStore(PartStore):
     """Order facts under ``root``, a folder of their own."""
 
-    spark: SparkSession
-    root: str
-
-    def manifest(self) -> Manifest:
-        folder = session.join(self.root, "manifests")
-        names = [n for n in session.list_file_names(self.spark, folder) if n.endswith(".json")]
-        return Manifest(**json.loads(session.read_text(self.spark, session.join(folder, max(names))))) if names else Manifest()
-
-    def _publish(self, manifest: Manifest, stamp: str) -> None:
-        folder = session.join(self.root, "manifests")
-        draft = session.join(folder, f"{stamp}.draft")
-        session.write_text(self.spark, draft, json.dumps(vars(manifest)))
-        session.rename(self.spark, draft, session.join(folder, f"{stamp}.json"))
-
-    def table(self, name: str, manifest: Manifest | None = None, months: set[str] | None = None) -> DataFrame | None:
-        """A table with its ``month_key``, or only some of its months; None if there are none."""
-        held = (manifest or self.manifest()).months.get(name, {})
-        base = session.join(self.root, name)
-        paths = [session.join(base, version, f"month_key={m}") for m, version in held.items() if months is None or m in months]
-        return self.spark.read.option("basePath", base).parquet(*paths).drop("version") if paths else None
-
-    def _write(self, manifest: Manifest, name: str, rows: DataFrame, touched: set[str], stamp: str) -> None:
-        """Give ``rows`` to the touched months of a table, in place of what they held."""
-        version = f"version={stamp}"
-        write_table(rows.hint("rebalance", "month_key"), session.join(self.root, name, version), ["month_key"])
-        folders = session.list_dirs(self.spark, session.join(self.root, name, version))
-        written = {f.partition("=")[2] for f in folders if f.startswith("month_key=")}
-        kept = {m: v for m, v in manifest.months.get(name, {}).items() if m not in touched}
-        manifest.months[name] = kept | dict.fromkeys(sorted(written), version)
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, "month_key")
 
     def add_feed(self, feed_id: str, feed: dict[str, DataFrame], dims: dict[str, DataFrame]) -> Manifest:
         """Add the orders of a feed with all their lines, payments and reviews; those sent before are replaced.
@@ -102,8 +61,8 @@ class OrderStore:
         before = self.manifest()
         if feed_id in before.feeds:
             return before
-        stamp = f"{time.time_ns():020d}"
-        after = Manifest([*before.feeds, feed_id], dict(before.months))
+        stamp = self.new_stamp()
+        after = Manifest([*before.feeds, feed_id], dict(before.parts))
         lines = write_table(FT.sales_wide(feed, dims), session.join(self.root, "arrived", stamp))
         facts = {
             "fact_sales": FT.fact_sales(lines),

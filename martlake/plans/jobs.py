@@ -23,6 +23,7 @@ from martlake.plans.dimensions import PRODUCT_ATTRS
 from martlake.plans.star import Star, build_star, conform
 from martlake.plans.summaries import SUMMARIES
 from martlake.sources import sinks
+from martlake.sources.parts import Manifest, PartStore
 from martlake.sources.raw import RAW_FEEDS, read_feed
 from martlake.sources.schemas import DIMENSIONS, FACTS, STAR_TABLES
 
@@ -50,13 +51,16 @@ def raw_ingest(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> Da
 
 
 def data_quality_report(star: dict[str, DataFrame], folder: str) -> DataFrame:
-    """Profile the star tables and write the profile as a JSON document named with the run time.
+    """Profile the star tables and write the profile as a JSON document named with the run time."""
+    return _write_profile(quality.null_profile({name: star[name] for name in STAR_TABLES}).cache(), folder)
+
+
+def _write_profile(profile: DataFrame, folder: str) -> DataFrame:
+    """Write a profile of the star.
 
     A failure to write the document is logged and does not fail the caller,
     so a load is never blocked by its report.
     """
-    tables = {name: star[name] for name in STAR_TABLES}
-    profile = quality.null_profile(tables).cache()
     try:
         stamp = run_stamp()
         sinks.write_json_document(
@@ -104,45 +108,72 @@ def star_schema_build(spark: SparkSession, source_dir: str, target: str, fmt: st
     Each run writes a new version folder under ``target`` and marks it
     complete at the end; readers (reports in later applications) take the
     newest complete version, so a rerun replaces the star as a whole and a
-    failed run is never read.  The same input gives the same tables.
+    failed run is never read.  The same input gives the same tables.  Their rows
+    and missing values are counted while they are written.
     """
     version = session.join(target, f"{sinks.VERSION_PREFIX}{time.time_ns():020d}")
     star = build_star(spark, source_dir, session.join(version, "tables"), fmt)
-    data_quality_report(star.tables, session.join(version, "reports"))
+    _write_profile(quality.measured_profile(spark, star.measured), session.join(version, "reports"))
     for name in STAR_TABLES:
         sinks.export_csv(star[name], session.join(version, "csv", name))
-    counts = [(name, star[name].count()) for name in STAR_TABLES]
-    return _counts(spark, counts, "table_name")
+    return _counts(spark, [(name, star.measured[name]["rows"]) for name in STAR_TABLES], "table_name")
 
 
 # ---- loads and refreshes -------------------------------------------------------
 
 
-def _load_marker(table_dir: str) -> str:
-    return session.join(table_dir, "_LOADED_FROM")
+def _load_ranges(df: DataFrame, key: str, rows: int) -> list:
+    """Upper limits that cut the key into ranges of about ``rows`` rows; the last range has none."""
+    parts = -(-df.count() // rows)
+    if parts < 2:
+        return []
+    limits = df.agg(F.percentile_approx(key, [i / parts for i in range(1, parts)], 10 * parts)).first()[0]
+    return sorted(set(limits))
+
 
+def _load_table(df: DataFrame, name: str, table_dir: str, source_id: str, chunk_rows: int, range_rows: int) -> str:
+    """Load one table range by range and return the folder of its complete version.
 
-def warehouse_load(star: dict[str, DataFrame], target: str, source_id: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    Month-wise tables are cut by month, so each range reads its own folders only.
+    """
+    spark = df.sparkSession
+    key = "month_key" if "month_key" in df.columns else STAR_TABLES[name].names[0]
+    load = sinks.open_load(spark, table_dir, source_id, lambda: _load_ranges(df, key, range_rows))
+    limits = [None, *load.limits, None]
+    for i, (above, upto) in enumerate(zip(limits, limits[1:])):
+        if not load.has(i):
+            inside = F.lit(True)
+            if above is not None:
+                inside = F.col(key) > above
+            if upto is not None:
+                inside = inside & (F.col(key) <= upto)
+            load.write(i, conform(df.where(inside), name), chunk_rows)
+    return load.finish()
+
+
+# About 300 GB of sales lines: enough work for a large cluster, and little to repeat after a stop.
+RANGE_ROWS = 2_000_000_000
+
+
+def warehouse_load(
+    star: dict[str, DataFrame], target: str, source_id: str, chunk_rows: int = CHUNK_ROWS, range_rows: int = RANGE_ROWS
+) -> DataFrame:
     """Load the star into the warehouse folder, dimensions before facts.
 
     Each table is conformed to its declared columns and types and written as a
-    new version in files of at most ``chunk_rows`` rows; the version becomes
-    visible only when complete.  A table already loaded from the same source
-    is skipped, so a restart after a stop loads only what is missing, and a
-    repeated load leaves the target unchanged.  Errors propagate.
+    new version, which becomes visible only when complete: one range of keys of
+    about ``range_rows`` rows after the other, in Parquet row groups of at most
+    ``chunk_rows`` rows.  A restart after a stop goes on with the first range that
+    is missing, also within a table.  Loading the same source again leaves the
+    target unchanged.  Errors propagate.
     """
     spark = next(iter(star.values())).sparkSession
     counts = []
     for name in DIMENSIONS + FACTS:
-        table_dir = session.join(target, name)
-        marker = _load_marker(table_dir)
-        current = sinks.current_version(spark, table_dir)
-        if current is None or session.read_text(spark, marker) != f"{source_id}:{current}":
-            try:
-                current = sinks.publish(conform(star[name], name), table_dir, max_records=chunk_rows)
-            except Exception as exc:
-                raise RuntimeError(f"loading {name} failed") from exc
-            session.write_text(spark, marker, f"{source_id}:{current}")
+        try:
+            current = _load_table(star[name], name, session.join(target, name), source_id, chunk_rows, range_rows)
+        except Exception as exc:
+            raise RuntimeError(f"loading {name} failed") from exc
         counts.append((name, spark.read.parquet(current).count()))
     return _counts(spark, counts, "table_name")
 
@@ -168,39 +199,39 @@ def reporting_refresh(star: Star, target: str) -> DataFrame:
     return _counts(spark, counts, "summary_name")
 
 
+CHANGED = ["sku", "brand", "collection", "cost_price", "mrp", "product_status"]
+
+
 def latest_changes(changes: DataFrame) -> DataFrame:
     """Per product, the change with the highest sequence number (copies counted once)."""
-    cols = ["sku", "brand", "collection", "cost_price", "mrp", "product_status"]
-    best = F.max_by(F.struct(*cols), F.col("change_seq"))
-    return changes.distinct().groupBy("product_id").agg(best.alias("c")).select(
-        "product_id", *[F.col(f"c.{c}").alias(c) for c in cols]
-    )
+    best = F.max_by(F.struct(*CHANGED), F.col("change_seq"))
+    return changes.distinct().groupBy("product_id").agg(best.alias("c")).select("product_id", "c.*")
 
 
-def apply_product_changes(dim: DataFrame, changes: DataFrame) -> DataFrame:
+def apply_product_changes(dim: DataFrame, changes: DataFrame, keys_after: DataFrame | None = None) -> DataFrame:
     """Type-1 upsert of the product dimension (set-based).
 
     Known products take the change's six values (nulls included); unknown
     products are inserted with the other attributes null and keys continuing
-    densely from the current maximum in product_id order.
+    densely in product_id order, from the highest ``product_sk`` of
+    ``keys_after`` or, without it, of ``dim``.
     """
     latest = latest_changes(changes)
-    six = ["sku", "brand", "collection", "cost_price", "mrp", "product_status"]
-    lc = latest.select("product_id", F.lit(True).alias("_changed"), *[F.col(c).alias(f"_n_{c}") for c in six])
+    lc = latest.select("product_id", F.lit(True).alias("_changed"), *[F.col(c).alias(f"_n_{c}") for c in CHANGED])
     j = dim.join(lc, "product_id", "left")
     updated = j.select(
         "product_sk",
         "product_id",
         *[
-            (F.when(F.col("_changed"), F.col(f"_n_{c}")).otherwise(F.col(c)) if c in six else F.col(c)).alias(c)
+            (F.when(F.col("_changed"), F.col(f"_n_{c}")).otherwise(F.col(c)) if c in CHANGED else F.col(c)).alias(c)
             for c in PRODUCT_ATTRS
         ],
     )
     new = latest.join(dim.select("product_id"), "product_id", "left_anti")
-    top = dim.agg(F.coalesce(F.max("product_sk"), F.lit(0)).alias("_top"))
+    top = (dim if keys_after is None else keys_after).agg(F.coalesce(F.max("product_sk"), F.lit(0)).alias("_top"))
     new_rows = new.select(
         "product_id",
-        *[(F.col(c) if c in six else F.lit(None).cast(STAR_TABLES["dim_product"].schema[c].dataType)).alias(c) for c in PRODUCT_ATTRS],
+        *[(F.col(c) if c in CHANGED else F.lit(None).cast(STAR_TABLES["dim_product"].schema[c].dataType)).alias(c) for c in PRODUCT_ATTRS],
     )
     # ``top`` is one row: a broadcast equi-join on a constant key attaches it.
     numbered = (
@@ -212,18 +243,46 @@ def apply_product_changes(dim: DataFrame, changes: DataFrame) -> DataFrame:
     return conform(updated.unionByName(inserted), "dim_product")
 
 
-def product_upsert(dim_product: DataFrame, changes: DataFrame, target: str) -> DataFrame:
-    """Apply the change feed to the current product dimension and publish the new version.
+PRODUCT_BUCKETS = 32
+PRODUCT_TABLE = "products"
+
+
+def product_store(spark: SparkSession, target: str) -> PartStore:
+    return PartStore(spark, target, "bucket")
+
+
+def product_upsert(dim_product: DataFrame, changes: DataFrame, target: str, source_id: str, buckets: int = PRODUCT_BUCKETS) -> DataFrame:
+    """Apply the change feed to the product table kept under ``target`` and return the whole table.
 
-    The dimension starts from the newest published version under ``target``
-    (or ``dim_product`` when there is none); readers see either the old or the
-    new version.  Applying the same feed again yields the same table.
+    The table lies in hash buckets of the product id, as many as it began with.
+    Only buckets with a change that isn't in effect yet are written anew, so the
+    same feed again writes nothing.  Readers see all of a feed or nothing of it.
+    The table starts from ``dim_product``, and starts anew when ``source_id``
+    tells that the dimension, and with it the keys, was built from other data.
     """
-    spark = dim_product.sparkSession
-    current = sinks.read_current(spark, target)
-    start = current if current is not None else dim_product
-    path = sinks.publish(apply_product_changes(start, changes), target)
-    return spark.read.parquet(path)
+    store = product_store(dim_product.sparkSession, target)
+    held = store.manifest()
+    if held.feeds != [source_id]:
+        held = Manifest([source_id], buckets=buckets)
+    bucket = F.pmod(F.xxhash64("product_id"), F.lit(held.buckets)).cast("int")
+    changes = changes.withColumn("bucket", bucket)
+    whole = store.table(PRODUCT_TABLE, held)
+    if whole is None:
+        start, touched = dim_product, set()
+    else:
+        now = whole.select("bucket", "product_id", F.struct(*CHANGED).alias("now"))
+        wanted = latest_changes(changes.drop("bucket")).select(bucket.alias("bucket"), "product_id", F.struct(*CHANGED).alias("wanted"))
+        # At most one row per bucket comes back.
+        open_changes = wanted.join(now, ["bucket", "product_id"], "left").where(F.col("now").isNull() | ~F.col("now").eqNullSafe(F.col("wanted")))
+        touched = {str(r[0]) for r in open_changes.select("bucket").distinct().collect()}
+        if not touched:
+            return whole.select(*STAR_TABLES["dim_product"].names)
+        start = store.table(PRODUCT_TABLE, held, touched)
+        changes = changes.where(F.col("bucket").isin([int(b) for b in touched]))
+        start = start if start is not None else whole.limit(0)
+    rows = apply_product_changes(start, changes.drop("bucket"), whole).withColumn("bucket", bucket)
+    store.replace(held, PRODUCT_TABLE, rows, touched)
+    return store.table(PRODUCT_TABLE).select(*STAR_TABLES["dim_product"].names)
 
 
 def product_versions(products: DataFrame, changes: DataFrame) -> DataFrame:
@@ -233,9 +292,8 @@ def product_versions(products: DataFrame, changes: DataFrame) -> DataFrame:
     with very many changes is spread over tasks; a version's successor is then
     the row with the next number.
     """
-    six = ["sku", "brand", "collection", "cost_price", "mrp", "product_status"]
-    catalog = products.select("product_id", *six)
-    changed = changes.distinct().select("product_id", *six, "change_seq", F.col("changed_at").alias("valid_from"))
+    catalog = products.select("product_id", *CHANGED)
+    changed = changes.distinct().select("product_id", *CHANGED, "change_seq", F.col("changed_at").alias("valid_from"))
     rows = catalog.unionByName(changed, allowMissingColumns=True)
     numbered = dense_keys(rows, "_n", ["product_id", F.col("change_seq").asc_nulls_first()])
     first = numbered.groupBy("product_id").agg(F.min("_n").alias("_first"), F.max("_n").alias("_last"))
@@ -244,7 +302,7 @@ def product_versions(products: DataFrame, changes: DataFrame) -> DataFrame:
     return numbered.join(following, "_n", "left").join(first, "product_id").select(
         "product_id",
         (F.col("_n") - F.col("_first") + 1).cast("int").alias("version"),
-        *six,
+        *CHANGED,
         "valid_from",
         F.when(~last, F.col("_next")).alias("valid_to"),
         last.alias("is_current"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -64,6 +64,23 @@ def null_profile(tables: dict[str, DataFrame], nan_is_missing: bool = False) ->
     return _stack(frames)
 
 
+def row_measures(columns: list[str]) -> list[Column]:
+    """A table's rows and each column's missing values, to observe while the table is written."""
+    return [F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(c).isNull()).alias(f"missing_{c}") for c in columns]]
+
+
+def measured_profile(spark: SparkSession, measured: dict[str, dict[str, int]]) -> DataFrame:
+    """The profile of :func:`null_profile` from :func:`row_measures`, without reading any table."""
+    rows = []
+    for name, values in measured.items():
+        missing = {k.removeprefix("missing_"): n for k, n in values.items() if k != "rows"}
+        count = values["rows"]
+        rows += [(name, c, count, len(missing), n, n * 100.0 / count if count else 0.0) for c, n in missing.items()]
+    return spark.createDataFrame(
+        rows, "table_name string, column_name string, row_count long, column_count int, missing_count long, missing_percent double"
+    )
+
+
 def profile_document(profile: DataFrame) -> DataFrame:
     """The profile as one JSON-ready row: table → rows, columns and per-column missing figures."""
     per_table = profile.groupBy("table_name").agg(

@@ -14,13 +14,14 @@ from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from martlake import session
 from martlake.functions import columns as C
 from martlake.plans import dimensions as D
 from martlake.plans import facts as FT
+from martlake.plans.quality import row_measures
 from martlake.sources.raw import RAW_FEEDS, feed_path, read_feed
 from martlake.sources.schemas import DIMENSIONS, FACTS, STAR_TABLES
 
@@ -42,6 +43,8 @@ class Star:
     partitioned: dict[str, DataFrame] = field(default_factory=dict)
     # The days that the user's filters choose, as a condition on the calendar; None for all.
     days: Column | None = None
+    # Rows and missing values of each table, measured while this build wrote it.
+    measured: dict[str, dict[str, int]] = field(default_factory=dict)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
@@ -82,22 +85,31 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
-def _write_all(plans: dict[str, Callable[[], DataFrame]], location: str, workers: int) -> dict[str, DataFrame]:
+def _write_all(plans: dict[str, Callable[[], DataFrame]], star: Star, workers: int) -> dict[str, DataFrame]:
     """Build and write independent tables concurrently (each is its own Spark job chain).
 
     Facts are written partitioned by month (``month_key`` = yyyymm of date_sk,
-    -1 for undated rows).
+    -1 for undated rows).  Rows and missing values are counted on the way.
     """
+    location = star.location
 
     def run(name: str) -> DataFrame:
+        counts = Observation()
+        written = write(name, counts)
+        star.measured[name] = counts.get
+        return written
+
+    def write(name: str, counts: Observation) -> DataFrame:
         table = conform(plans[name](), name)
+        measures = row_measures(table.columns)
         if STAR_TABLES[name].is_fact:
             # Rebalance by month before the partitioned write: each task then holds few
             # months (not every task a file in every month), and adaptive execution
             # splits a month too large for one task.
             by_month = table.withColumn("month_key", C.month_key()).hint("rebalance", "month_key")
-            return write_table(by_month, session.join(location, name), ["month_key"])
-        return write_table(table, session.join(location, name))
+            # Counted after the shuffle, in the stage that writes, so a stage that runs again isn't counted twice.
+            return write_table(by_month.observe(counts, *measures), session.join(location, name), ["month_key"])
+        return write_table(table.observe(counts, *measures), session.join(location, name))
 
     with ThreadPoolExecutor(max_workers=workers) as pool:
         futures = {name: pool.submit(run, name) for name in plans}
@@ -126,7 +138,7 @@ def build_star(spark: SparkSession, source_dir: str, location: str, fmt: str = "
         "dim_payment": lambda: D.dim_payment(raw["order_payments"]),
         "dim_shipping": lambda: D.dim_shipping(raw["shop_orders"]),
     }
-    written = _write_all(dim_plans, location, workers)
+    written = _write_all(dim_plans, star, workers)
     star.tables.update({name: written[name] for name in DIMENSIONS})
     dims = star.tables
     bridge = D.product_category_bridge(raw["products"], raw["category_translation"])
@@ -148,7 +160,7 @@ def build_star(spark: SparkSession, source_dir: str, location: str, fmt: str = "
         "fact_payments": lambda: FT.fact_payments(raw, dims),
         "fact_shipping": lambda: FT.fact_shipping(wide),
     }
-    star.partitioned.update(_write_all(fact_plans, location, workers))
+    star.partitioned.update(_write_all(fact_plans, star, workers))
     for name in FACTS:
         star.tables[name] = star.partitioned[name].select(*STAR_TABLES[name].names)
     star.tables = {name: star.tables[name] for name in DIMENSIONS + FACTS}

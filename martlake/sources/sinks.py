@@ -9,13 +9,17 @@ wholly new.
 
 from __future__ import annotations
 
+import json
 import time
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martlake import session
 
 VERSION_PREFIX = "v="
+LEDGER = "_LEDGER"
 
 
 def _versions(spark: SparkSession, table_dir: str) -> list[str]:
@@ -32,7 +36,7 @@ def current_version(spark: SparkSession, table_dir: str) -> str | None:
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
     path = current_version(spark, table_dir)
-    return spark.read.parquet(path) if path else None
+    return spark.read.parquet(path).drop(LOAD_RANGE) if path else None
 
 
 def publish(df: DataFrame, table_dir: str, partition_by: list[str] | None = None, max_records: int | None = None, row_group_bytes: int | None = None) -> str:
@@ -53,6 +57,53 @@ def publish(df: DataFrame, table_dir: str, partition_by: list[str] | None = None
     return path
 
 
+LOAD_RANGE = "load_range"
+
+
+@dataclass
+class RangeLoad:
+    """A table version that is written range by range; its ledger names the source and the ranges' limits."""
+
+    spark: SparkSession
+    path: str
+    limits: list
+
+    def _folder(self, i: int) -> str:
+        return session.join(self.path, f"{LOAD_RANGE}={i}")
+
+    def has(self, i: int) -> bool:
+        return session.exists(self.spark, session.join(self._folder(i), "_SUCCESS"))
+
+    def write(self, i: int, rows: DataFrame, row_group_rows: int) -> None:
+        """Write one range; what a stopped run left of it is replaced."""
+        rows.write.mode("overwrite").option("parquet.block.row.count.limit", row_group_rows).parquet(self._folder(i))
+
+    def finish(self) -> str:
+        """Make the version visible, once every range is in it."""
+        missing = [i for i in range(len(self.limits) + 1) if not self.has(i)]
+        if missing:
+            raise RuntimeError(f"{self.path} lacks the ranges {missing}")
+        done = session.join(self.path, "_SUCCESS")
+        if not session.exists(self.spark, done):
+            session.write_text(self.spark, done, "")
+        return self.path
+
+
+def open_load(spark: SparkSession, table_dir: str, source_id: str, limits: Callable[[], list]) -> RangeLoad:
+    """The newest version of a table if it was begun from the same source, complete or not; else a new one.
+
+    ``limits`` is asked only for a new version, so a load that goes on keeps its ranges.
+    """
+    for version in sorted(_versions(spark, table_dir), reverse=True)[:1]:
+        path = session.join(table_dir, version)
+        ledger = json.loads(session.read_text(spark, session.join(path, LEDGER)) or "{}")
+        if ledger.get("source") == source_id:
+            return RangeLoad(spark, path, ledger["limits"])
+    load = RangeLoad(spark, session.join(table_dir, f"{VERSION_PREFIX}{time.time_ns():020d}"), limits())
+    session.write_text(spark, session.join(load.path, LEDGER), json.dumps({"source": source_id, "limits": load.limits}))
+    return load
+
+
 CSV_NULL = "\\N"  # null marker of exported CSV, as bulk loaders read it
 
 

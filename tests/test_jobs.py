@@ -1,12 +1,14 @@
 """Jobs with side effects: upsert, warehouse load, summary refresh, layout, cleaning and reports."""
 
 import datetime as dt
+import glob
 import json
 import os
 import tempfile
 from decimal import Decimal
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from martlake.plans.star import load_star
 from martlake.sources import sinks
 from martlake.sources.schemas import RAW_FEEDS, STAR_TABLES
 
+from .compare import same_rows
+
 
 def _scratch():
     return tempfile.mkdtemp(prefix="jobs-")
@@ -66,10 +70,38 @@ def test_product_upsert_semantics_and_idempotence(spark):
     assert out["p9"]["material"] is None and out["p9"]["cost_price"] == Decimal("5.00")
 
     target = os.path.join(_scratch(), "dim_product")
-    first = sorted(J.product_upsert(dim, changes, target).collect())
-    second = sorted(J.product_upsert(dim, changes, target).collect())
-    assert first == second
-    assert len(os.listdir(target)) >= 2  # two published versions, each complete
+    by_id = lambda df: sorted(df.collect(), key=lambda r: r["product_id"])
+    first = by_id(J.product_upsert(dim, changes, target, "base", buckets=4))
+    assert first == by_id(J.apply_product_changes(dim, changes))
+    held = J.product_store(spark, target).manifest()
+    assert by_id(J.product_upsert(dim, changes, target, "base")) == first
+    assert J.product_store(spark, target).manifest() == held  # the same feed again writes nothing
+
+
+def test_product_upsert_writes_only_buckets_with_changes(spark):
+    ts = dt.datetime(2024, 2, 1)
+    dim = _dim(spark, [(i, f"p{i}", f"S{i}", None, "C", "m", "c", "s", "sup", None, None, None, "Active") for i in range(1, 101)])
+    target = os.path.join(_scratch(), "products")
+    none = _changes(spark, [])
+    J.product_upsert(dim, none, target, "base", buckets=16)
+    store = J.product_store(spark, target)
+    before = store.manifest().parts[J.PRODUCT_TABLE]
+    feed = _changes(
+        spark,
+        [
+            (1, "p7", "new", None, "C", None, None, "Active", ts),
+            (2, "p8", "S8", None, "C", None, None, "Active", ts),  # already so
+            (3, "q1", "Q", None, "C", None, None, "Active", ts),
+        ],
+    )
+    rows = {r["product_id"]: r for r in J.product_upsert(dim, feed, target, "base").collect()}
+    assert len(rows) == 101 and rows["p7"]["sku"] == "new" and rows["q1"]["product_sk"] == 101
+    after = store.manifest().parts[J.PRODUCT_TABLE]
+    assert 1 <= sum(after[b] != before.get(b) for b in after) <= 2
+    # SQL sees the current parts alone.
+    assert spark.sql(store.select_statement(J.PRODUCT_TABLE)).count() == 101
+    # A dimension built from other data starts the table anew.
+    assert J.product_upsert(dim.where("product_sk <= 10"), none, target, "other").count() == 10
 
 
 # ---- warehouse load ---------------------------------------------------------------------
@@ -91,10 +123,33 @@ def test_warehouse_load_restarts_without_gaps_or_duplicates(spark, sf001):
     again = {r["table_name"]: r["row_count"] for r in J.warehouse_load(star, target, "src1").collect()}
     assert again == report
     assert {n: sinks.current_version(spark, os.path.join(target, n)) for n in star} == versions
-    loaded = spark.read.parquet(versions["fact_sales"])
+    loaded = sinks.read_current(spark, os.path.join(target, "fact_sales"))
     assert loaded.schema == STAR_TABLES["fact_sales"].schema or loaded.columns == STAR_TABLES["fact_sales"].names
-    files = [f for f in os.listdir(versions["fact_sales"]) if f.endswith(".parquet")]
-    assert all(spark.read.parquet(os.path.join(versions["fact_sales"], f)).count() <= J.CHUNK_ROWS for f in files)
+    assert max(_row_groups(versions["fact_sales"])) <= J.CHUNK_ROWS
+
+
+def _row_groups(folder):
+    files = [pq.ParquetFile(f).metadata for f in glob.glob(os.path.join(folder, "**", "*.parquet"), recursive=True)]
+    return [m.row_group(i).num_rows for m in files for i in range(m.num_row_groups)]
+
+
+@pytest.mark.parametrize("by_month", [True, False])
+def test_a_load_stopped_inside_a_table_goes_on_from_there(spark, sf001, by_month):
+    star = load_star(spark, sf001)
+    tables = star.tables | star.partitioned if by_month else star.tables
+    target = os.path.join(_scratch(), "warehouse")
+    sizes = {"chunk_rows": 100, "range_rows": 2000}
+    last = tables["fact_sales"].agg(F.max("date_sk" if by_month else "sales_sk")).first()[0]
+    stop = F.when(F.col("date_sk" if by_month else "sales_sk") == last, F.raise_error(F.lit("stopped"))).otherwise(F.col("net_sales"))
+    with pytest.raises(RuntimeError, match="fact_sales"):
+        J.warehouse_load(tables | {"fact_sales": tables["fact_sales"].withColumn("net_sales", stop)}, target, "src", **sizes)
+    assert sinks.current_version(spark, os.path.join(target, "fact_sales")) is None  # nobody sees a part of it
+    done = {f: os.stat(f).st_mtime_ns for f in glob.glob(os.path.join(target, "fact_sales", "*", "*", "_SUCCESS"))}
+    assert done
+    J.warehouse_load(tables, target, "src", **sizes)
+    assert {f: os.stat(f).st_mtime_ns for f in done} == done  # finished ranges weren't written again
+    same_rows(sinks.read_current(spark, os.path.join(target, "fact_sales")), star["fact_sales"])
+    assert max(_row_groups(sinks.current_version(spark, os.path.join(target, "fact_sales")))) == 100
 
 
 # ---- reporting refresh ------------------------------------------------------------------------
@@ -243,6 +298,10 @@ def test_reports_reuse_the_published_etl_star(spark, odd, monkeypatch):
     assert opened.location == published
     for name, rows in report.items():
         assert opened[name].count() == rows
+    # The profile measured while writing equals one that reads the tables.
+    [written] = glob.glob(os.path.join(os.path.dirname(published).removeprefix("file:"), "reports", "*.json"))
+    [again] = J.quality.profile_document(J.quality.null_profile({n: opened[n] for n in STAR_TABLES})).toJSON().collect()
+    assert json.loads(open(written).readline())["tables"] == json.loads(again)["tables"]
     assert opened["fact_sales"].columns == STAR_TABLES["fact_sales"].names
     assert sorted(R.sales_monthly(opened).collect()) == sorted(R.sales_monthly(S.build_star(spark, odd, os.path.join(_scratch(), "s"))).collect())
 
