@@ -19,10 +19,12 @@ from martlake.plans import attributes as A
 from martlake.plans import dashboards as B
 from martlake.plans import dimensions as D
 from martlake.plans import erp as E
+from martlake.plans import forecast as FC
 from martlake.plans import jobs as J
 from martlake.plans import measures as M
 from martlake.plans import operations as O
 from martlake.plans import persons as P
+from martlake.plans import places as PL
 from martlake.plans import quality as Q
 from martlake.plans import scorecards as SC
 from martlake.plans import summaries as R
@@ -662,6 +664,30 @@ def campaign_uplift(spark: SparkSession, source_dir: str) -> DataFrame:
     return O.campaign_uplift(_star(spark, source_dir))
 
 
+def demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units that each category will sell in the next 28 days, with a test on the last 28."""
+    return FC.demand_forecast(_star(spark, source_dir))
+
+
+# ---- places -------------------------------------------------------------------------------
+
+
+def geography_directory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One clean city, state and position per zip prefix, written as a table of its own."""
+    feeds = (_feed(spark, source_dir, name) for name in ("geolocation", "customers", "sellers"))
+    return spark.read.parquet(sinks.publish(PL.geography_directory(*feeds), _table_dir(spark, "warehouse", "geography_directory")))
+
+
+def shipping_lanes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distance, freight, delivery time and lateness per pair of seller and customer state."""
+    return PL.shipping_lanes(_star(spark, source_dir), geography_directory(spark, source_dir))
+
+
+def stock_transfers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which warehouse sends how many units of a product to which other."""
+    return PL.stock_transfers(*(_feed(spark, source_dir, name) for name in ("inventory_snapshots", "warehouses")))
+
+
 # ---- checks ----------------------------------------------------------------------------
 
 

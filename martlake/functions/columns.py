@@ -101,6 +101,17 @@ def safe_divide(n: Column, d: Column, alt: Column | None = None) -> Column:
     return F.when(d.isNull() | (d == 0), alt).otherwise(F.try_divide(n.cast("double"), d.cast("double")))
 
 
+EARTH_RADIUS_KM = 6371
+
+
+def distance_km(lat_a: Column | str, lng_a: Column | str, lat_b: Column | str, lng_b: Column | str) -> Column:
+    """Great-circle distance of two positions in degrees, in whole kilometres; null if a position is unknown."""
+    a, b = F.radians(col_(lat_a)), F.radians(col_(lat_b))
+    north, east = F.sin((b - a) / 2), F.sin((F.radians(col_(lng_b)) - F.radians(col_(lng_a))) / 2)
+    chord = north * north + F.cos(a) * F.cos(b) * east * east
+    return F.round(2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(chord > 1, 1.0).otherwise(chord)))).cast("int")
+
+
 def distinct_with_null(c: Column | str) -> Column:
     """Distinct count that counts a null value as one more value, as the model's measures do."""
     x = col_(c)

@@ -173,6 +173,14 @@ REPORT_FEEDS: dict[str, Feed] = {
             _struct(("order_id", STR), ("order_item_id", INT), ("reason", STR), ("days_to_return", INT)),
             ("order_id", "order_item_id"),
         ),
+        Feed(
+            "warehouses",
+            _struct(
+                ("warehouse_id", STR), ("warehouse_name", STR), ("city", STR), ("state", STR), ("country", STR), ("capacity", INT),
+                ("manager", STR), ("warehouse_type", STR), ("latitude", DBL), ("longitude", DBL),
+            ),
+            ("warehouse_id",),
+        ),
     ]
 }
 
