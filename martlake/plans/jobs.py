@@ -282,7 +282,8 @@ def product_upsert(dim_product: DataFrame, changes: DataFrame, target: str, sour
         start = start if start is not None else whole.limit(0)
     rows = apply_product_changes(start, changes.drop("bucket"), whole).withColumn("bucket", bucket)
     store.replace(held, PRODUCT_TABLE, rows, touched)
-    return store.table(PRODUCT_TABLE).select(*STAR_TABLES["dim_product"].names)
+    written = store.table(PRODUCT_TABLE)
+    return (rows.limit(0) if written is None else written).select(*STAR_TABLES["dim_product"].names)
 
 
 def product_versions(products: DataFrame, changes: DataFrame) -> DataFrame:

@@ -82,7 +82,8 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # An empty table in partitions has no file that would tell its columns.
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _write_all(plans: dict[str, Callable[[], DataFrame]], star: Star, workers: int) -> dict[str, DataFrame]:
@@ -174,7 +175,8 @@ def open_star(spark: SparkSession, source_dir: str, location: str, fmt: str = "p
     for name in DIMENSIONS:
         star.tables[name] = spark.read.parquet(session.join(location, name))
     for name in FACTS:
-        star.partitioned[name] = spark.read.parquet(session.join(location, name))
+        columns = STAR_TABLES[name].schema.add("month_key", "integer")
+        star.partitioned[name] = spark.read.schema(columns).parquet(session.join(location, name))
         star.tables[name] = star.partitioned[name].select(*STAR_TABLES[name].names)
     star.lookups["product_categories"] = spark.read.parquet(session.join(location, "_product_categories"))
     return star

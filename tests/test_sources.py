@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from martlake.plans.star import build_star, open_star
 from martlake.sources.raw import MissingColumnError, load_typed_csv, read_feed
-from martlake.sources.schemas import RAW_FEEDS
+from martlake.sources.schemas import RAW_FEEDS, STAR_TABLES
 from martlake.sources.sinks import CSV_NULL, export_csv
 
 
@@ -46,8 +47,6 @@ def test_csv_reader_handles_quotes_newlines_and_blanks(spark):
 def test_star_without_products_or_category_names(spark, odd):
     import shutil
 
-    from martlake.plans.star import build_star
-
     folder = tempfile.mkdtemp(prefix="feeds-")
     for name in RAW_FEEDS:
         if name not in ("products", "category_translation"):
@@ -113,3 +112,14 @@ def test_a_missing_column_fails(spark):
     spark.createDataFrame([("a",)], "seller_id string").write.parquet(os.path.join(folder, "sellers.parquet"))
     with pytest.raises(MissingColumnError, match="seller_city"):
         read_feed(spark, folder, "sellers")
+
+
+def test_empty_feeds_give_an_empty_star_that_can_be_opened(spark, tmp_path):
+    for name, feed in RAW_FEEDS.items():
+        spark.createDataFrame([], feed.schema).write.parquet(str(tmp_path / "feeds" / f"{name}.parquet"))
+    built = build_star(spark, str(tmp_path / "feeds"), str(tmp_path / "star"))
+    opened = open_star(spark, str(tmp_path / "feeds"), str(tmp_path / "star"))
+    for star in (built, opened):
+        assert star["fact_sales"].count() == star["dim_product"].count() == 0
+        assert star["fact_sales"].columns == STAR_TABLES["fact_sales"].names
+    assert built.measured["fact_sales"]["rows"] == 0 < built.measured["dim_date"]["rows"]
