@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,6 +88,20 @@ def test_vertical_scan_drops_rows_early():
     assert set(np.argsort(-exact)[:5]) <= set(alive) <= set(range(20)) and (scores == exact[alive]).all()
 
 
+def test_later_blocks_give_only_rows_that_beat_those_found():
+    anchors = pa.array([{"row": 0, "label": 1, "vector": [3, 1], "windows": [{"low": 0, "high": 1000}]}])
+    pack = negatives.Pack(anchors, 2)
+
+    def found(first_row, vectors):
+        columns, rows = np.array(vectors).T, np.arange(first_row, first_row + len(vectors))
+        block = {"row": rows, "vec_id": rows, "label": 0 * rows, "columns": columns.ravel(), "least": columns.min(1), "most": columns.max(1)}
+        return sorted(int(score) for part in pack.compare(block, 2, same_label=False) for score in part[4])
+
+    assert found(1, [[5, 5], [1, 1], [9, 0], [2, 2]]) == [20, 27]
+    assert found(5, [[6, 1], [1, 1], [500, 0], [2, 2]]) == []
+    assert found(9, [[7, 0], [0, 0], [0, 30]]) == [21, 30]
+
+
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
 
