@@ -152,6 +152,18 @@ def test_a_load_stopped_inside_a_table_goes_on_from_there(spark, sf001, by_month
     assert max(_row_groups(sinks.current_version(spark, os.path.join(target, "fact_sales")))) == 100
 
 
+def test_loads_of_one_source_at_once_leave_each_others_files(spark):
+    target, rows = os.path.join(_scratch(), "table"), spark.range(10)
+    first, second = (sinks.open_load(spark, target, "src", lambda: []) for _ in range(2))
+    seen = []
+    second.has = lambda i: bool(seen) or bool(seen.append(i))  # it looked before the first load was done
+    first.write(0, rows, 100)
+    table = spark.read.parquet(first.finish())
+    if not second.has(0):
+        second.write(0, rows, 100)
+    assert second.finish() == first.path and table.count() == 10 == sinks.read_current(spark, target).count()
+
+
 # ---- reporting refresh ------------------------------------------------------------------------
 
 
