@@ -63,12 +63,14 @@ class OrderStore(PartStore):
             return before
         stamp = self.new_stamp()
         after = Manifest([*before.feeds, feed_id], dict(before.parts))
-        lines = write_table(FT.sales_wide(feed, dims), session.join(self.root, "arrived", stamp))
+        arrivals = session.join(self.root, "arrived", stamp)
+        dated = write_table(FT.dated_orders(FT.shifted_orders(feed["shop_orders"]), dims), session.join(arrivals, "orders"))
+        lines = write_table(FT.sales_wide(feed, dated, dims), session.join(arrivals, "lines"))
         facts = {
             "fact_sales": FT.fact_sales(lines),
             "fact_returns": FT.fact_returns(lines),
-            "fact_reviews": FT.fact_reviews(feed, dims),
-            "fact_payments": FT.fact_payments(feed, dims),
+            "fact_reviews": FT.fact_reviews(feed, dated, lines),
+            "fact_payments": FT.fact_payments(feed, dated),
             "fact_shipping": FT.fact_shipping(lines),
         }
         orders = feed["shop_orders"].select("order_id").distinct()
@@ -91,7 +93,7 @@ class OrderStore(PartStore):
                 for derived, summed in DERIVED.items():
                     rows = summed(sales if sales is not None else arrived.limit(0))
                     self._write(after, derived, rows, touched, stamp)
-        session.delete_own(self.spark, session.join(self.root, "arrived", stamp))
+        session.delete_own(self.spark, arrivals)
         self._publish(after, stamp)
         return after
 

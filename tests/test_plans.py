@@ -3,6 +3,7 @@
 import pytest
 
 from martlake import catalog
+from martlake.plans import facts
 from martlake.plans.star import load_star
 from martlake.plans.summaries import sales_yearly
 
@@ -44,3 +45,14 @@ def test_page_filter_prunes_fact_months(spark, sf001):
     plan = df._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in plan.splitlines() if "fact_sales" in line and "PartitionFilters" in line]
     assert scans and all("dynamicpruningexpression(month_key" in line for line in scans), plan
+
+
+def test_order_facts_shuffle_each_input_once(spark, sf001):
+    star = load_star(spark, sf001)
+    orders = spark.range(9).selectExpr("string(id) order_id", "int(id) date_sk", "id customer_sk")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = facts.fact_payments(star.raw, orders)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Exchange ") == 2
