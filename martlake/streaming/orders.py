@@ -30,20 +30,29 @@ from martlake.sources.schemas import RAW_FEEDS
 
 STREAM_COLUMNS = [c for c in FT.SALES_COLUMNS if c != "sales_sk"]
 STATE_VERSION = 1  # raise it when saved progress no longer fits the queries here, which then start anew
+BATCH_BYTES = 16 * 2**30  # of each feed
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
 class StreamSource:
-    """A folder where files of one feed land, optionally narrowed by a file-name glob."""
+    """A folder where files of one feed land, optionally narrowed by a file-name glob.
+
+    Each batch touches all of the state, however few rows it has.  Without
+    ``files_per_batch``, batches are therefore as large as ``BATCH_BYTES`` allows.
+    """
 
     folder: str
     glob: str | None = None
-    files_per_batch: int = 1
+    files_per_batch: int | None = 1
 
 
 def read_stream(spark: SparkSession, feed: str, source: StreamSource) -> DataFrame:
-    reader = spark.readStream.schema(RAW_FEEDS[feed].schema).option("maxFilesPerTrigger", source.files_per_batch)
+    reader = spark.readStream.schema(RAW_FEEDS[feed].schema)
+    if source.files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", source.files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     if source.glob:
         reader = reader.option("pathGlobFilter", source.glob)
     return reader.parquet(source.folder)
@@ -55,6 +64,8 @@ def _use_rocksdb(spark: SparkSession) -> None:
     current = spark.conf.get(key, None)
     if not current or current.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(key, ROCKSDB)
+    # A commit then saves what changed and not whole files of the store.
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
 def ingest_sales_stream(spark: SparkSession, orders: StreamSource, items: StreamSource, target: str) -> str:

@@ -135,3 +135,12 @@ def test_new_files_are_all_that_a_later_run_reads(spark, odd, tmp_path):
     added = [n for n in session.list_file_names(spark, lines) if n.endswith(".parquet") and n not in held]
     assert spark.read.parquet(*[f"{lines}/{n}" for n in added]).count() == 1
     same_rows(catalog.streaming_daily_revenue(spark, folder), catalog.sales_daily(spark, folder))
+
+
+def test_files_that_wait_together_are_one_batch(spark, stream_setup, tmp_path):
+    feeds = {"shop_orders": stream_setup["orders"], "order_items": stream_setup["items"]}
+    for name, table in feeds.items():
+        _write_chunks(table, tmp_path / f"{name}.parquet", "part", [(i * 50, i * 50 + 50) for i in range(4)])
+    sources = [catalog._stream_source(spark, str(tmp_path), name) for name in feeds]
+    S.ingest_sales_stream(spark, *sources, str(tmp_path / "job"))
+    assert [f for f in os.listdir(tmp_path / "job" / "_checkpoint" / "commits") if f[0] != "."] == ["0"]
