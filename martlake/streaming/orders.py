@@ -22,6 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
 
 from martlake import session
 from martlake.plans import facts as FT
@@ -31,6 +32,7 @@ from martlake.sources.schemas import RAW_FEEDS
 STREAM_COLUMNS = [c for c in FT.SALES_COLUMNS if c != "sales_sk"]
 STATE_VERSION = 1  # raise it when saved progress no longer fits the queries here, which then start anew
 BATCH_BYTES = 16 * 2**30  # of each feed
+MIN_PARTITIONS = 16  # also where few cores are there at the start
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -68,6 +70,23 @@ def _use_rocksdb(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
+def _run(spark: SparkSession, writer: DataStreamWriter) -> None:
+    """Process all that is available, in two partitions per core or fewer if the session asks for fewer.
+
+    Every batch opens and saves several stores per partition, and a stream's shuffles
+    aren't coalesced, so many partitions make each batch slow however few rows it has.
+    Saved progress keeps the number that it began with.
+    """
+    key = "spark.sql.shuffle.partitions"
+    chosen = spark.conf.get(key)
+    spark.conf.set(key, min(int(chosen), max(MIN_PARTITIONS, 2 * spark.sparkContext.defaultParallelism)))
+    try:
+        query = writer.trigger(availableNow=True).start()  # takes a copy of the session's settings
+    finally:
+        spark.conf.set(key, chosen)
+    query.awaitTermination()
+
+
 def ingest_sales_stream(spark: SparkSession, orders: StreamSource, items: StreamSource, target: str) -> str:
     """Run the ingest until all available input is processed; return the folder of the order lines.
 
@@ -77,16 +96,8 @@ def ingest_sales_stream(spark: SparkSession, orders: StreamSource, items: Stream
     o = FT.shifted_orders(read_stream(spark, "shop_orders", orders)).dropDuplicates(["order_id"])
     i = read_stream(spark, "order_items", items).dropDuplicates(["order_id", "order_item_id"])
     sink = session.join(target, "order_lines")
-    query = (
-        i.join(o, "order_id", "inner")
-        .writeStream.format("parquet")
-        .option("path", sink)
-        .option("checkpointLocation", session.join(target, "_checkpoint"))
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    lines = i.join(o, "order_id", "inner").writeStream.format("parquet").option("path", sink).outputMode("append")
+    _run(spark, lines.option("checkpointLocation", session.join(target, "_checkpoint")))
     return sink
 
 
@@ -112,15 +123,8 @@ def maintain_daily_revenue(
         )
         sums.write.mode("overwrite").parquet(session.join(parts, f"batch={batch_id}"))
 
-    query = (
-        spark.readStream.schema(spark.read.parquet(sink).schema)
-        .parquet(sink)
-        .writeStream.foreachBatch(add)
-        .option("checkpointLocation", session.join(target, "_checkpoint"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    lines = spark.readStream.schema(spark.read.parquet(sink).schema).parquet(sink).writeStream.foreachBatch(add)
+    _run(spark, lines.option("checkpointLocation", session.join(target, "_checkpoint")))
     written = [int(name.partition("=")[2]) for name in session.list_dirs(spark, parts)]
     if len([n for n in written if n > _merged_up_to(spark, target)]) >= merge_after:
         merged = _order_days(spark, target).withColumn("up_to", F.lit(max(written)))

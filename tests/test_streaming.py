@@ -144,3 +144,17 @@ def test_files_that_wait_together_are_one_batch(spark, stream_setup, tmp_path):
     sources = [catalog._stream_source(spark, str(tmp_path), name) for name in feeds]
     S.ingest_sales_stream(spark, *sources, str(tmp_path / "job"))
     assert [f for f in os.listdir(tmp_path / "job" / "_checkpoint" / "commits") if f[0] != "."] == ["0"]
+
+
+def test_state_lies_in_partitions_for_the_cores_not_for_the_largest_shuffle(spark, stream_setup, tmp_path):
+    for name in ("orders", "items"):
+        _write_chunks(stream_setup[name], tmp_path / name, "part", [(0, 50)])
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "60")
+    try:
+        S.ingest_sales_stream(spark, *[S.StreamSource(str(tmp_path / name)) for name in ("orders", "items")], str(tmp_path / "job"))
+        assert spark.conf.get(key) == "60"
+    finally:
+        spark.conf.set(key, before)
+    assert len([n for n in os.listdir(tmp_path / "job" / "_checkpoint" / "state" / "0") if n.isdigit()]) == 16
