@@ -84,3 +84,15 @@ def test_calendar_shape(spark):
     assert cal.count() == 3287
     first = cal.orderBy("full_date").first()
     assert (first["date_sk"], first["day_of_week"], first["is_weekend"]) == (20220101, 5, True)
+
+
+def test_dense_keys_of_few_rows_lie_in_few_partitions(spark):
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "60")
+    try:
+        keyed = dense_keys(spark.range(1000).withColumn("text", F.col("id").cast("string")), "sk", ["text"])
+        assert keyed.rdd.getNumPartitions() <= 16
+        assert sorted(r["sk"] for r in keyed.select("sk").collect()) == list(range(1, 1001))
+    finally:
+        spark.conf.set(key, before)
