@@ -65,7 +65,8 @@ class OrderStore(PartStore):
         after = Manifest([*before.feeds, feed_id], dict(before.parts))
         arrivals = session.join(self.root, "arrived", stamp)
         dated = write_table(FT.dated_orders(FT.shifted_orders(feed["shop_orders"]), dims), session.join(arrivals, "orders"))
-        lines = write_table(FT.sales_wide(feed, dated, dims), session.join(arrivals, "lines"))
+        sell = write_table(FT.seller_keys(dims, feed["sellers"]), session.join(arrivals, "sellers"))
+        lines = write_table(FT.sales_wide(feed, dated, sell, dims), session.join(arrivals, "lines"))
         facts = {
             "fact_sales": FT.fact_sales(lines),
             "fact_returns": FT.fact_returns(lines),

@@ -104,7 +104,8 @@ def ingest_sales_stream(spark: SparkSession, orders: StreamSource, items: Stream
 def sales_lines(lines: DataFrame, static_raw: dict[str, DataFrame], dims: dict[str, DataFrame]) -> DataFrame:
     """Ingested lines as rows of the sales fact, with the keys of ``dims``."""
     order_keys = FT.order_payment_keys(static_raw["order_payments"], dims)
-    return FT.enrich_lines(FT.dated_orders(lines, dims), order_keys, static_raw["sellers"], dims).select(*STREAM_COLUMNS)
+    sell = FT.seller_keys(dims, static_raw["sellers"])
+    return FT.enrich_lines(FT.dated_orders(lines, dims), order_keys, sell, dims).select(*STREAM_COLUMNS)
 
 
 def maintain_daily_revenue(

@@ -96,3 +96,11 @@ def test_dense_keys_of_few_rows_lie_in_few_partitions(spark):
         assert sorted(r["sk"] for r in keyed.select("sk").collect()) == list(range(1, 1001))
     finally:
         spark.conf.set(key, before)
+
+
+def test_main_payments_are_shuffled_once(spark):
+    schema = "order_id string, payment_sequential int, payment_type string, payment_installments int, payment_value decimal(10,2)"
+    paid = [("a", 1, "card", 1, Decimal(5)), ("a", 1, "card", 1, Decimal(5)), ("a", 2, "voucher", 1, Decimal(7)), (None, 1, "card", 1, Decimal(1))]
+    main = order_main_payment(spark.createDataFrame(paid, schema))
+    assert main._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert {(r["order_id"], r["payment_type"], r["payment_count"]) for r in main.collect()} == {("a", "voucher", 2), (None, "card", 1)}
