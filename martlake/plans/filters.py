@@ -104,7 +104,7 @@ def filtered(star: Star, filters: dict[str, Choice] | None) -> Star:
             continue
         key, dimension = TABLES[table], model_table(star, table)
         for fact, keys in REACH.items():
-            if key in keys:
+            if key in keys and fact in tables:
                 tables[fact] = keep_chosen(tables[fact], dimension, key, column, choice)
                 if fact in partitioned:
                     partitioned[fact] = keep_chosen(partitioned[fact], dimension, key, column, choice)

@@ -123,3 +123,20 @@ def test_empty_feeds_give_an_empty_star_that_can_be_opened(spark, tmp_path):
         assert star["fact_sales"].count() == star["dim_product"].count() == 0
         assert star["fact_sales"].columns == STAR_TABLES["fact_sales"].names
     assert built.measured["fact_sales"]["rows"] == 0 < built.measured["dim_date"]["rows"]
+
+
+def test_star_builds_only_the_named_tables_and_grows_by_others(spark, sf001, tmp_path):
+    import shutil
+
+    from martlake.plans.star import load_star
+
+    folder = str(tmp_path / "feeds")
+    shutil.copytree(sf001, folder)
+    star = load_star(spark, folder, tables=["fact_inventory"])
+    assert list(star.tables) == ["dim_date", "dim_product", "dim_warehouse", "fact_inventory"]
+    first = sorted(star["dim_product"].collect())
+    whole = load_star(spark, folder)
+    assert whole is star and set(whole.tables) == set(STAR_TABLES)
+    assert sorted(whole["dim_product"].collect()) == first
+    expected = load_star(spark, sf001)
+    assert {n: t.count() for n, t in whole.tables.items()} == {n: t.count() for n, t in expected.tables.items()}
