@@ -15,8 +15,12 @@ D38_2 = T.DecimalType(38, 2)
 ATTRIBUTES = ("collection", "supplier", "category", "customer_segment", "loyalty_tier", "city", "state", "payment_type")
 
 
-def by_attribute(star: Star, rows: DataFrame, attributes: list[str]) -> DataFrame:
-    """``rows`` once per attribute, as ``attribute`` and its ``value`` in text; rows without one have a null value."""
+def by_attribute(star: Star, rows: DataFrame, attributes: list[str], dealt_by: list[str] | None = None) -> DataFrame:
+    """``rows`` once per attribute, as ``attribute`` and its ``value`` in text; rows without one have a null value.
+
+    With ``dealt_by``, rows are shuffled by these columns before they multiply,
+    so groups that include these columns are then found where they lie.
+    """
     wanted: dict[str, dict[str, str]] = {}
     for name in attributes:
         table, column = find_field(star, name)
@@ -24,6 +28,8 @@ def by_attribute(star: Star, rows: DataFrame, attributes: list[str]) -> DataFram
     for table, columns in wanted.items():
         values = [F.col(column).cast("string").alias(f"value of {name}") for name, column in columns.items()]
         rows = rows.join(model_table(star, table).select(TABLES[table], *values), TABLES[table], "left")
+    if dealt_by:
+        rows = rows.repartition(*dealt_by)
     each = [F.struct(F.lit(name).alias("attribute"), F.col(f"`value of {name}`").alias("value")) for name in attributes]
     kept = [F.col(c) for c in rows.columns if not c.startswith("value of ")]
     return rows.select(*kept, F.inline(F.array(*each)))
@@ -34,20 +40,25 @@ def measures_by_attribute(star: Star, attributes: list[str] = ATTRIBUTES) -> Dat
 
     Attributes are fields of the model's dimensions but the calendar's.  Lines
     are summed per person first: an order and an account belong to one person,
-    so distinct counts add up.  Returns know the customer but no other
+    so distinct counts add up.  Only the lines themselves are shuffled for that,
+    not their copies for each attribute.  Returns know the customer but no other
     attribute; beside other values, all returns of the month count.
     """
     if not attributes or any(find_field(star, name)[0] == "dim_date" for name in attributes):
         raise ValueError("name at least one attribute, none of them of the calendar")
     groups = ["attribute", "value", "year", "month"]
     persons = model_table(star, "persons")
+    person = ["year", "month", "customer_unique_id"]
+    lines = by_attribute(star, dated_lines(star).join(persons, "customer_sk", "left"), attributes, dealt_by=person)
+    # A second distinct count in the aggregation would shuffle every copy, so each account's first line is marked.
+    account = Window.partitionBy(*groups, "customer_unique_id", "customer_sk").orderBy("order_id")
     per_person = (
-        by_attribute(star, dated_lines(star).join(persons, "customer_sk", "left"), attributes)
+        lines.withColumn("first_of_account", F.row_number().over(account) == 1)
         .groupBy(*groups, "customer_unique_id")
         .agg(
             *[F.sum(c).alias(c) for c in ("gross_sales", "net_sales", "quantity", "profit")],
             F.count_distinct("order_id").alias("orders"),
-            C.distinct_with_null("customer_sk").alias("accounts"),
+            F.count_if("first_of_account").alias("accounts"),
         )
     )
     monthly = per_person.groupBy(*groups).agg(
