@@ -29,7 +29,8 @@ def by_attribute(star: Star, rows: DataFrame, attributes: list[str], dealt_by: l
         values = [F.col(column).cast("string").alias(f"value of {name}") for name, column in columns.items()]
         rows = rows.join(model_table(star, table).select(TABLES[table], *values), TABLES[table], "left")
     if dealt_by:
-        rows = rows.repartition(*dealt_by)
+        # A given number, as adaptive execution would merge partitions by their size before the copies.
+        rows = rows.repartition(int(star.spark.conf.get("spark.sql.shuffle.partitions")), *dealt_by)
     each = [F.struct(F.lit(name).alias("attribute"), F.col(f"`value of {name}`").alias("value")) for name in attributes]
     kept = [F.col(c) for c in rows.columns if not c.startswith("value of ")]
     return rows.select(*kept, F.inline(F.array(*each)))
