@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from martlake import session
 from martlake.functions import columns as C
+from martlake.operators.keys import rows_with_keys
 from martlake.plans import facts as FT
 from martlake.plans.star import conform, write_table
 from martlake.sources.parts import Manifest, PartStore
@@ -43,6 +44,11 @@ def buyer_days(sales: DataFrame) -> DataFrame:
     )
 
 
+def months(rows: DataFrame) -> set[str]:
+    """The months that rows lie in: few, as the calendar bounds them."""
+    return {str(r[0]) for r in rows.select("month_key").distinct().collect()}
+
+
 DERIVED = {"sales_days": sales_days, "buyer_days": buyer_days}
 
 
@@ -74,21 +80,27 @@ class OrderStore(PartStore):
             "fact_payments": FT.fact_payments(feed, dated),
             "fact_shipping": FT.fact_shipping(lines),
         }
-        orders = feed["shop_orders"].select("order_id").distinct()
+        orders = dated.select("order_id")
         for name, fact in facts.items():
             key = STAR_TABLES[name].names[0]
             arrived = conform(fact, name).withColumn("month_key", C.month_key())
             held = self.table(name, before)
-            # Months are few, as the calendar bounds them.
-            touched = {str(r[0]) for r in arrived.select("month_key").distinct().collect()}
-            if held is not None:
-                touched |= {str(r[0]) for r in held.join(orders, "order_id", "left_semi").select("month_key").distinct().collect()}
+            if held is None:
+                self._write(after, name, arrived, set(), stamp)
+                touched = set(after.parts[name])
+            else:
+                # Written first, as both its months and its rows are read.
+                arrived = write_table(arrived, session.join(arrivals, name))
+                resent = months(rows_with_keys(held, orders, "order_id"))
+                touched = months(arrived) | resent
                 last = held.agg(F.coalesce(F.max(key), F.lit(-1))).first()[0]
                 arrived = arrived.withColumn(key, F.col(key) + last + 1)
-                stays = self.table(name, before, touched)
-                if stays is not None:
-                    arrived = arrived.unionByName(stays.join(orders, "order_id", "left_anti"))
-            self._write(after, name, arrived, touched, stamp)
+                whole, partly = self.table(name, before, touched - resent), self.table(name, before, resent)
+                if whole is not None:
+                    arrived = arrived.unionByName(whole)
+                if partly is not None:
+                    arrived = arrived.unionByName(partly.join(orders, "order_id", "left_anti"))
+                self._write(after, name, arrived, touched, stamp)
             if name == "fact_sales":
                 sales = self.table(name, after, touched)
                 for derived, summed in DERIVED.items():

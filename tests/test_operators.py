@@ -7,11 +7,13 @@ from statistics import median
 
 from pyspark.sql import functions as F
 
-from martlake.operators.keys import dense_keys, keep_first
+from martlake.operators.keys import dense_keys, keep_first, rows_with_keys
 from martlake.operators.timeintel import prior_year_dates
 from martlake.plans.dimensions import dim_date
 from martlake.plans.erp import exact_median, order_main_payment
 
+from .compare import same_rows
+
 
 def test_dense_keys_are_dense_ordered_and_partition_independent(spark):
     rng = random.Random(7)
@@ -104,3 +106,12 @@ def test_main_payments_are_shuffled_once(spark):
     main = order_main_payment(spark.createDataFrame(paid, schema))
     assert main._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
     assert {(r["order_id"], r["payment_type"], r["payment_count"]) for r in main.collect()} == {("a", "voucher", 2), (None, "card", 1)}
+
+
+def test_rows_with_keys_are_exactly_those_of_a_semi_join(spark):
+    rows = spark.range(20_000).selectExpr("if(id % 100 = 0, null, md5(string(id div 2))) AS k", "id % 7 AS v")
+    keys = spark.range(0, 30_000, 9).selectExpr("if(id = 9, null, md5(string(id))) AS k")
+    found = rows_with_keys(rows, keys.union(keys), "k")
+    same_rows(found, rows.join(keys, "k", "left_semi").select("k", "v"))
+    assert found.columns == ["k", "v"] and found.count() > 2000
+    assert rows_with_keys(rows, keys.limit(0), "k").isEmpty()
